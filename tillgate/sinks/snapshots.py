@@ -1,0 +1,79 @@
+"""Keyed current-state tables on plain Parquet, updated by merging snapshots.
+
+Without a transactional table format, an upsert writes the merged state as a
+new snapshot folder and readers take the newest complete one (marked by
+Spark's ``_SUCCESS`` file).  A merge never overwrites the snapshot it reads.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .tables import path_exists
+
+
+def _snapshot_names(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete snapshot at ``path``, or None."""
+    names = _snapshot_names(spark, path)
+    return spark.read.parquet(f"{path}/v={names[-1]:06d}") if names else None
+
+
+def write_snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next snapshot and return it read back."""
+    names = _snapshot_names(spark, path)
+    nxt = f"{path}/v={(names[-1] + 1 if names else 1):06d}"
+    df.write.mode("errorifexists").parquet(nxt)
+    return spark.read.parquet(nxt)
+
+
+def merge_version_state(state: DataFrame | None, versions: DataFrame) -> DataFrame:
+    """Merge order versions into per-(order, ingested_at) state.
+
+    Rows equal in ``order_id`` and ``ingested_at`` are copies; a version keeps
+    the largest copy count seen in any one application, so applying the same
+    versions again changes nothing.
+    """
+    batch = versions.groupBy("order_id", "ingested_at").agg(
+        F.any_value(F.struct("order_number", "org_account_id", "order_ts", "status", "currency",
+                             "order_amount")).alias("row"),
+        F.count(F.lit(1)).alias("copies"))
+    if state is None:
+        return batch
+    both = state.unionByName(batch)
+    return both.groupBy("order_id", "ingested_at").agg(F.any_value("row").alias("row"),
+                                                       F.max("copies").alias("copies"))
+
+
+def current_from_state(state: DataFrame) -> DataFrame:
+    """One row per order: its newest version, and the number of rows seen."""
+    g = state.groupBy("order_id").agg(F.max_by(F.struct("ingested_at", "row"), "ingested_at").alias("_c"),
+                                      F.sum("copies").alias("versions"))
+    return g.select("order_id", "_c.row.order_number", "_c.row.org_account_id", "_c.row.order_ts",
+                    "_c.row.status", "_c.row.currency", "_c.row.order_amount",
+                    F.col("_c.ingested_at").alias("ingested_at"), F.col("versions").cast("bigint").alias("versions"))
+
+
+def merge_versions(spark: SparkSession, versions: DataFrame, path: str) -> DataFrame:
+    """Upsert order versions into the current-state table at ``path``.
+
+    A newer ``ingested_at`` replaces an order's row; an older or equal one
+    changes nothing.  Returns the current rows.
+    """
+    state = latest_snapshot(spark, path) if path_exists(spark, path) else None
+    merged = write_snapshot(spark, merge_version_state(state, versions), path)
+    return current_from_state(merged)
