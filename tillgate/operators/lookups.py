@@ -101,5 +101,10 @@ def with_eur_rate(df: DataFrame, rates: DataFrame, currency: Column, day: Column
 
 
 def to_eur(amount: Column, rate: Column) -> Column:
-    """Amount times rate, to cents, halves away from zero."""
-    return F.round(amount * rate, 2).cast("decimal(18,2)")
+    """Amount times rate, to cents, halves away from zero.
+
+    The amount is taken as ``decimal(18,2)`` so the product keeps all eight
+    decimals (wider operands would make Spark cut the product to six
+    decimals first and round twice).
+    """
+    return F.round(amount.cast("decimal(18,2)") * rate.cast("decimal(18,6)"), 2).cast("decimal(18,2)")

@@ -22,6 +22,7 @@ from ..operators.lookups import (age_bucket, clean_rates, small, standard_status
 from ..session import prepare
 from ..sources.api import order_elements
 from ..sources.tables import read_table
+from .marketplace import LATEST_ORDER_VERSIONS_SQL as _LATEST_SQL
 from .marketplace import latest_order_versions
 from .webshop_orders import unique_lines
 
@@ -388,3 +389,228 @@ def sales_star(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("_b").isNotNull(), F.sha2(F.col("_b"), 256)).otherwise(F.lit("-1")).alias("buyer_key"),
         F.when(F.col("_p").isNotNull(), F.col("_p").cast("string")).otherwise(F.lit("-1")).alias("product_key"),
         "quantity", "amount", "currency")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+
+HARMONIZED_ORDERS_SQL = r"""
+WITH u AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY drop_modified_at DESC) AS rn
+                 FROM order_lines) WHERE rn = 1),
+web AS (
+  SELECT 'webshop' AS source_system, CAST(order_id AS VARCHAR) AS order_id, min(created_at) AS order_ts,
+         min(regexp_replace(customer_id, '^\s+|\s+$', '', 'g')) AS buyer_id,
+         min(upper(regexp_replace(currency, '^\s+|\s+$', '', 'g'))) AS currency,
+         CAST(sum(total_price) AS DECIMAL(28,2)) AS amount, 'paid' AS raw_status
+  FROM u GROUP BY order_id),
+mkt AS (
+  SELECT 'marketplace' AS source_system, order_id, created_at AT TIME ZONE 'UTC' AS order_ts, customer_id AS buyer_id,
+         upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')) AS currency, amount, 'dispatched' AS raw_status
+  FROM (""" + _LATEST_SQL + r""")),
+store AS (
+  SELECT 'store' AS source_system, CAST(receipt_id AS VARCHAR) AS order_id, transaction_ts AS order_ts,
+         loyalty_customer_id AS buyer_id, upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')) AS currency,
+         CAST(total_amount AS DECIMAL(28,2)) AS amount, status AS raw_status
+  FROM (SELECT *, row_number() OVER (PARTITION BY receipt_id ORDER BY ingested_at) AS rn FROM pos_receipts) WHERE rn = 1),
+ws AS (
+  SELECT 'wholesale' AS source_system, CAST(order_id AS VARCHAR) AS order_id, order_ts, org_account_id AS buyer_id,
+         upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')) AS currency, CAST(order_amount AS DECIMAL(28,2)) AS amount,
+         status AS raw_status
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn FROM wholesale_orders)
+  WHERE rn = 1),
+a AS (
+  SELECT source_system, order_id, order_ts AT TIME ZONE 'UTC' AS order_ts, buyer_id, currency, amount, raw_status FROM web
+  UNION ALL SELECT * FROM mkt
+  UNION ALL SELECT source_system, order_id, order_ts AT TIME ZONE 'UTC', buyer_id, currency, amount, raw_status FROM store
+  UNION ALL SELECT source_system, order_id, order_ts AT TIME ZONE 'UTC', buyer_id, currency, amount, raw_status FROM ws),
+m AS (SELECT DISTINCT source_system, raw_status, standard_status FROM status_map)
+SELECT sha256(a.source_system || ':' || a.order_id) AS order_key, a.source_system, a.order_id, a.order_ts, a.buyer_id,
+       a.currency, a.amount, a.raw_status, m.standard_status
+FROM a LEFT JOIN m ON m.source_system = a.source_system
+                  AND m.raw_status = lower(regexp_replace(a.raw_status, '^\s+|\s+$', '', 'g'))
+"""
+
+CUSTOMER_PROFILE_SQL = r"""
+WITH h AS (""" + HARMONIZED_ORDERS_SQL + r""")
+SELECT buyer_id, currency, min(order_ts) AS first_order_ts, max(order_ts) AS last_order_ts, count(*) AS orders,
+       count(DISTINCT source_system) AS channels, CAST(sum(amount) AS DECIMAL(28,2)) AS lifetime_value
+FROM h
+WHERE buyer_id IS NOT NULL AND regexp_replace(buyer_id, '^\s+|\s+$', '', 'g') <> ''
+  AND standard_status IS DISTINCT FROM 'Cancelled'
+GROUP BY buyer_id, currency
+"""
+
+BASE_COHORTS_SQL = r"""
+WITH h AS (""" + HARMONIZED_ORDERS_SQL + r"""),
+o AS (SELECT buyer_id, CAST(date_trunc('month', order_ts) AS DATE) AS order_month FROM h
+      WHERE buyer_id IS NOT NULL AND regexp_replace(buyer_id, '^\s+|\s+$', '', 'g') <> ''),
+c AS (SELECT buyer_id, min(order_month) AS cohort_month FROM o GROUP BY buyer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, o.order_month) AS INTEGER) AS months_since,
+       count(DISTINCT o.buyer_id) AS active_buyers, count(*) AS orders, s.cohort_size
+FROM o JOIN c ON c.buyer_id = o.buyer_id JOIN s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, datediff('month', c.cohort_month, o.order_month), s.cohort_size
+"""
+
+CHANNEL_PROFILE_SQL = r"""
+WITH h AS (""" + HARMONIZED_ORDERS_SQL + r""")
+SELECT source_system, CAST(date_trunc('month', order_ts) AS DATE) AS month, currency, count(*) AS orders,
+       count(DISTINCT buyer_id) AS buyers,
+       CAST(sum(CASE WHEN standard_status IS DISTINCT FROM 'Cancelled' THEN amount END) AS DECIMAL(28,2)) AS revenue,
+       count(*) FILTER (WHERE standard_status = 'Cancelled') AS cancelled
+FROM h GROUP BY 1, 2, 3
+"""
+
+_RATES_SQL = r"""
+  SELECT upper(regexp_replace(from_currency, '^\s+|\s+$', '', 'g')) AS f,
+         upper(regexp_replace(to_currency, '^\s+|\s+$', '', 'g')) AS t, rate, valid_from, valid_to, ingested_at
+  FROM fx_rates
+"""
+
+DAILY_REVENUE_EUR_SQL = r"""
+WITH h AS (""" + HARMONIZED_ORDERS_SQL + r"""),
+r AS (""" + _RATES_SQL + r"""),
+o AS (SELECT *, CAST(order_ts AS DATE) AS day FROM h WHERE standard_status IS DISTINCT FROM 'Cancelled'),
+j AS (SELECT o.*, (SELECT r.rate FROM r WHERE r.f = o.currency AND r.t = 'EUR' AND r.valid_from <= o.day
+                     AND (r.valid_to IS NULL OR o.day <= r.valid_to)
+                   ORDER BY r.ingested_at DESC, r.rate DESC LIMIT 1) AS fx FROM o),
+k AS (SELECT *, CASE WHEN currency = 'EUR' THEN CAST(1 AS DECIMAL(18,6)) ELSE fx END AS rate FROM j)
+SELECT day, source_system, count(*) AS orders,
+       CAST(sum(round(CAST(amount AS DECIMAL(18,2)) * rate, 2)) AS DECIMAL(28,2)) AS revenue_eur,
+       count(*) FILTER (WHERE rate IS NULL) AS unconverted
+FROM k GROUP BY day, source_system
+"""
+
+EUR_AMOUNTS_SQL = r"""
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn
+                            FROM wholesale_orders) WHERE rn = 1),
+r AS (""" + _RATES_SQL + r"""),
+o AS (SELECT order_id, CAST(order_ts AT TIME ZONE 'UTC' AS DATE) AS order_day,
+             upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')) AS currency, order_amount FROM cur),
+j AS (SELECT o.*, (SELECT r.rate FROM r WHERE r.f = o.currency AND r.t = 'EUR' AND r.valid_from <= o.order_day
+                     AND (r.valid_to IS NULL OR o.order_day <= r.valid_to)
+                   ORDER BY r.ingested_at DESC, r.rate DESC LIMIT 1) AS fx FROM o)
+SELECT order_id, order_day, currency, order_amount,
+       CAST(CASE WHEN currency = 'EUR' THEN 1 ELSE fx END AS DECIMAL(18,6)) AS rate,
+       CAST(round(order_amount * CAST(CASE WHEN currency = 'EUR' THEN 1 ELSE fx END AS DECIMAL(18,6)), 2)
+            AS DECIMAL(18,2)) AS amount_eur
+FROM j
+"""
+
+STORE_DAILY_SALES_SQL = r"""
+WITH r AS (SELECT *, lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) AS s FROM (
+             SELECT *, row_number() OVER (PARTITION BY receipt_id ORDER BY ingested_at) AS rn FROM pos_receipts)
+           WHERE rn = 1)
+SELECT store_id, business_date, currency, count(*) AS receipts, count(*) FILTER (WHERE s = 'void') AS voided,
+       CAST(sum(CASE WHEN s <> 'void' THEN total_amount END) AS DECIMAL(28,2)) AS gross,
+       CAST(sum(CASE WHEN s <> 'void' THEN tax_amount END) AS DECIMAL(28,2)) AS tax
+FROM r GROUP BY store_id, business_date, currency
+"""
+
+POS_MISMATCH_SQL = r"""
+SELECT DISTINCT receipt_id, store_id, business_date, subtotal, tax_amount, total_amount,
+       CAST(total_amount - subtotal - tax_amount AS DECIMAL(18,2)) AS difference
+FROM pos_receipts WHERE total_amount <> subtotal + tax_amount
+"""
+
+CURRENT_WHOLESALE_SQL = r"""
+SELECT order_id, order_number, org_account_id, order_ts AT TIME ZONE 'UTC' AS order_ts, status, currency, order_amount,
+       ingested_at AT TIME ZONE 'UTC' AS ingested_at, versions
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn,
+             count(*) OVER (PARTITION BY order_id) AS versions FROM wholesale_orders)
+WHERE rn = 1
+"""
+
+WHOLESALE_STATUS_VERSIONS_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM wholesale_orders),
+o AS (SELECT order_id, status, ingested_at, lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) AS s,
+             lag(lower(regexp_replace(status, '^\s+|\s+$', '', 'g'))) OVER w AS prev, row_number() OVER w AS rn
+      FROM d WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at)),
+g AS (SELECT *, sum(CASE WHEN rn = 1 OR prev IS DISTINCT FROM s THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY order_id ORDER BY ingested_at ROWS UNBOUNDED PRECEDING) AS version FROM o),
+v AS (SELECT order_id, version, arg_min(status, ingested_at) AS status, min(ingested_at) AS valid_from
+      FROM g GROUP BY order_id, version),
+n AS (SELECT *, lead(valid_from) OVER (PARTITION BY order_id ORDER BY version) AS nxt FROM v)
+SELECT order_id, CAST(version AS INTEGER) AS version, status, valid_from AT TIME ZONE 'UTC' AS valid_from,
+       nxt AT TIME ZONE 'UTC' AS valid_to, nxt IS NULL AS is_current
+FROM n
+"""
+
+CREDIT_EXPOSURE_SQL = r"""
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn
+                            FROM wholesale_orders) WHERE rn = 1),
+op AS (SELECT * FROM cur WHERE lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'open'),
+g AS (
+  SELECT a.account_id, a.company_currency, a.company_credit_limit, count(op.order_id) AS open_orders,
+         CAST(coalesce(sum(CASE WHEN op.currency = a.company_currency THEN op.order_amount END), 0) AS DECIMAL(28,2))
+           AS open_amount,
+         count(op.order_id) FILTER (WHERE op.currency <> a.company_currency) AS other_currency_orders
+  FROM account_master a LEFT JOIN op ON op.org_account_id = a.account_id
+  GROUP BY a.account_id, a.company_currency, a.company_credit_limit)
+SELECT account_id, company_currency, CAST(company_credit_limit AS DECIMAL(18,2)) AS credit_limit, open_orders,
+       open_amount, other_currency_orders, open_amount > company_credit_limit AS over_limit
+FROM g
+"""
+
+RATE_GAPS_SQL = r"""
+WITH r AS (""" + _RATES_SQL + r"""),
+p AS (SELECT DISTINCT f, t FROM r),
+d AS (SELECT CAST(unnest(generate_series(DATE '2026-03-01', DATE '2026-04-30', INTERVAL 1 DAY)) AS DATE) AS day),
+pd AS (SELECT p.f, p.t, d.day FROM p CROSS JOIN d)
+SELECT pd.f AS from_currency, pd.t AS to_currency, pd.day, count(r.f) AS applicable
+FROM pd LEFT JOIN r ON r.f = pd.f AND r.t = pd.t AND r.valid_from <= pd.day AND (r.valid_to IS NULL OR pd.day <= r.valid_to)
+GROUP BY pd.f, pd.t, pd.day HAVING count(r.f) <> 1
+"""
+
+STATUS_MAPPING_SQL = r"""
+WITH raw AS (SELECT 'store' AS source_system, status FROM pos_receipts
+             UNION ALL SELECT 'wholesale', status FROM wholesale_orders),
+c AS (SELECT source_system, status AS raw_status, count(*) AS rows FROM raw GROUP BY 1, 2),
+m AS (SELECT DISTINCT source_system, raw_status, standard_status FROM status_map)
+SELECT c.source_system, c.raw_status, m.standard_status, c.rows
+FROM c LEFT JOIN m ON m.source_system = c.source_system
+                  AND m.raw_status = lower(regexp_replace(c.raw_status, '^\s+|\s+$', '', 'g'))
+"""
+
+BUYER_REGIONS_SQL = r"""
+WITH b AS (SELECT customer_id AS buyer_id, false AS is_b2b, country AS c FROM customer_master
+           UNION ALL SELECT account_id, true, company_country FROM account_master),
+k AS (SELECT buyer_id, is_b2b, upper(regexp_replace(c, '^\s+|\s+$', '', 'g')) AS country_code FROM b)
+SELECT k.buyer_id, k.is_b2b, k.country_code, r.country_name, r.region
+FROM k LEFT JOIN country_region r ON r.country_code = k.country_code
+"""
+
+AGE_BUCKETS_SQL = r"""
+SELECT snapshot_date,
+       CASE WHEN age_days BETWEEN 0 AND 30 THEN '0-30' WHEN age_days BETWEEN 31 AND 60 THEN '31-60'
+            WHEN age_days BETWEEN 61 AND 90 THEN '61-90' WHEN age_days BETWEEN 91 AND 180 THEN '91-180'
+            WHEN age_days BETWEEN 181 AND 365 THEN '181-365' END AS age_bucket,
+       count(*) AS rows, sum(quantity) AS quantity, CAST(sum(storage_fee) AS DECIMAL(28,2)) AS storage_fee
+FROM (SELECT DISTINCT * FROM inventory_aged) GROUP BY 1, 2
+"""
+
+_ISO_SQL = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+
+LATE_ARRIVALS_SQL = r"""
+WITH a AS (
+  SELECT 'order_lines' AS feed, created_at AT TIME ZONE 'UTC' AS ev,
+         strptime(regexp_extract(drop_file, 'dt=(\d{4}-\d{2}-\d{2})', 1) || ' ' || regexp_extract(drop_file, 'hr=(\d{2})', 1)
+                  || ':00:00', '%Y-%m-%d %H:%M:%S') AS arr
+  FROM order_lines
+  UNION ALL
+  SELECT 'customer_feed',
+         (CASE WHEN regexp_full_match(source_ts, '""" + _ISO_SQL + r"""') THEN try_cast(source_ts AS TIMESTAMPTZ) END)
+           AT TIME ZONE 'UTC',
+         (CASE WHEN regexp_full_match(ingested_at, '""" + _ISO_SQL + r"""') THEN try_cast(ingested_at AS TIMESTAMPTZ) END)
+           AT TIME ZONE 'UTC'
+  FROM customer_feed
+  UNION ALL
+  SELECT 'pos_receipts', transaction_ts AT TIME ZONE 'UTC', ingested_at AT TIME ZONE 'UTC' FROM pos_receipts),
+b AS (SELECT feed, CAST(arr AS DATE) AS arrival_day, (epoch_us(arr) - epoch_us(ev)) / 3600000000.0 AS lag
+      FROM a WHERE ev IS NOT NULL AND arr IS NOT NULL)
+SELECT feed, arrival_day, count(*) AS rows, count(*) FILTER (WHERE lag > 1) AS late_1h,
+       count(*) FILTER (WHERE lag > 24) AS late_1d, count(*) FILTER (WHERE lag > 72) AS late_3d,
+       max(lag) AS max_lag_hours
+FROM b GROUP BY feed, arrival_day
+"""

@@ -111,3 +111,69 @@ def _total(found: DataFrame, table: str, check: str, column: str, count_col: str
     return found.agg(F.coalesce(F.sum(count_col), F.lit(0)).cast("bigint").alias("failures")).select(
         F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"),
         "failures")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _null_counts_sql(table: str) -> str:
+    return (f"SELECT '{table}' AS table_name, column_name, failures FROM "
+            f"(UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) "
+            f"INTO NAME column_name VALUE failures)")
+
+
+NULL_COUNTS_SQL = "SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (" + \
+    "\nUNION ALL\n".join(_null_counts_sql(t) for t in NOT_NULL_TABLES) + ")"
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS key_value, count(*) AS occurrences "
+    f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1" for t, c in UNIQUE_KEYS)
+
+DUPLICATE_COMBINATIONS_SQL = r"""
+SELECT 'status_map' AS table_name, source_system || '|' || raw_status AS key_text, count(*) AS occurrences
+FROM status_map WHERE source_system IS NOT NULL AND raw_status IS NOT NULL
+GROUP BY source_system, raw_status HAVING count(*) > 1
+UNION ALL
+SELECT 'inventory_aged', strftime(snapshot_date, '%Y-%m-%d') || '|' || sku || '|' || fulfillment_center_id, count(*)
+FROM inventory_aged WHERE snapshot_date IS NOT NULL AND sku IS NOT NULL AND fulfillment_center_id IS NOT NULL
+GROUP BY snapshot_date, sku, fulfillment_center_id HAVING count(*) > 1
+"""
+
+UNACCEPTED_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS bad_value, count(*) AS rows FROM {t} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vals)}) GROUP BY {c}"
+    for t, c, vals in ACCEPTED_VALUES)
+
+ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}.{c}' AS relation, CAST({c} AS VARCHAR) AS orphan_value, count(*) AS rows FROM {t} ch "
+    f"WHERE {c} IS NOT NULL AND "
+    + " AND ".join(f"NOT EXISTS (SELECT 1 FROM {pt} p WHERE p.{pc} = ch.{c})" for pt, pc in parents)
+    + f" GROUP BY {c}"
+    for t, c, parents in RELATIONS)
+
+FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, max({f}) AT TIME ZONE 'UTC' AS newest, {h} AS threshold_hours, "
+    f"(epoch_us(TIMESTAMPTZ '2026-05-01 00:00:00+00') - epoch_us(max({f}))) / 3600000000.0 AS age_hours, "
+    f"CASE WHEN max({f}) IS NULL OR (epoch_us(TIMESTAMPTZ '2026-05-01 00:00:00+00') - epoch_us(max({f})))"
+    f" / 3600000000.0 > {h} THEN 'warn' ELSE 'pass' END AS status FROM {t}"
+    for t, f, h in FRESHNESS)
+
+
+def _check_total_sql(table: str, check: str, column: str, inner: str, count_col: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{check}' AS check_name, '{column}' AS column_name, "
+            f"CAST(coalesce(sum({count_col}), 0) AS BIGINT) AS failures FROM ({inner})")
+
+
+CHECK_RESULTS_SQL = "SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (" + "\nUNION ALL\n".join(
+    [f"SELECT table_name, 'not_null' AS check_name, column_name, failures FROM ({_null_counts_sql(t)})"
+     for t in NOT_NULL_TABLES]
+    + [_check_total_sql(t, "unique", c, f"SELECT count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} "
+                        f"HAVING count(*) > 1", "n") for t, c in UNIQUE_KEYS]
+    + [_check_total_sql(t, "unique_combination", ",".join(cols),
+                        f"SELECT count(*) AS n FROM {t} WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in cols)
+                        + f" GROUP BY {', '.join(cols)} HAVING count(*) > 1", "n") for t, cols in UNIQUE_COMBINATIONS]
+    + [_check_total_sql(t, "accepted_values", c, f"SELECT 1 AS n FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN "
+                        f"({', '.join(repr(v) for v in vals)})", "n") for t, c, vals in ACCEPTED_VALUES]
+    + [_check_total_sql(t, "relationship", c, f"SELECT 1 AS n FROM {t} ch WHERE {c} IS NOT NULL AND "
+                        + " AND ".join(f"NOT EXISTS (SELECT 1 FROM {pt} p WHERE p.{pc} = ch.{c})" for pt, pc in parents),
+                        "n") for t, c, parents in RELATIONS]) + ")"

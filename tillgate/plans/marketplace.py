@@ -242,3 +242,108 @@ def catalog_price_history(spark: SparkSession, root: str) -> DataFrame:
     return v.select("product_id", F.col("version").cast("int").alias("version"), F.col("value").alias("price"),
                     F.col("valid_from").alias("valid_from"),
                     F.date_sub(F.col("next_from"), 1).alias("valid_to"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+
+ORDER_ELEMENTS_SQL = r"""
+WITH r AS (
+  SELECT response_id, requested_at, body FROM api_responses
+  WHERE endpoint = 'orders' AND status_code < 400 AND json_valid(body)),
+u AS (
+  SELECT * FROM r
+  WHERE json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY' AND json_array_length(body, '$.data') > 0),
+e AS (SELECT response_id, requested_at, unnest(json_extract(body, '$.data[*]')) AS el FROM u),
+t AS (
+  SELECT response_id, requested_at,
+         json_extract_string(el, '$.order_id') AS order_id,
+         json_extract_string(el, '$.created_at') AS c_text,
+         json_extract_string(el, '$.processed_at') AS p_text,
+         json_extract_string(el, '$.order_item_id') AS order_item_id,
+         json_extract_string(el, '$.product_id') AS product_id,
+         json_extract_string(el, '$.SKU') AS sku,
+         json_extract_string(el, '$.quantity') AS quantity,
+         json_extract_string(el, '$.price') AS price,
+         json_extract_string(el, '$.currency') AS currency,
+         json_extract_string(el, '$.total_price') AS total_price,
+         json_extract_string(el, '$.customer_id') AS customer_id,
+         json_extract_string(el, '$.is_b2b') AS is_b2b
+  FROM e)
+SELECT response_id, requested_at AT TIME ZONE 'UTC' AS requested_at, order_id,
+       (CASE WHEN regexp_full_match(c_text, '""" + _ISO + r"""') THEN try_cast(c_text AS TIMESTAMPTZ) END)
+         AT TIME ZONE 'UTC' AS created_at,
+       (CASE WHEN regexp_full_match(p_text, '""" + _ISO + r"""') THEN try_cast(p_text AS TIMESTAMPTZ) END)
+         AT TIME ZONE 'UTC' AS processed_at,
+       order_item_id, try_cast(product_id AS BIGINT) AS product_id, sku, try_cast(quantity AS BIGINT) AS quantity,
+       try_cast(price AS DECIMAL(18,2)) AS price, currency, try_cast(total_price AS DECIMAL(18,2)) AS total_price,
+       customer_id, try_cast(is_b2b AS BOOLEAN) AS is_b2b
+FROM t
+"""
+
+DISTINCT_LINES_SQL = r"""
+WITH e AS (""" + ORDER_ELEMENTS_SQL + r""")
+SELECT DISTINCT order_id, customer_id, created_at, processed_at, currency, total_price, is_b2b FROM e
+"""
+
+FLAGGED_BUYER_NAMES_SQL = r"""
+WITH d AS (""" + DISTINCT_LINES_SQL + r""")
+SELECT d.order_id, d.customer_id, d.created_at, d.processed_at, d.currency, d.total_price, d.is_b2b,
+       CASE WHEN coalesce(d.is_b2b, false) THEN coalesce(a.company_name, '')
+            ELSE regexp_replace(concat_ws(' ', c.first_name, c.last_name), '^\s+|\s+$', '', 'g') END AS buyer_name
+FROM d LEFT JOIN customer_master c ON c.customer_id = d.customer_id
+       LEFT JOIN account_master a ON a.account_id = d.customer_id
+"""
+
+RESPONSE_OUTCOMES_SQL = r"""
+WITH c AS (
+  SELECT response_id, endpoint, requested_at, status_code, body,
+         CASE WHEN status_code >= 400 THEN 'http_error'
+              WHEN NOT json_valid(body) THEN 'invalid_json'
+              WHEN json_type(body) <> 'OBJECT' OR NOT json_exists(body, '$.data') THEN 'missing_data'
+              WHEN json_type(body, '$.data') <> 'ARRAY' THEN 'not_a_list'
+              WHEN json_array_length(body, '$.data') = 0 THEN 'empty'
+              ELSE 'ok' END AS outcome
+  FROM api_responses)
+SELECT response_id, endpoint, requested_at AT TIME ZONE 'UTC' AS requested_at, status_code, outcome,
+       CASE WHEN outcome IN ('ok', 'empty') THEN CAST(json_array_length(body, '$.data') AS BIGINT) END AS elements
+FROM c
+"""
+
+LATEST_ORDER_VERSIONS_SQL = r"""
+WITH e AS (""" + ORDER_ELEMENTS_SQL + r"""),
+d AS (SELECT DISTINCT * EXCLUDE (requested_at) FROM e),
+p AS (SELECT order_id, response_id, max(processed_at) AS p FROM d GROUP BY order_id, response_id),
+b AS (SELECT order_id, response_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY p DESC NULLS LAST, response_id DESC) AS rn FROM p)
+      WHERE rn = 1),
+vers AS (SELECT order_id, count(DISTINCT response_id) AS versions FROM d GROUP BY order_id),
+x AS (SELECT d.* FROM d JOIN b ON b.response_id = d.response_id AND b.order_id IS NOT DISTINCT FROM d.order_id),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_item_id) AS rn FROM x) WHERE rn = 1),
+agg AS (SELECT order_id, count(*) AS lines, CAST(sum(total_price) AS DECIMAL(28,2)) AS amount FROM x GROUP BY order_id)
+SELECT f.order_id, f.created_at, f.processed_at, f.customer_id, f.currency, agg.lines, agg.amount, vers.versions
+FROM f JOIN agg ON agg.order_id IS NOT DISTINCT FROM f.order_id
+       JOIN vers ON vers.order_id IS NOT DISTINCT FROM f.order_id
+"""
+
+CATALOG_PRICE_VERSIONS_SQL = r"""
+WITH r AS (
+  SELECT requested_at, body FROM api_responses
+  WHERE endpoint = 'catalog' AND status_code < 400 AND json_valid(body)),
+u AS (SELECT * FROM r WHERE json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'
+                          AND json_array_length(body, '$.data') > 0),
+e AS (SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, unnest(json_extract(body, '$.data[*]')) AS el FROM u),
+p AS (SELECT json_extract_string(el, '$.product_id') AS product_id, day,
+             try_cast(json_extract_string(el, '$.price') AS DECIMAL(18,3)) AS price FROM e),
+d AS (SELECT product_id, day, min(price) AS price FROM p WHERE price IS NOT NULL AND product_id IS NOT NULL
+      GROUP BY product_id, day),
+o AS (SELECT *, lag(price) OVER w AS prev, row_number() OVER w AS rn FROM d
+      WINDOW w AS (PARTITION BY product_id ORDER BY day)),
+g AS (SELECT *, sum(CASE WHEN rn = 1 OR prev IS DISTINCT FROM price THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY product_id ORDER BY day ROWS UNBOUNDED PRECEDING) AS version FROM o),
+v AS (SELECT product_id, version, min(price) AS price, min(day) AS valid_from FROM g GROUP BY product_id, version)
+SELECT product_id, CAST(version AS INTEGER) AS version, price, valid_from,
+       CAST(lead(valid_from) OVER (PARTITION BY product_id ORDER BY version) - INTERVAL 1 DAY AS DATE) AS valid_to
+FROM v
+"""

@@ -126,3 +126,19 @@ def buyer_pool(spark: SparkSession, root: str) -> DataFrame:
     """Consumer and business buyer ids in one tagged pool."""
     prepare(spark)
     return _pool(read_table(spark, root, "customer_master"), read_table(spark, root, "account_master"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+SELLABLE_SQL = r"""
+SELECT product_id, seller_sku, CAST(round_even(price, 2) AS DECIMAL(18,2)) AS price
+FROM product_master WHERE status = 'Available'
+"""
+
+BUYER_POOL_SQL = r"""
+SELECT customer_id, false AS is_b2b FROM customer_master
+WHERE customer_id IS NOT NULL AND regexp_replace(customer_id, '^\s+|\s+$', '', 'g') <> ''
+UNION ALL
+SELECT account_id, true FROM account_master
+WHERE account_id IS NOT NULL AND regexp_replace(account_id, '^\s+|\s+$', '', 'g') <> ''
+"""

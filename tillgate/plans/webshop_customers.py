@@ -293,3 +293,111 @@ def resolve_buyer_identities(spark: SparkSession, root: str) -> DataFrame:
     size = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(size, "component").select(F.col("node").alias("buyer_id"),
                                                F.col("component").alias("identity_id"), "group_size")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+_TOKENS = "('', 'nan', 'none', 'NaN', 'NULL', 'null', 'None', 'N/A', 'n/a', 'NA', '<NA>')"
+
+
+def _clean_sql(c: str) -> str:
+    s = f"regexp_replace(coalesce({c}, ''), '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN {s} IN {_TOKENS} THEN NULL ELSE {s} END"
+
+
+_CLEANED_FEED_SQL = (
+    "SELECT " + _clean_sql("id") + " AS id, " + _clean_sql("email") + " AS email, "
+    "coalesce(lower(regexp_replace(verified_email, '^\\s+|\\s+$', '', 'g')) IN ('true', '1', 'yes', 'y', 't') "
+    "OR contains(lower(regexp_replace(verified_email, '^\\s+|\\s+$', '', 'g')), '@'), false) AS verified_email, "
+    + _clean_sql("addresses_json") + " AS addresses_json, "
+    f"(CASE WHEN regexp_full_match(source_ts, '{_ISO}') THEN try_cast(source_ts AS TIMESTAMPTZ) END) "
+    "AT TIME ZONE 'UTC' AS source_ts, "
+    "strptime(regexp_extract(drop_file, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1) || ' ' || "
+    "regexp_extract(drop_file, 'hr=(\\d{2})', 1) || ':00:00', '%Y-%m-%d %H:%M:%S') AS ingested_at, "
+    "drop_modified_at FROM customer_feed")
+
+CURRENT_CUSTOMERS_SQL = r"""
+WITH c AS (""" + _CLEANED_FEED_SQL + r"""),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, source_ts DESC NULLS LAST,
+                                    drop_modified_at DESC, email DESC NULLS LAST, addresses_json DESC NULLS LAST) AS rn,
+             count(*) OVER (PARTITION BY id) AS versions
+      FROM c WHERE id IS NOT NULL)
+SELECT id, email, verified_email, addresses_json, source_ts, ingested_at, versions FROM r WHERE rn = 1
+"""
+
+EMAIL_VERSIONS_SQL = r"""
+WITH c AS (""" + _CLEANED_FEED_SQL + r"""),
+o AS (SELECT id, email, source_ts, lag(email) OVER w AS prev, row_number() OVER w AS rn
+      FROM c WHERE id IS NOT NULL AND source_ts IS NOT NULL
+      WINDOW w AS (PARTITION BY id ORDER BY source_ts, email NULLS FIRST)),
+g AS (SELECT *, sum(CASE WHEN rn = 1 OR prev IS DISTINCT FROM email THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY id ORDER BY source_ts, email NULLS FIRST ROWS UNBOUNDED PRECEDING) AS version
+      FROM o),
+v AS (SELECT id, version, min(email) AS email, min(source_ts) AS valid_from FROM g GROUP BY id, version),
+n AS (SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS nxt FROM v)
+SELECT id, CAST(version AS INTEGER) AS version, email, valid_from, nxt AS valid_to, nxt IS NULL AS is_current FROM n
+"""
+
+SESSION_AUDIT_SQL = r"""
+WITH t AS (
+  SELECT source_ts, (CASE WHEN regexp_full_match(source_ts, '""" + _ISO + r"""') THEN try_cast(source_ts AS TIMESTAMPTZ) END)
+           AT TIME ZONE 'UTC' AS ts, load_id, session_id
+  FROM customer_feed),
+f AS (SELECT *, 'shopify_customer_' || strftime(ts, '%Y%m%dT%H') || '.csv' AS file FROM t WHERE ts IS NOT NULL),
+d AS (SELECT *, substr(sha256(file), 1, 32) AS derived_load_id FROM f),
+e AS (SELECT *, substr(sha256(derived_load_id), 1, 32) AS derived_session_id FROM d)
+SELECT source_ts, file, derived_load_id, derived_session_id, load_id, session_id,
+       coalesce(load_id = derived_load_id AND session_id = derived_session_id, false) AS matches
+FROM e
+"""
+
+LATEST_DROP_SQL = r"""
+WITH m AS (SELECT drop_file FROM customer_feed ORDER BY drop_modified_at DESC, drop_file DESC LIMIT 1)
+SELECT id, email, source_ts, drop_file, drop_modified_at AT TIME ZONE 'UTC' AS drop_modified_at
+FROM customer_feed WHERE drop_file = (SELECT drop_file FROM m)
+"""
+
+DEFAULT_ADDRESSES_SQL = r"""
+SELECT customer_id,
+       CASE WHEN address_json IS NULL OR regexp_replace(address_json, '^\s+|\s+$', '', 'g') = ''
+            THEN '{"street": "Unknown", "zip_code": "UNKNOWN", "city": "Unknown", "country": "Unknown"}'
+            ELSE address_json END AS address_json,
+       address_json IS NULL OR regexp_replace(address_json, '^\s+|\s+$', '', 'g') = '' AS defaulted
+FROM customer_master
+"""
+
+ADDRESS_PARTS_SQL = r"""
+WITH a AS (SELECT customer_id, address_json,
+                  coalesce(CASE WHEN json_valid(address_json) THEN json_type(address_json) = 'OBJECT' END, false) AS obj
+           FROM customer_master)
+SELECT customer_id,
+       CASE WHEN obj THEN json_extract_string(address_json, '$.street') END AS street,
+       CASE WHEN obj THEN json_extract_string(address_json, '$.zip_code') END AS zip_code,
+       CASE WHEN obj THEN json_extract_string(address_json, '$.city') END AS city,
+       CASE WHEN obj THEN json_extract_string(address_json, '$.country') END AS country,
+       obj AS has_address
+FROM a
+"""
+
+MERGED_DIMENSION_SQL = r"""
+WITH u AS (""" + CURRENT_CUSTOMERS_SQL + r""")
+SELECT coalesce(m.customer_id, u.id) AS customer_id, m.first_name, m.last_name, coalesce(u.email, m.email) AS email,
+       m.phone, m.country, m.city, coalesce(u.addresses_json, m.address_json) AS address_json,
+       CASE WHEN m.customer_id IS NOT NULL AND u.id IS NOT NULL THEN 'updated'
+            WHEN m.customer_id IS NOT NULL THEN 'master' ELSE 'inserted' END AS source
+FROM customer_master m FULL OUTER JOIN u ON u.id = m.customer_id
+"""
+
+QUARANTINE_SQL = r"""
+WITH r AS (
+  SELECT drop_file, id, list_filter([
+    CASE WHEN regexp_replace(coalesce(id, ''), '^\s+|\s+$', '', 'g') IN ('', 'nan', 'none') THEN 'missing_id' END,
+    CASE WHEN NOT coalesce(regexp_full_match(ingested_at, '""" + _ISO + r"""')
+                           AND try_cast(ingested_at AS TIMESTAMPTZ) IS NOT NULL, false) THEN 'bad_ingested_at' END,
+    CASE WHEN load_at IS NOT NULL AND NOT coalesce(regexp_full_match(load_at, '""" + _ISO + r"""')
+                           AND try_cast(load_at AS TIMESTAMPTZ) IS NOT NULL, false) THEN 'bad_load_at' END],
+    lambda x: x IS NOT NULL) AS reasons
+  FROM customer_feed)
+SELECT drop_file, id, reasons FROM r WHERE len(reasons) > 0
+"""

@@ -205,3 +205,13 @@ def stream_hourly_order_counts(spark: SparkSession, root: str, files_per_batch:
     prepare(spark)
     return stream_hourly_counts(spark, read_table(spark, root, "order_lines"),
                                 work_path(spark, "stream_hourly_orders"), files_per_batch)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+HOURLY_ORDER_COUNTS_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (order_item_id, drop_file) * FROM order_lines)
+SELECT date_trunc('hour', created_at AT TIME ZONE 'UTC') AS hour, count(*) AS lines,
+       count(DISTINCT order_id) AS orders, CAST(sum(total_price) AS DECIMAL(28,2)) AS revenue
+FROM l GROUP BY 1
+"""
