@@ -9,6 +9,8 @@ load_id)`` partition per batch so that reloading a drop replaces exactly it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -145,6 +147,23 @@ def load_counts(table: DataFrame, drops: DataFrame) -> DataFrame:
                     F.col("day_rows").cast("bigint").alias("day_rows"), (F.col("rows") > 0).alias("loaded")))
 
 
+def drop_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per drop: lines read, lines dropped for a null order key, header rows
+    written and the load id, so that a load that wrote nothing can be traced
+    to its cause.  Lines are counted in one grouped pass per drop; header rows
+    come from the same roll-up the load uses.
+    """
+    prepare(spark)
+    lines = order_lines(spark, root)
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in ORDER_KEYS])
+    per_drop = lines.groupBy("drop_file").agg(F.count(F.lit(1)).alias("lines_read"),
+                                              F.count_if(null_key).alias("lines_dropped"))
+    headers = _rollup(lines, batch=["drop_file"]).groupBy("drop_file").agg(F.count(F.lit(1)).alias("headers"))
+    return (per_drop.join(headers, "drop_file", "left")
+            .select(path_day("drop_file").alias("dt"), "drop_file", load_id("drop_file").alias("load_id"),
+                    "lines_read", "lines_dropped", F.coalesce("headers", F.lit(0)).alias("headers")))
+
+
 def daily_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Header rows per drop and per ingestion day, flagging drops that wrote nothing."""
     prepare(spark)
@@ -467,6 +486,23 @@ SELECT dt, load_id, source_file, CAST(rows AS BIGINT) AS rows,
 FROM x
 """
 
+DROP_LOAD_REPORT_SQL = r"""
+WITH p AS (
+  SELECT drop_file, count(*) AS lines_read,
+         count(*) FILTER (WHERE order_id IS NULL OR created_at IS NULL OR processed_at IS NULL OR currency IS NULL
+                                OR customer_id IS NULL OR is_b2b IS NULL) AS lines_dropped
+  FROM order_lines GROUP BY drop_file),
+h AS (
+  SELECT drop_file, count(*) AS headers FROM (
+    SELECT DISTINCT drop_file, order_id, created_at, processed_at, currency, customer_id, is_b2b FROM order_lines
+    WHERE order_id IS NOT NULL AND created_at IS NOT NULL AND processed_at IS NOT NULL
+      AND currency IS NOT NULL AND customer_id IS NOT NULL AND is_b2b IS NOT NULL)
+  GROUP BY drop_file)
+SELECT CAST(regexp_extract(p.drop_file, 'dt=(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS dt, p.drop_file,
+       sha256(p.drop_file) AS load_id, p.lines_read, p.lines_dropped, coalesce(h.headers, 0) AS headers
+FROM p LEFT JOIN h ON h.drop_file = p.drop_file
+"""
+
 ENRICHED_HEADERS_SQL = r"""
 WITH h AS (
   SELECT drop_file, order_id, created_at, processed_at, currency, customer_id, is_b2b, sum(total_price) AS total_price
