@@ -58,6 +58,33 @@ def test_change_versions_islands(spark):
                    ("k", 4, "a", 6, None)]
 
 
+def test_change_versions_hot_key_across_slices(spark):
+    rnd = random.Random(5)
+    base = dt.datetime(2026, 3, 1)
+    # one key with most rows, values flipping often, repeated instants and nulls
+    rows = [("hot", base + dt.timedelta(minutes=rnd.randint(0, 3000)), rnd.choice(["a", "b", None, "a"]))
+            for _ in range(3000)]
+    rows += [(f"k{i}", base + dt.timedelta(minutes=rnd.randint(0, 50)), rnd.choice("xy")) for i in range(40)
+             for _ in range(3)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v string")
+    out = change_versions(df, ["k"], [F.col("ts"), F.col("v")], F.col("v"), slices=23).collect()
+    got = sorted((r.k, r.version, r.value, r.valid_from, r.next_from) for r in out)
+
+    def key(r):
+        return (r[1], (r[2] is not None, r[2] or ""))
+    want = []
+    for k in sorted({r[0] for r in rows}):
+        seq = sorted([r for r in rows if r[0] == k], key=key)
+        versions = []
+        for i, r in enumerate(seq):
+            if i == 0 or r[2] != seq[i - 1][2]:
+                versions.append([r[2], r[1]])
+        for i, (v, start) in enumerate(versions):
+            nxt = versions[i + 1][1] if i + 1 < len(versions) else None
+            want.append((k, i + 1, v, start, nxt))
+    assert got == sorted(want)
+
+
 def _union_find(edges):
     parent = {}
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ def rollup_order_lines(lines: DataFrame, keys: Sequence[str] = ORDER_KEYS,
     up on its own.  Partial aggregation runs before the shuffle.
     """
     group = [*batch, *keys]
-    return (lines.dropna(subset=list(keys))
+    keep = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return (lines.where(keep)
             .groupBy(*group)
             .agg(F.count_distinct("product_id").alias("product_count"),
                  F.sum("quantity").alias("total_quantity"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions.money import TOTAL
 from ..functions.text import is_blank, lower_status, strip_text, upper_code
 from ..functions.time import hours_between, month_start, parse_instant, path_hour
-from ..operators.dedupe import latest_per_key_by_max
 from ..operators.history import change_versions
 from ..operators.lookups import (age_bucket, clean_rates, small, standard_status, to_eur,
                                  with_eur_rate)
@@ -35,10 +34,15 @@ def _t(spark, root, name):
 
 
 def current_wholesale(orders: DataFrame) -> DataFrame:
-    """Newest version (greatest ``ingested_at``) of each wholesale order, with rows seen."""
-    latest = latest_per_key_by_max(orders, ["order_id"], F.col("ingested_at"))
-    seen = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("versions"))
-    return latest.join(seen, "order_id")
+    """Newest version (greatest ``ingested_at``) of each wholesale order, with rows seen.
+
+    One grouped aggregate: ``max_by`` picks the newest row and ``count`` the
+    versions, both combined map-side before the shuffle.
+    """
+    cols = [c for c in orders.columns if c != "order_id"]
+    g = orders.groupBy("order_id").agg(F.max_by(F.struct(*cols), "ingested_at").alias("_r"),
+                                       F.count(F.lit(1)).alias("versions"))
+    return g.select("order_id", *[F.col("_r")[c].alias(c) for c in cols], "versions")
 
 
 def distinct_receipts(receipts: DataFrame) -> DataFrame:

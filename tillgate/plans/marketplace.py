@@ -110,10 +110,14 @@ def load_marketplace_orders(spark: SparkSession, api: DataFrame, customers: Data
     """Land and append the usable order responses of ``api`` to the table at ``target``.
 
     Rejected responses (error status, bad JSON, missing, empty or non-list
-    data) load nothing and are listed by :func:`classify_api_responses`.
+    data) load nothing; they are written with their outcome to
+    ``<target>_rejected``.
     Each batch is landed as NDJSON with explicit nulls under its landing key,
     then appended with replace-by-``load_id``.
     """
+    rejected = classify_responses(api.where(F.col("endpoint") == "orders")).where(F.col("outcome") != "ok")
+    rejected.select("response_id", "endpoint", "requested_at", "status_code", "outcome") \
+        .write.mode("overwrite").parquet(f"{target}_rejected")
     rows = marketplace_order_rows(order_batches(order_elements(api), grain), customers, accounts).checkpoint()
     write_ndjson_export(rows.repartition("load_id"), f"{target}_landing")
     schema = raw_marketplace_schema(rows)

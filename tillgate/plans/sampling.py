@@ -37,8 +37,12 @@ def dense_index(df: DataFrame, order: list[str]) -> DataFrame:
 
 
 def sample_with_replacement(spark: SparkSession, df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
-    """Exactly ``n`` rows of ``df`` drawn independently and uniformly, repeats allowed."""
-    indexed = dense_index(df, [key])
+    """Exactly ``n`` rows of ``df`` drawn independently and uniformly, repeats allowed.
+
+    Rows are numbered in the order of ``key`` then every other column, so the
+    numbering, and with it the sample, does not depend on partitioning.
+    """
+    indexed = dense_index(df, [key, *[c for c in df.columns if c != key]])
     total = indexed.count()
     if total == 0:
         raise ValueError("cannot sample from an empty table")

@@ -62,9 +62,17 @@ def usable(responses: DataFrame, endpoint: str) -> DataFrame:
     return p.where(outcome() == "ok")
 
 
-def _elements(parsed: DataFrame, fields, keep) -> DataFrame:
-    arr = F.expr(f"try_variant_get(_data, '$', '{_text_struct(fields)}')")
-    return parsed.select(*keep, F.explode(arr).alias("_e")).select(*keep, "_e.*")
+def _elements(responses: DataFrame, endpoint: str, fields, keep) -> DataFrame:
+    """Elements of the usable responses of ``endpoint``, every field as text.
+
+    One VARIANT parse per body: the ``data`` path cast to an array of structs
+    is null for invalid JSON, a non-object body, a missing ``data`` or a
+    non-list, and ``explode`` yields nothing for null or empty arrays, so only
+    the ``ok`` responses of :func:`outcome` contribute rows.
+    """
+    r = responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") < 400))
+    arr = F.expr(f"try_variant_get(try_parse_json(body), '$.data', '{_text_struct(fields)}')")
+    return r.select(*keep, F.explode(arr).alias("_e")).select(*keep, "_e.*")
 
 
 def order_elements(responses: DataFrame) -> DataFrame:
@@ -73,7 +81,7 @@ def order_elements(responses: DataFrame) -> DataFrame:
     Fields map by name (unknown ones dropped, missing ones null); values that
     do not convert give null.  ``response_id`` and ``requested_at`` are kept.
     """
-    raw = _elements(usable(responses, "orders"), ORDER_FIELDS, ["response_id", "requested_at"])
+    raw = _elements(responses, "orders", ORDER_FIELDS, ["response_id", "requested_at"])
     return raw.select(
         "response_id", "requested_at", "order_id",
         parse_instant("created_at").alias("created_at"),
@@ -92,7 +100,7 @@ def order_elements(responses: DataFrame) -> DataFrame:
 
 def catalog_elements(responses: DataFrame) -> DataFrame:
     """One text row per element of the usable catalog responses."""
-    return _elements(usable(responses, "catalog"), CATALOG_FIELDS, ["response_id", "requested_at"])
+    return _elements(responses, "catalog", CATALOG_FIELDS, ["response_id", "requested_at"])
 
 
 # ----------------------------------------------------------------- fetching
