@@ -136,3 +136,39 @@ def test_wholesale_merge_any_split(spark, small_root, scratch):
     split = merge_versions(spark, versions.where(F.col("ingested_at") > cut), f"{scratch}/b")
     again = merge_versions(spark, versions, f"{scratch}/b")
     assert sorted(map(tuple, split.collect())) == whole == sorted(map(tuple, again.collect()))
+
+
+def test_csv_feed_round_trip_keeps_quoted_newlines(spark, small_root, scratch):
+    from tillgate.sources.feeds import read_csv_feed
+    feed = read_table(spark, small_root, "customer_feed").drop("drop_modified_at")
+    # made-up address text holding a comma, a quote and a newline
+    odd = spark.createDataFrame([tuple(["x"] * (len(feed.columns) - 1)) + ('{"street": "A, \\"b\\"\nc"}',)],
+                                feed.select(*[c for c in feed.columns if c != "addresses_json"], "addresses_json").schema)
+    src = feed.unionByName(odd)
+    (src.write.option("header", "true").option("escape", '"').option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        .csv(f"{scratch}/drop"))
+    back = read_csv_feed(spark, f"{scratch}/drop")
+    assert back.count() == src.count()
+    assert back.where(F.col("addresses_json").contains("\n")).count() == 1
+
+
+def test_conform_rejects_bad_batches(spark):
+    from tillgate.contracts import contract
+    from tillgate.operators.quality import ConformError, conform, conform_errors
+    schema = contract("raw_shopify_customer").schema()
+    # made-up rows: a missing id and an unparseable time
+    rows = spark.createDataFrame([("2026-03-01T01:00:00Z", "c1", "e", "true", "{}", None, "l", "s", "f", "x", "u"),
+                                  ("junk", None, "e", "true", "{}", None, "l", "s", "f", None, "u")],
+                                 ", ".join(f"{c} string" for c in schema.names))
+    errs = [r._errors for r in conform_errors(rows, schema).collect()]
+    assert errs[0] == ["bad source_ts"] and errs[1] == ["bad ingested_at", "null id"]
+    with pytest.raises(ConformError):
+        conform(rows, schema)
+    assert conform(rows, schema, max_bad=2).count() == 2
+
+
+def test_nan_to_null(spark):
+    from tillgate.functions.money import nan_to_null
+    df = spark.createDataFrame([(float("nan"), "a"), (1.5, "b")], "x double, y string")
+    assert [r.x for r in nan_to_null(df).collect()] == [None, 1.5]

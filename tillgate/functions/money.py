@@ -37,3 +37,11 @@ def round_cents_half_even(c) -> Column:
 def sum_total(c) -> Column:
     """Sum of money as ``decimal(28,2)``."""
     return F.sum(_col(c)).cast(TOTAL)
+
+
+def nan_to_null(df):
+    """Every NaN in a floating-point column becomes null, as a writer of nulls expects."""
+    from pyspark.sql.types import DoubleType, FloatType
+    return df.select(*[
+        (F.when(~F.isnan(f.name), F.col(f.name)) if isinstance(f.dataType, (DoubleType, FloatType))
+         else F.col(f.name)).alias(f.name) for f in df.schema.fields])

@@ -102,6 +102,42 @@ def schema_diff(spark: SparkSession, actual: StructType, expected: StructType) -
     return spark.createDataFrame(rows, "column_name string, kind string, expected_type string, actual_type string")
 
 
+class ConformError(ValueError):
+    """A batch holds more rows that do not fit the contract than allowed."""
+
+
+def conform_errors(df: DataFrame, schema: StructType) -> DataFrame:
+    """Rows cast to the contract types, with ``_errors`` listing why a row does not fit.
+
+    A present value that does not convert is ``bad <column>``; a null in a
+    required (non-nullable) column is ``null <column>``.  Columns outside the
+    contract are dropped; absent ones are null.
+    """
+    have = set(df.columns)
+    cols, errors = [], []
+    for f in schema.fields:
+        src = F.col(f.name) if f.name in have else F.lit(None)
+        val = src.cast(f.dataType) if f.name not in have or df.schema[f.name].dataType == f.dataType \
+            else src.try_cast(f.dataType)
+        cols.append(val.alias(f.name))
+        errors.append(F.when(src.isNotNull() & val.isNull(), F.lit(f"bad {f.name}")))
+        if not f.nullable:
+            errors.append(F.when(val.isNull(), F.lit(f"null {f.name}")))
+    return df.select(*cols, F.array_compact(F.array(*errors)).alias("_errors"))
+
+
+def conform(df: DataFrame, schema: StructType, max_bad: int = 0) -> DataFrame:
+    """Cast a batch to its contract, rejecting it when more than ``max_bad`` rows do not fit.
+
+    The rejected-row count is taken before anything is returned for writing.
+    """
+    checked = conform_errors(df, schema)
+    bad = checked.where(F.size("_errors") > 0).limit(max_bad + 1).count()
+    if bad > max_bad:
+        raise ConformError(f"batch rejected: more than {max_bad} rows do not fit the contract")
+    return checked.drop("_errors")
+
+
 def summarize(check_rows: DataFrame) -> DataFrame:
     """Add ``status``: pass when ``failures`` is 0, else fail."""
     return check_rows.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

@@ -79,6 +79,13 @@ def assert_loaded(table: DataFrame, loads: DataFrame) -> None:
         raise LoadCheckError("loads with no rows: " + ", ".join(r.load_id for r in empty))
 
 
+def partition_row_count(spark: SparkSession, path: str, schema: StructType, day, day_col: str = "dt") -> int:
+    """Rows of one day partition; a table that does not exist counts as empty."""
+    if not path_exists(spark, path):
+        return 0
+    return read_table_at(spark, path, schema).where(F.col(day_col) == F.to_date(F.lit(str(day)))).count()
+
+
 def require_rows(df: DataFrame, what: str = "batch") -> None:
     """Fail when ``df`` is empty, before anything is written."""
     if df.isEmpty():
