@@ -200,3 +200,59 @@ def test_rate_on_day_matches_brute_force(spark):
         assert (rate is None and want is None) or Decimal(rate) == Decimal(want), (cur, day, rate, want)
     by_day, open_ended, last = rates_by_day(r)
     assert last == d(2026, 3, 10)
+
+
+def test_buyer_resolution_rules(spark):
+    from tillgate.operators.buyers import buyer_name_by_flag, resolve_buyer
+    # made-up masters: b1 in both, b2 only among accounts, b3 in neither
+    customers = spark.createDataFrame([("b1", "Ann", "Lee", "ann@x", '{"city": "A"}')],
+                                      "customer_id string, first_name string, last_name string, email string, "
+                                      "address_json string")
+    accounts = spark.createDataFrame([("b1", "Acme", "acme@x", "Road 1"), ("b2", "Beta", "beta@x", None)],
+                                     "account_id string, company_name string, company_email string, "
+                                     "company_address string")
+    orders = spark.createDataFrame([("b1", True), ("b2", False), ("b3", None)], "customer_id string, is_b2b boolean")
+    got = {r.customer_id: (r.buyer_name, r.buyer_email, r.shipping_address_json)
+           for r in resolve_buyer(orders, customers, accounts).collect()}
+    assert got == {"b1": ("Acme", "ann@x", '{"city": "A"}'), "b2": ("Beta", "beta@x", None), "b3": ("", None, None)}
+    named = {r.customer_id: r.buyer_name for r in buyer_name_by_flag(orders, customers, accounts).collect()}
+    assert named == {"b1": "Acme", "b2": "", "b3": ""}
+
+
+def test_buyer_pool_skips_blank_and_keeps_both_flags(spark):
+    from tillgate.operators.buyers import buyer_pool
+    customers = spark.createDataFrame([("c1",), (" ",), (None,), ("a1",)], "customer_id string")
+    accounts = spark.createDataFrame([("a1",), ("\t",)], "account_id string")
+    got = sorted(tuple(r) for r in buyer_pool(customers, accounts).collect())
+    assert got == [("a1", False), ("a1", True), ("c1", False)]
+    with pytest.raises(ValueError):
+        buyer_pool(customers.limit(0), accounts.limit(0))
+
+
+def test_classify_outcomes(spark):
+    from tillgate.sources.api import classify_responses, order_elements
+    # made-up stored responses, broken on purpose
+    bodies = [(1, 200, '{"metadata": {}, "data": [{"order_id": "o1", "total_price": "1.50", "quantity": 2}]}'),
+              (2, 502, '{"error": "upstream"}'), (3, 200, '{"data": [{"order_id": "o2"'), (4, 200, '{"metadata": {}}'),
+              (5, 200, '{"data": {"order_id": "o3"}}'), (6, 200, '{"data": []}'), (7, 200, '[1, 2]')]
+    df = spark.createDataFrame([(i, "orders", dt.datetime(2026, 3, 1), s, b) for i, s, b in bodies],
+                               "response_id long, endpoint string, requested_at timestamp, status_code int, body string")
+    got = {r.response_id: (r.outcome, r.elements) for r in classify_responses(df).collect()}
+    assert got == {1: ("ok", 1), 2: ("http_error", None), 3: ("invalid_json", None), 4: ("missing_data", None),
+                   5: ("not_a_list", None), 6: ("empty", 0), 7: ("missing_data", None)}
+    rows = order_elements(df).collect()
+    assert [(r.response_id, r.order_id, r.total_price, r.quantity) for r in rows] == [(1, "o1", Decimal("1.50"), 2)]
+
+
+def test_catalog_distinct_over_all_fields(spark):
+    from tillgate.plans.marketplace import load_catalog_day
+    # made-up catalog elements: an exact repeat and a price-only difference
+    el = ("1", "A1", "S1", "T", "B", None, "t", "Available", "3", None)
+    rows = [el + ("9.99", "EUR"), el + ("9.99", "EUR"), el + ("8.99", "EUR")]
+    cols = ("product_id", "asin", "seller_sku", "title", "brand", "model", "product_type", "status", "quantity",
+            "attributes_json", "price", "currency")
+    e = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)).withColumn(
+        "day", F.to_date(F.lit("2026-03-01")))
+    import tempfile
+    table = load_catalog_day(spark, e, "2026-03-01", tempfile.mkdtemp() + "/cat").collect()
+    assert len(table) == 2 and len({(r.asin, r.seller_sku, r.title) for r in table}) == 1

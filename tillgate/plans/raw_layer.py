@@ -153,23 +153,29 @@ def annotate_raw_tables(spark: SparkSession, root: str, database: str = "tillgat
                         base: str | None = None) -> DataFrame:
     """Register every raw table in the catalog with column comments and key properties.
 
-    The web-shop order table is loaded from the order lines; the other tables
-    are registered over their contract folders.  Returns the metadata as read
-    back from the catalog.
+    The raw tables fed straight from an input (store receipts, wholesale
+    orders, aged inventory, exchange rates) are loaded first, partitioned by
+    their day field; the other tables are registered over empty contract
+    folders.  Returns the metadata as read back from the catalog, with each
+    table's row count.
     """
-    from .webshop_orders import load_webshop_orders
     prepare(spark)
     base = base or work_path(spark, "annotated_raw")
-    load_webshop_orders(spark, read_table(spark, root, "order_lines"), f"{base}/raw_shopify_order")
+    loaded = {}
+    for name, df in mapped_sources(spark, root).items():
+        t = contract(name)
+        _conform(df, t).withColumn("dt", _day(t)).repartition("dt").write.mode("overwrite") \
+            .partitionBy("dt").parquet(f"{base}/{name}")
+        loaded[name] = True
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}/_db'")
     rows = []
     for t in TABLES:
         path = f"{base}/{t.name}"
-        if t.name != "raw_shopify_order":
+        if t.name not in loaded:
             ensure_table(spark, path, t.nullable_schema())
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()} COMMENT '{column_description(t, f.name)}'"
                          for f in t.nullable_schema().fields)
-        part = ", `dt` date" if t.name == "raw_shopify_order" else ""
+        part = ", `dt` date" if t.name in loaded else ""
         props = {"primary_key": t.primary_key or "", "day_field": t.day_field,
                  "cluster_by": ",".join(t.cluster_by),
                  "foreign_keys": ";".join(f"{a}->{p}.{c}" for a, p, c in t.foreign_keys),
@@ -177,10 +183,9 @@ def annotate_raw_tables(spark: SparkSession, root: str, database: str = "tillgat
         tbl = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
         spark.sql(f"DROP TABLE IF EXISTS {database}.{t.name}")
         spark.sql(f"CREATE TABLE {database}.{t.name} ({cols}{part}) USING parquet "
-                  f"{'PARTITIONED BY (dt, load_id)' if part else ''} LOCATION '{path}' "
-                  f"TBLPROPERTIES ({tbl})")
+                  f"{'PARTITIONED BY (dt)' if part else ''} LOCATION '{path}' TBLPROPERTIES ({tbl})")
         if part:
-            spark.sql(f"MSCK REPAIR TABLE {database}.{t.name}")
+            spark.catalog.recoverPartitions(f"{database}.{t.name}")
         fks = {fk: f"{p}.{c}" for fk, p, c in t.foreign_keys}
         for c in spark.catalog.listColumns(f"{database}.{t.name}"):
             rows.append((t.name, c.name, c.dataType, c.description, c.name == t.primary_key, fks.get(c.name)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ..contracts import contract
+from ..functions.json import is_json_object, json_fields
 from ..functions.lineage import ingestion_uuid, load_id, session_file, short_hash
 from ..functions.text import clean_string, is_blank, strip_text, verified_email_flag
 from ..functions.time import parse_instant, parse_instant_or, path_hour
@@ -260,10 +261,7 @@ def default_customer_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_address(c: str = "address_json") -> list:
     """Street, zip code, city and country parts of an address JSON, and whether it is an object."""
-    obj = F.expr(f"try_variant_get(try_parse_json({c}), '$', 'map<string,variant>')").isNotNull()
-    parts = [F.when(obj, F.expr(f"try_variant_get(try_parse_json({c}), '$.{p}', 'string')")).alias(p)
-             for p in ("street", "zip_code", "city", "country")]
-    return parts + [F.coalesce(obj, F.lit(False)).alias("has_address")]
+    return json_fields(c, ("street", "zip_code", "city", "country")) + [is_json_object(c).alias("has_address")]
 
 
 def flatten_customer_addresses(spark: SparkSession, root: str) -> DataFrame:
