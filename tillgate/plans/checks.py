@@ -87,20 +87,39 @@ def check_freshness(spark: SparkSession, root: str, now: str = "2026-05-01T00:00
     return _union(freshness(read_table(spark, root, t), t, f, h, at) for t, f, h in FRESHNESS)
 
 
+def row_checks(df: DataFrame, table: str) -> DataFrame:
+    """Not-null failures of every column and accepted-value failures of the
+    table's enumerated columns, from one aggregate pass over the table."""
+    exprs, names = [], []
+    for c in df.columns:
+        exprs.append(F.count_if(F.col(c).isNull()).alias(f"n{len(names)}"))
+        names.append(("not_null", c))
+    for t, c, vals in ACCEPTED_VALUES:
+        if t == table:
+            exprs.append(F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*vals)).alias(f"n{len(names)}"))
+            names.append(("accepted_values", c))
+    agg = df.agg(*exprs)
+    label = F.create_map(*[F.lit(x) for i, (chk, c) in enumerate(names) for x in (f"n{i}", f"{chk}|{c}")])
+    long = agg.unpivot([], [f"n{i}" for i in range(len(names))], "slot", "failures")
+    parts = F.split(label[F.col("slot")], r"\|")
+    return long.select(F.lit(table).alias("table_name"), parts[0].alias("check_name"), parts[1].alias("column_name"),
+                       F.col("failures").cast("bigint").alias("failures"))
+
+
 def run_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Every declared check with its failing row count and pass/fail."""
+    """Every declared check with its failing row count and pass/fail.
+
+    Row-level checks (not-null, accepted values) take one pass per table;
+    uniqueness and relationships group by their keys.
+    """
     prepare(spark)
-    rows = [check_not_null(spark, root).select(
-        "table_name", F.lit("not_null").alias("check_name"), "column_name", "failures")]
+    rows = [row_checks(read_table(spark, root, t), t) for t in NOT_NULL_TABLES]
     for t, c in UNIQUE_KEYS:
         d = duplicate_values(read_table(spark, root, t), t, c)
         rows.append(_total(d, t, "unique", c, "occurrences"))
     for t, cols in UNIQUE_COMBINATIONS:
         d = duplicate_combinations(read_table(spark, root, t), t, cols)
         rows.append(_total(d, t, "unique_combination", ",".join(cols), "occurrences"))
-    for t, c, vals in ACCEPTED_VALUES:
-        d = unaccepted_values(read_table(spark, root, t), t, c, vals)
-        rows.append(_total(d, t, "accepted_values", c, "rows"))
     for t, c, parents in RELATIONS:
         d = orphans(read_table(spark, root, t), f"{t}.{c}", c, [(read_table(spark, root, pt), pc) for pt, pc in parents])
         rows.append(_total(d, t, "relationship", c, "rows"))

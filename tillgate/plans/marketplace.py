@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from ..contracts import contract
 from ..functions.lineage import ingestion_uuid, load_id
 from ..functions.money import RAW_NUMERIC, TOTAL
-from ..functions.time import landing_key
+from ..functions.time import landing_key, purchase_date
 from ..operators.buyers import buyer_name_by_flag as _name_by_flag, resolve_buyer
 from ..operators.history import change_versions
 from ..session import prepare, work_path
@@ -89,7 +89,7 @@ def marketplace_order_rows(batches: DataFrame, customers: DataFrame, accounts: D
     now = F.current_timestamp()
     return enriched.select(
         F.col("requested_at").alias("ingested_at"), "order_id",
-        F.to_date("created_at").alias("purchase_date"),
+        purchase_date("created_at").alias("purchase_date"),
         F.col("processed_at").alias("last_update_date"),
         F.lit("Dispatched").alias("order_status"), F.lit("AFN").alias("fulfillment_channel"),
         F.lit("Amazon.de").alias("sales_channel"),

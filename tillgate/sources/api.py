@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType)
 
+from ..functions.money import try_amount
 from ..functions.time import parse_instant
 
 # Element fields of an order response, all read as text first.
@@ -56,12 +57,6 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .drop("_body", "_data")
 
 
-def usable(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Parsed responses of ``endpoint`` whose outcome is ``ok``."""
-    p = with_parsed_body(responses.where(F.col("endpoint") == endpoint))
-    return p.where(outcome() == "ok")
-
-
 def _elements(responses: DataFrame, endpoint: str, fields, keep) -> DataFrame:
     """Elements of the usable responses of ``endpoint``, every field as text.
 
@@ -90,9 +85,9 @@ def order_elements(responses: DataFrame) -> DataFrame:
         F.col("product_id").try_cast("bigint").alias("product_id"),
         F.col("SKU").alias("sku"),
         F.col("quantity").try_cast("bigint").alias("quantity"),
-        F.col("price").try_cast("decimal(18,2)").alias("price"),
+        try_amount("price").alias("price"),
         "currency",
-        F.col("total_price").try_cast("decimal(18,2)").alias("total_price"),
+        try_amount("total_price").alias("total_price"),
         "customer_id",
         F.col("is_b2b").try_cast("boolean").alias("is_b2b"),
     )
