@@ -149,11 +149,11 @@ def latest_order_versions(elements: DataFrame) -> DataFrame:
     """Per order, the distinct elements of the response holding its newest version.
 
     The version is the response with the greatest ``processed_at`` for the
-    order, ties to the greatest response id.  One shuffle by order id serves
-    every step: the per-response roll-up and the choice of version both group
-    by keys that start with the order id.
+    order, ties to the greatest response id.  Every step is a grouped
+    aggregate combined map-side, so an order with very many elements is
+    reduced before it is shuffled.
     """
-    e = elements.repartition("order_id").distinct()
+    e = elements.distinct()
     per_resp = e.groupBy("order_id", "response_id").agg(
         F.max("processed_at").alias("_p"),
         F.min_by(F.struct("created_at", "processed_at", "customer_id", "currency"), "order_item_id").alias("_first"),

@@ -15,9 +15,8 @@ from ..contracts import contract
 from ..functions.json import is_json_object, json_fields
 from ..functions.lineage import ingestion_uuid, load_id, session_file, short_hash
 from ..functions.text import clean_string, is_blank, strip_text, verified_email_flag
-from ..functions.time import parse_instant, parse_instant_or, path_hour
+from ..functions.time import parse_instant, path_hour
 from ..operators.columns import require_columns
-from ..operators.dedupe import latest_per_key_by_max
 from ..operators.history import change_versions
 from ..operators.identity import connected_components
 from ..session import prepare, work_path

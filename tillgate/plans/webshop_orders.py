@@ -190,13 +190,13 @@ def audit_line_totals(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     """Lines delivered more than once, within one drop or across drops, per drop day.
 
-    One shuffle by line id serves both the per-drop pair counts and the count
-    of drops per line; the per-day totals are a small final aggregate.
+    Copies are first counted per (line, drop) with map-side combining, so a
+    line delivered very many times is reduced before the shuffle; the drops
+    per line are then counted over those pairs only.
     """
     prepare(spark)
     lines = order_lines(spark, root).select("order_item_id", "drop_file")
-    pairs = (lines.repartition("order_item_id")
-             .groupBy("order_item_id", "drop_file").agg(F.count(F.lit(1)).alias("n")))
+    pairs = lines.groupBy("order_item_id", "drop_file").agg(F.count(F.lit(1)).alias("n"))
     pairs = pairs.withColumn("drops", F.count(F.lit(1)).over(Window.partitionBy("order_item_id")))
     per_day = pairs.groupBy(path_day("drop_file").alias("dt")).agg(
         F.sum("n").alias("rows"),

@@ -48,10 +48,11 @@ def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                       sort_by: Sequence[str] = ()) -> None:
     """Write ``df`` into ``path``, replacing only the partitions it holds.
 
-    Rows are shuffled so that each partition value is written by one task,
-    which keeps one file per partition instead of one per task.
+    Rows are rebalanced on the partition columns, so a partition value is
+    written by one task (one file) unless it is large, in which case
+    adaptive execution splits it over several tasks and files.
     """
-    out = df.repartition(*partition_by)
+    out = df.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
