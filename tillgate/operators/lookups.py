@@ -38,6 +38,16 @@ def standard_status(df: DataFrame, mapping: DataFrame, system: Column, raw: Colu
     return out.drop("_k_sys", "_k_raw", "_sys", "_raw")
 
 
+def decode_lookup(df: DataFrame, lookup: DataFrame, key: Column, lookup_key: str) -> DataFrame:
+    """Left-join a small code lookup on ``key`` = ``lookup_key``, adding its other columns.
+
+    The lookup is broadcast after a row-count check; an unmatched or null
+    code gives nulls.
+    """
+    lk = small(lookup.withColumnRenamed(lookup_key, "_code"))
+    return df.withColumn("_key", key).join(lk, F.col("_key") == F.col("_code"), "left").drop("_key", "_code")
+
+
 def age_bucket(age: Column, buckets: Sequence[tuple[str, int, int]] = AGE_BUCKETS) -> Column:
     """The label of the inclusive day range holding ``age``; null outside all ranges."""
     expr = None

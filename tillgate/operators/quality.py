@@ -70,6 +70,15 @@ def orphans(child: DataFrame, relation: str, fk: str, parents: Sequence[tuple[Da
     return keys.select(F.lit(relation).alias("relation"), F.col("_k").cast("string").alias("orphan_value"), "rows")
 
 
+def batch_manifest(df: DataFrame, by: str, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per batch: record count, distinct ``key`` values, the batch's
+    column list and the non-null count of each of ``columns``, in one pass."""
+    names = F.array(*[F.lit(c) for c in df.columns])
+    return df.groupBy(by).agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct(key).alias(f"unique_{key}s"),
+        *[F.count(c).alias(f"nonnull_{c}") for c in columns]).withColumn("columns", names)
+
+
 def freshness(df: DataFrame, table: str, field: str, threshold_hours: int, now: Column) -> DataFrame:
     """Newest value of ``field``, its age in hours at ``now`` and warn/pass."""
     agg = df.agg(F.max(field).alias("newest"))

@@ -16,7 +16,7 @@ from ..functions.money import TOTAL
 from ..functions.text import is_blank, lower_status, strip_text, upper_code
 from ..functions.time import hours_between, month_start, parse_instant, path_hour
 from ..operators.history import change_versions
-from ..operators.lookups import (age_bucket, clean_rates, small, standard_status, to_eur,
+from ..operators.lookups import (age_bucket, clean_rates, decode_lookup, standard_status, to_eur,
                                  with_eur_rate)
 from ..session import prepare
 from ..sources.api import order_elements
@@ -276,9 +276,8 @@ def decode_buyer_region(spark: SparkSession, root: str) -> DataFrame:
               .unionByName(_t(spark, root, "account_master").select(
                   F.col("account_id").alias("buyer_id"), F.lit(True).alias("is_b2b"), F.col("company_country").alias("_c"))))
     buyers = buyers.withColumn("country_code", upper_code("_c")).drop("_c")
-    regions = small(_t(spark, root, "country_region").select(F.col("country_code").alias("_code"),
-                                                             "country_name", "region"))
-    return buyers.join(regions, F.col("country_code") == F.col("_code"), "left").select(
+    regions = _t(spark, root, "country_region").select("country_code", "country_name", "region")
+    return decode_lookup(buyers, regions, F.col("country_code"), "country_code").select(
         "buyer_id", "is_b2b", "country_code", "country_name", "region")
 
 

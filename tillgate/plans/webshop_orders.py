@@ -210,18 +210,14 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Per landed drop: records, distinct orders, column list and non-null counts."""
+    from ..operators.quality import batch_manifest
     prepare(spark)
     lines = order_lines(spark, root)
-    cols = F.array(*[F.lit(c) for c in lines.columns])
-    return lines.groupBy("drop_file").agg(
-        F.min("drop_modified_at").alias("first_modified"),
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("order_id").alias("unique_orders"),
-        F.count("processed_at").alias("nonnull_processed_at"),
-        F.count("customer_id").alias("nonnull_customer_id"),
-        F.count("is_b2b").alias("nonnull_is_b2b"),
-    ).select("drop_file", "first_modified", "records", "unique_orders", cols.alias("columns"),
-             "nonnull_processed_at", "nonnull_customer_id", "nonnull_is_b2b")
+    m = batch_manifest(lines, "drop_file", "order_id", ["processed_at", "customer_id", "is_b2b"])
+    first = lines.groupBy("drop_file").agg(F.min("drop_modified_at").alias("first_modified"))
+    return m.join(first, "drop_file").select(
+        "drop_file", "first_modified", "records", F.col("unique_order_ids").alias("unique_orders"), "columns",
+        "nonnull_processed_at", "nonnull_customer_id", "nonnull_is_b2b")
 
 
 def preview_orders(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
