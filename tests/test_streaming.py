@@ -49,3 +49,27 @@ def test_hourly_counts_stream_restart(spark, small_root, scratch):
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
         F.sum("total_price").cast("decimal(28,2)").alias("revenue"))
     assert _rows(out, ["hour", "lines", "orders", "revenue"]) == _rows(want, ["hour", "lines", "orders", "revenue"])
+
+
+def test_failed_micro_batch_is_replayed_without_duplicates(spark, small_root, scratch):
+    import pytest
+    lines = read_table(spark, small_root, "order_lines")
+    landing, target, checkpoint = f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/checkpoint"
+    schema = incremental.land_drop_files(lines, landing)
+    calls = {"n": 0}
+
+    def flaky(batch, batch_id):
+        webshop_orders.load_webshop_orders(batch.sparkSession, batch, target)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated loss after the write")
+
+    def steady(batch, batch_id):
+        webshop_orders.load_webshop_orders(batch.sparkSession, batch, target)
+
+    with pytest.raises(Exception, match="simulated loss"):
+        incremental.run_stream(spark, landing, schema, checkpoint, flaky, files_per_batch=16)
+    incremental.run_stream(spark, landing, schema, checkpoint, steady, files_per_batch=16)
+    from tillgate.sinks.tables import read_table_at
+    out = read_table_at(spark, target, webshop_orders.raw_order_schema())
+    assert _rows(out, ORDER_FIXED) == _rows(webshop_orders.order_headers(lines), ORDER_FIXED)
