@@ -172,3 +172,15 @@ def test_nan_to_null(spark):
     from tillgate.functions.money import nan_to_null
     df = spark.createDataFrame([(float("nan"), "a"), (1.5, "b")], "x double, y string")
     assert [r.x for r in nan_to_null(df).collect()] == [None, 1.5]
+
+
+def test_sales_star_reconciles_with_harmonized_orders(spark, small_root):
+    from tillgate.plans import channels
+    fact = channels.sales_star(spark, small_root)
+    per_fact = {r.source_system: r.s for r in fact.groupBy("source_system").agg(F.sum("amount").alias("s")).collect()}
+    orders = channels.harmonize_orders(spark, small_root)
+    per_order = {r.source_system: r.s for r in orders.groupBy("source_system").agg(F.sum("amount").alias("s")).collect()}
+    assert per_fact == per_order
+    assert fact.where(F.col("buyer_key").isNull() | F.col("product_key").isNull() | F.col("date_key").isNull()).isEmpty()
+    assert not fact.where(F.col("product_key") == "-1").isEmpty()
+    assert fact.select("sale_key").distinct().count() == fact.count()

@@ -350,8 +350,10 @@ def ingestion_health_daily(spark: SparkSession, root: str) -> DataFrame:
 def sales_star(spark: SparkSession, root: str) -> DataFrame:
     """The sales fact keyed to buyer, product, channel and date dimensions.
 
-    Web-shop and marketplace facts are at line grain with a product; store and
-    wholesale facts are at order grain with the unknown product.  A buyer or
+    Web-shop and marketplace facts are at line grain with a product (each
+    web-shop line once, marketplace lines of each order's latest version);
+    store and wholesale facts are at order grain with the unknown product, so
+    per channel the facts add up to the harmonized order amounts.  A buyer or
     product missing from its master maps to the unknown member ``-1``.
     """
     prepare(spark)
@@ -360,7 +362,9 @@ def sales_star(spark: SparkSession, root: str) -> DataFrame:
         F.col("order_item_id").cast("string").alias("line_id"), F.col("created_at").alias("order_ts"),
         strip_text("customer_id").alias("buyer_id"), "product_id", "quantity",
         F.col("total_price").alias("amount"), upper_code("currency").alias("currency"))
-    mkt = order_elements(_t(spark, root, "api_responses")).dropDuplicates(["order_id", "order_item_id"]).select(
+    elements = order_elements(_t(spark, root, "api_responses")).drop("requested_at").distinct()
+    latest = latest_order_versions(elements).select("order_id", "response_id")
+    mkt = elements.join(latest, ["order_id", "response_id"]).select(
         F.lit("marketplace").alias("source_system"), "order_id", F.col("order_item_id").alias("line_id"),
         F.col("created_at").alias("order_ts"), F.col("customer_id").alias("buyer_id"), "product_id", "quantity",
         F.col("total_price").alias("amount"), upper_code("currency").alias("currency"))
