@@ -22,6 +22,9 @@ from ..session import prepare
 from ..sources.api import order_elements
 from ..sources.tables import read_table
 from .marketplace import LATEST_ORDER_VERSIONS_SQL as _LATEST_SQL
+from .marketplace import ORDER_ELEMENTS_SQL as _ELEMENTS_SQL
+from .marketplace import RESPONSE_OUTCOMES_SQL as _OUTCOMES_SQL
+from .webshop_customers import clean_text_sql
 from .marketplace import latest_order_versions
 from .webshop_orders import unique_lines
 
@@ -621,3 +624,29 @@ SELECT feed, arrival_day, count(*) AS rows, count(*) FILTER (WHERE lag > 1) AS l
        max(lag) AS max_lag_hours
 FROM b GROUP BY feed, arrival_day
 """
+
+
+INGESTION_HEALTH_SQL = r"""
+WITH drops AS (SELECT DISTINCT drop_file FROM order_lines),
+h AS (SELECT drop_file, count(*) AS n FROM (
+        SELECT DISTINCT drop_file, order_id, created_at, processed_at, currency, customer_id, is_b2b FROM order_lines
+        WHERE order_id IS NOT NULL AND created_at IS NOT NULL AND processed_at IS NOT NULL
+          AND currency IS NOT NULL AND customer_id IS NOT NULL AND is_b2b IS NOT NULL) GROUP BY drop_file),
+web AS (SELECT 'webshop_orders' AS feed, CAST(regexp_extract(d.drop_file, 'dt=(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS day,
+               coalesce(h.n, 0) AS rows, false AS rejected
+        FROM drops d LEFT JOIN h ON h.drop_file = d.drop_file),
+c AS (SELECT drop_file, count(*) AS n, count(*) FILTER (WHERE """ + clean_text_sql("id") + r""" IS NULL) AS bad
+      FROM customer_feed GROUP BY drop_file),
+cust AS (SELECT 'webshop_customers' AS feed, CAST(regexp_extract(drop_file, 'dt=(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS day,
+                CASE WHEN bad > 0 THEN 0 ELSE n END AS rows, bad > 0 AS rejected FROM c),
+o AS (SELECT * FROM (""" + _OUTCOMES_SQL + r""") WHERE endpoint = 'orders'),
+l AS (SELECT response_id, count(*) AS n FROM (
+        SELECT DISTINCT response_id, order_id, customer_id, created_at, processed_at, currency, total_price, is_b2b
+        FROM (""" + _ELEMENTS_SQL + r""")) GROUP BY response_id),
+mkt AS (SELECT 'marketplace_orders' AS feed, CAST(o.requested_at AS DATE) AS day, coalesce(l.n, 0) AS rows,
+               o.outcome <> 'ok' AS rejected FROM o LEFT JOIN l ON l.response_id = o.response_id),
+b AS (SELECT * FROM web UNION ALL SELECT * FROM cust UNION ALL SELECT * FROM mkt)
+SELECT feed, day, count(*) AS batches, count(*) FILTER (WHERE rows > 0) AS loaded,
+       count(*) FILTER (WHERE rejected) AS rejected, CAST(sum(rows) AS BIGINT) AS rows_loaded
+FROM b GROUP BY feed, day
+"""

@@ -298,16 +298,17 @@ _ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d
 _TOKENS = "('', 'nan', 'none', 'NaN', 'NULL', 'null', 'None', 'N/A', 'n/a', 'NA', '<NA>')"
 
 
-def _clean_sql(c: str) -> str:
+def clean_text_sql(c: str) -> str:
+    """DuckDB text of the feed cleaning of column ``c`` (strip, then missing-value tokens to null)."""
     s = f"regexp_replace(coalesce({c}, ''), '^\\s+|\\s+$', '', 'g')"
     return f"CASE WHEN {s} IN {_TOKENS} THEN NULL ELSE {s} END"
 
 
 _CLEANED_FEED_SQL = (
-    "SELECT " + _clean_sql("id") + " AS id, " + _clean_sql("email") + " AS email, "
+    "SELECT " + clean_text_sql("id") + " AS id, " + clean_text_sql("email") + " AS email, "
     "coalesce(lower(regexp_replace(verified_email, '^\\s+|\\s+$', '', 'g')) IN ('true', '1', 'yes', 'y', 't') "
     "OR contains(lower(regexp_replace(verified_email, '^\\s+|\\s+$', '', 'g')), '@'), false) AS verified_email, "
-    + _clean_sql("addresses_json") + " AS addresses_json, "
+    + clean_text_sql("addresses_json") + " AS addresses_json, "
     f"(CASE WHEN regexp_full_match(source_ts, '{_ISO}') THEN try_cast(source_ts AS TIMESTAMPTZ) END) "
     "AT TIME ZONE 'UTC' AS source_ts, "
     "strptime(regexp_extract(drop_file, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1) || ' ' || "
