@@ -399,3 +399,30 @@ WITH r AS (
   FROM customer_feed)
 SELECT drop_file, id, reasons FROM r WHERE len(reasons) > 0
 """
+
+CONTRACT_DIFF_SQL = r"""
+WITH exp(pos, column_name, t) AS (VALUES
+  (1, 'ingested_at', 'timestamp'), (2, 'id', 'string'), (3, 'email', 'string'), (4, 'verified_email', 'boolean'),
+  (5, 'addresses_json', 'string'), (6, 'load_at', 'timestamp'), (7, 'load_id', 'string'), (8, 'session_id', 'string'),
+  (9, 'source_file', 'string'), (10, 'source_ts', 'timestamp'), (11, 'ingestion_uuid', 'string')),
+act AS (
+  SELECT ordinal_position AS pos, column_name,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'DATE' THEN 'date' ELSE lower(data_type) END AS t
+  FROM information_schema.columns WHERE table_name = 'customer_feed'),
+se AS (SELECT column_name, row_number() OVER (ORDER BY pos) AS rn FROM exp
+       WHERE column_name IN (SELECT column_name FROM act)),
+sa AS (SELECT column_name, row_number() OVER (ORDER BY pos) AS rn FROM act
+       WHERE column_name IN (SELECT column_name FROM exp))
+SELECT e.column_name, 'missing' AS kind, e.t AS expected_type, CAST(NULL AS VARCHAR) AS actual_type
+FROM exp e WHERE e.column_name NOT IN (SELECT column_name FROM act)
+UNION ALL
+SELECT e.column_name, 'retyped', e.t, a.t FROM exp e JOIN act a ON a.column_name = e.column_name WHERE e.t <> a.t
+UNION ALL
+SELECT a.column_name, 'extra', NULL, a.t FROM act a WHERE a.column_name NOT IN (SELECT column_name FROM exp)
+UNION ALL
+SELECT se.column_name, 'reordered', e.t, a.t
+FROM se JOIN sa ON sa.rn = se.rn JOIN exp e ON e.column_name = se.column_name JOIN act a ON a.column_name = se.column_name
+WHERE sa.column_name <> se.column_name
+"""
