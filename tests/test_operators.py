@@ -256,3 +256,17 @@ def test_catalog_distinct_over_all_fields(spark):
     import tempfile
     table = load_catalog_day(spark, e, "2026-03-01", tempfile.mkdtemp() + "/cat").collect()
     assert len(table) == 2 and len({(r.asin, r.seller_sku, r.title) for r in table}) == 1
+
+
+def test_rollups_conserve_totals(spark):
+    import os
+    from tillgate.plans import webshop_orders
+    from tillgate.sources.tables import read_table
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    lines = read_table(spark, root, "order_lines")
+    keyed = lines.dropna(subset=["order_id", "created_at", "processed_at", "currency", "customer_id", "is_b2b"])
+    want = keyed.agg(F.sum("quantity"), F.sum("total_price")).first()
+    by_order = webshop_orders.rollup_order_lines(spark, root).agg(F.sum("total_quantity"), F.sum("total_price")).first()
+    headers = webshop_orders.order_headers(lines).agg(F.sum("total_items"), F.sum("total_price")).first()
+    assert (by_order[0], by_order[1]) == (want[0], want[1])
+    assert (int(headers[0]), headers[1]) == (want[0], want[1])
