@@ -426,3 +426,24 @@ SELECT se.column_name, 'reordered', e.t, a.t
 FROM se JOIN sa ON sa.rn = se.rn JOIN exp e ON e.column_name = se.column_name JOIN act a ON a.column_name = se.column_name
 WHERE sa.column_name <> se.column_name
 """
+
+
+def _email_link_sql(c: str) -> str:
+    s = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN {c} IS NULL OR {s} = '' THEN NULL ELSE lower({s}) END"
+
+
+BUYER_IDENTITIES_SQL = r"""
+WITH RECURSIVE e AS (
+  SELECT customer_id AS node, """ + _email_link_sql("email") + r""" AS link FROM customer_master
+  UNION ALL SELECT account_id, """ + _email_link_sql("company_email") + r""" FROM account_master
+  UNION ALL SELECT """ + clean_text_sql("id") + r""", """ + _email_link_sql(clean_text_sql("email")) + r"""
+  FROM customer_feed),
+n AS (SELECT DISTINCT node FROM e WHERE node IS NOT NULL),
+p AS (SELECT DISTINCT a.node AS x, b.node AS y FROM e a JOIN e b ON a.link = b.link
+      WHERE a.node IS NOT NULL AND b.node IS NOT NULL),
+r(x, y) AS (SELECT node, node FROM n UNION SELECT r.x, p.y FROM r JOIN p ON p.x = r.y),
+c AS (SELECT x AS buyer_id, min(y) AS identity_id FROM r GROUP BY x),
+s AS (SELECT identity_id, count(*) AS group_size FROM c GROUP BY identity_id)
+SELECT c.buyer_id, c.identity_id, s.group_size FROM c JOIN s ON s.identity_id = c.identity_id
+"""
