@@ -146,3 +146,15 @@ UNION ALL
 SELECT account_id, true FROM account_master
 WHERE account_id IS NOT NULL AND regexp_replace(account_id, '^\s+|\s+$', '', 'g') <> ''
 """
+
+# n = 200 draws with seed 42 over the master numbered in column order.
+CUSTOMER_SAMPLE_SQL = r"""
+WITH m AS (
+  SELECT *, row_number() OVER (ORDER BY customer_id NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST,
+                                        email NULLS FIRST, phone NULLS FIRST, country NULLS FIRST, city NULLS FIRST,
+                                        address_json NULLS FIRST) - 1 AS idx
+  FROM customer_master),
+d AS (SELECT CAST('0x' || substr(sha256('42:' || CAST(i AS VARCHAR)), 1, 15) AS BIGINT) % (SELECT count(*) FROM m) AS idx
+      FROM range(200) t(i))
+SELECT m.customer_id, m.email, m.address_json FROM d JOIN m ON m.idx = d.idx
+"""
