@@ -21,9 +21,11 @@ NONE = np.int32(2**31 - 1)
 #: Pieces longer than this many bytes are merged one by one with a heap.
 LONGEST_ROW = 64
 #: Encoded chunks that a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Characters, and chunks of one text, that are encoded together.
-BLOCK_CHARS, BLOCK_CHUNKS = 1 << 21, 1 << 19
+BLOCK_CHARS, BLOCK_CHUNKS = 1 << 20, 1 << 18
+#: Rows that a task hands back at once.
+ROWS = 500
 #: White space before a space, or the mark that chunks are cut at: such texts are cut by the split pattern.
 UNEVEN = re.compile(r"\s |\0")
 
@@ -232,10 +234,13 @@ def _coder(ranks, kept: dict = {}) -> ByteBPE:
     return kept["coder"]
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+                 decode: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` of every row's whole text.
 
     ``token_ids`` is a binary column of little-endian unsigned 32-bit integers.
+    With ``decode``, ``decoded`` holds the bytes that these ids stand for, made
+    by the same Python worker, so that a round trip needs no second one.
     ``ranks_path`` is a rank file, read on the driver.  No special tokens are
     added or recognised.  A null text counts as empty, with no ids; repeated
     rows and null ids come back as they are.
@@ -246,12 +251,15 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = _coder(ranks)
         for batch in batches:
-            ids = list(coder.encode(batch["text"].tolist()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(x) for x in ids],
-                                "token_ids": [x.astype("<u4").tobytes() for x in ids]})
+            for at in range(0, len(batch), ROWS):
+                part = batch.iloc[at:at + ROWS]
+                ids = list(coder.encode(part["text"].tolist()))
+                out = {"doc_id": part["doc_id"], "n_tokens": [len(x) for x in ids],
+                       "token_ids": [x.astype("<u4").tobytes() for x in ids]}
+                yield pd.DataFrame(out | ({"decoded": list(map(coder.decode, ids))} if decode else {}))
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInPandas(encode, "doc_id bigint, n_tokens bigint, token_ids binary")
+    return rows.mapInPandas(encode, "doc_id bigint, n_tokens bigint, token_ids binary" + ", decoded binary" * decode)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.llm import byte_bpe, quality_ledger, simhash, token_counts
+from tillgate.llm import (byte_bpe, decontamination, main_text, paragraph_dedup, quality_ledger, simhash, suffix_dedup, token_counts,
+                          toxicity, url_rules)
 from tillgate.session import work_path
 
 #: Tokens that fit the context a model is trained with.
@@ -41,8 +42,7 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them, to compare encodings by."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(table(spark, root, "documents"), ranks), ranks)
+    coded = byte_bpe.encode_texts(table(spark, root, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), decode=True)
     return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -53,3 +53,44 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality_ledger.apply_policy(ledger, "v1").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~F.col("passes_base")).alias("base_failed"), "kept", "failed")
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers, names or units."""
+    return decontamination.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def repeated_document_paragraphs(spark: SparkSession, root: str) -> DataFrame:
+    """Every paragraph of the documents that repeats an earlier one, and where the first copy stands."""
+    return paragraph_dedup.repeated_paragraphs(table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = main_text.extract_main_text(table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to crawl each page: by the place rule that fits its address, or else by words in its host name."""
+    judged = url_rules.judge_urls(table(spark, root, "pages"), url_rules.PLACES + url_rules.UNWANTED)
+    return judged.select("page_id", "host", "path", F.when(F.col("rank") == 1, F.col("rule")).alias("rule"), "verdict",
+                         F.when(F.col("rank") == 0, F.col("rule")).alias("host_word"))
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the strings of 100 bytes that occur earlier in the corpus."""
+    return suffix_dedup.remove_repeats(table(spark, root, "documents"), length=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def held_out() -> Column:
+    """Documents that no model learns from: a fifth, by the CRC-32 of their ids."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, by a model fitted on the labelled documents that are not held out."""
+    docs = table(spark, root, "documents")
+    scored = toxicity.score(docs, toxicity.learn(docs, table(spark, root, "labels").where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
