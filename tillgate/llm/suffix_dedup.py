@@ -151,7 +151,7 @@ def _judge_strings(bucket: pd.DataFrame) -> pd.DataFrame:
 
 
 def _strings(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
-    """The single strings of the given spans, each a suffix of its own, told apart by 128 bits of hash."""
+    """The single strings of the given spans, each a suffix of its own, told apart by 96 bits of hash."""
     wanted = spans.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,7 +159,7 @@ def _strings(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
             for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
                 at = np.concatenate([np.arange(s["start"], s["start"] + s["strings"]) for s in spans])
                 hashes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(text[p:p + length]) for p in at.tolist()]), dtype="<i8")
-                yield pd.DataFrame({"lead": hashes[::2], "rest": hashes[1::2], "doc_id": doc_id, "start": at, "strings": 1})
+                yield pd.DataFrame({"lead": hashes[::2], "rest": hashes[1::2] & 0xFFFFFFFF, "doc_id": doc_id, "start": at, "strings": 1})
 
     rows = docs.join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("of"))
     return _gathered(rows.select("doc_id", F.col("text").cast("binary").alias("text"), "spans"), find)
