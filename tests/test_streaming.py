@@ -43,7 +43,9 @@ def test_hourly_counts_stream_restart(spark, small_root, scratch):
     work = f"{scratch}/work"
     days = F.regexp_extract("drop_file", r"dt=(\d{4}-\d{2}-\d{2})", 1)
     incremental.stream_hourly_counts(spark, lines.where(days < "2026-04-01"), work, files_per_batch=8)
-    out = incremental.stream_hourly_counts(spark, lines.where(days >= "2026-04-01"), work, files_per_batch=8)
+    incremental.stream_hourly_counts(spark, lines.where(days >= "2026-04-01"), work, files_per_batch=8)
+    # the same drops once more: nothing is landed or counted again
+    out = incremental.stream_hourly_counts(spark, lines, work, files_per_batch=8)
     dedup = lines.dropDuplicates(["order_item_id", "drop_file"])
     want = dedup.groupBy(F.date_trunc("hour", "created_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
@@ -68,8 +70,8 @@ def test_failed_micro_batch_is_replayed_without_duplicates(spark, small_root, sc
         webshop_orders.load_webshop_orders(batch.sparkSession, batch, target)
 
     with pytest.raises(Exception, match="simulated loss"):
-        incremental.run_stream(spark, landing, schema, checkpoint, flaky, files_per_batch=16)
-    incremental.run_stream(spark, landing, schema, checkpoint, steady, files_per_batch=16)
+        incremental.run_stream(spark, landing, schema, checkpoint, flaky, files_per_batch=2)
+    incremental.run_stream(spark, landing, schema, checkpoint, steady, files_per_batch=2)
     from tillgate.sinks.tables import read_table_at
     out = read_table_at(spark, target, webshop_orders.raw_order_schema())
     assert _rows(out, ORDER_FIXED) == _rows(webshop_orders.order_headers(lines), ORDER_FIXED)

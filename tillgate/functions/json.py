@@ -8,10 +8,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def parse_json(c: str) -> Column:
+    """The text as a VARIANT, null unless all of it is one JSON value.
+
+    Spark's parser ignores what follows the first value.  The text is therefore
+    parsed as the first of two elements of an array, and counts only if the
+    second is found where it was put.
+    """
+    both = f"try_parse_json(concat('[', `{c}`, ', 0]'))"
+    return F.expr(f"if(try_variant_get({both}, '$[1]', 'int') = 0 and try_variant_get({both}, '$[2]', 'variant') is null, "
+                  f"try_variant_get({both}, '$[0]', 'variant'), null)")
+
+
+def is_object(value: Column) -> Column:
+    """True for a VARIANT that holds a JSON object, false for any other and for null."""
+    return F.coalesce(F.startswith(F.schema_of_variant(value), F.lit("OBJECT")), F.lit(False))
+
+
 def is_json_object(c: str) -> Column:
-    """True when the text parses as a JSON object; false for other JSON, junk or null."""
-    return F.coalesce(F.expr(f"try_variant_get(try_parse_json(`{c}`), '$', 'map<string,variant>')").isNotNull(),
-                      F.lit(False))
+    """True when the text is a JSON object; false for other JSON, junk or null."""
+    return is_object(parse_json(c))
 
 
 def json_fields(c: str, fields: Sequence[str], prefix: str = "") -> list[Column]:
@@ -20,9 +36,8 @@ def json_fields(c: str, fields: Sequence[str], prefix: str = "") -> list[Column]
     A string value is returned as is, any other value as its JSON text; a
     missing field, a non-object or text that is not JSON gives null.
     """
-    obj = is_json_object(c)
-    return [F.when(obj, F.expr(f"try_variant_get(try_parse_json(`{c}`), '$.{f}', 'string')")).alias(prefix + f)
-            for f in fields]
+    value = parse_json(c)
+    return [F.when(is_object(value), F.try_variant_get(value, f"$.{f}", "string")).alias(prefix + f) for f in fields]
 
 
 def stage_flatten(df, columns: dict[str, Sequence[str]]):

@@ -24,7 +24,8 @@ def join_buyers(df: DataFrame, customers: DataFrame, accounts: DataFrame, key: s
     """Left-join both masters on ``key`` (exact text); duplicate master ids fan out.
 
     Both joins are left equi-joins; adaptive execution broadcasts a small master
-    at run time and splits a skewed buyer key.
+    at run time, or splits a skewed buyer key, for which
+    ``session.prepare`` allows an extra shuffle between the two joins.
     """
     c = _customers(customers)
     a = _accounts(accounts)

@@ -1,40 +1,26 @@
-"""Connected components of an id-to-link graph, by iterated min-label propagation."""
+"""Groups of ids that share links, such as buyers with a common email."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
+from .components import component_labels
 
-class NoConvergenceError(RuntimeError):
-    """Label propagation did not settle within the allowed rounds."""
 
-
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Group ``node`` values joined by shared ``link`` values, transitively.
 
     ``edges`` has columns ``node`` and ``link`` (a null link joins nothing).
     Returns ``node`` and ``component`` = the smallest node of its group.
 
-    Each round passes the smallest label of every link to its nodes; the
-    loop ends when no label changes (at most the graph's diameter in rounds).
-    Labels are checkpointed each round so the plan does not grow.  Minimums
-    are partial aggregates, so a link shared by very many nodes is combined
-    on the map side.
+    Every node is tied to the smallest node of each of its links, a minimum
+    that is combined on the map side and stored, so that a link shared by very
+    many nodes can be split.  Long chains take about log(n) rounds.
     """
-    nodes = edges.select("node").where(F.col("node").isNotNull()).distinct()
-    pairs = edges.where(F.col("node").isNotNull() & F.col("link").isNotNull()).select("node", "link").distinct()
-    pairs = pairs.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        link_min = pairs.join(labels, "node").groupBy("link").agg(F.min("component").alias("lc"))
-        node_min = pairs.join(link_min, "link").groupBy("node").agg(F.min("lc").alias("nc"))
-        new = (labels.join(node_min, "node", "left")
-               .select("node", F.least("component", F.coalesce("nc", "component")).alias("component"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("component", "old"), "node") \
-            .where(F.col("component") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise NoConvergenceError(f"components did not settle in {max_rounds} rounds")
+    pairs = stored(edges.where("node is not null").select("node", "link").distinct(), "identity-pairs")
+    lowest = stored(pairs.where("link is not null").groupBy("link").agg(F.min("node").alias("low")), "identity-lowest")
+    labels = component_labels(pairs.join(lowest, "link").select("node", "low"), "node", "low")
+    nodes = pairs.select("node").distinct()
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -114,18 +114,18 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
 def base_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Active buyers and orders by first-order month and months since.
 
-    The cohort of each buyer is a grouped minimum (partial aggregation), then
-    joined back to that buyer's orders; a very active buyer is split by
-    adaptive skew handling instead of being sorted in one task.
+    Orders are first counted per buyer and month, on the map side, so that even
+    the most active buyer brings no more than a row a month to the join.
     """
     prepare(spark)
     h = _with_buyer(harmonized_orders(spark, root)).select("buyer_id", month_start("order_ts").alias("order_month"))
-    cohort = h.groupBy("buyer_id").agg(F.min("order_month").alias("cohort_month"))
-    j = h.join(cohort, "buyer_id").withColumn(
+    months = h.groupBy("buyer_id", "order_month").agg(F.count("*").alias("n"))
+    cohort = months.groupBy("buyer_id").agg(F.min("order_month").alias("cohort_month"))
+    j = months.join(cohort, "buyer_id").withColumn(
         "months_since", F.months_between("order_month", "cohort_month").cast("int"))
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     out = j.groupBy("cohort_month", "months_since").agg(
-        F.count_distinct("buyer_id").alias("active_buyers"), F.count(F.lit(1)).alias("orders"))
+        F.count_distinct("buyer_id").alias("active_buyers"), F.sum("n").alias("orders"))
     return out.join(sizes, "cohort_month").select("cohort_month", "months_since", "active_buyers", "orders",
                                                    "cohort_size")
 

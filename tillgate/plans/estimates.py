@@ -1,14 +1,13 @@
 """Bounded-memory estimates over very large line volumes.
 
-Distinct buyers per day use mergeable HLL sketches; heavy buyers use
-Misra-Gries frequency summaries built per partition and merged by Spark.
+Distinct buyers per day use mergeable HLL sketches; heavy buyers use Spark's
+frequent-items sketch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.text import strip_text
 from ..session import prepare
@@ -17,8 +16,7 @@ from ..sources.tables import read_table
 
 def _buyers(lines: DataFrame) -> DataFrame:
     b = strip_text("customer_id")
-    return lines.select(F.to_date("created_at").alias("day"), F.when(b != "", b).alias("buyer")) \
-        .where(F.col("buyer").isNotNull())
+    return lines.select(F.to_date("created_at").alias("day"), F.when(b != "", b).alias("buyer"))
 
 
 def approx_distinct_buyers_daily(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
@@ -26,57 +24,29 @@ def approx_distinct_buyers_daily(spark: SparkSession, root: str, lg_k: int = 14)
 
     With ``lg_k=14`` the relative standard error is under 1%, and small days
     stay in the sketch's exact list mode.  Per-day sketches are mergeable, so
-    they could be stored and combined across loads.
+    they could be stored and combined across loads.  Null buyers count for
+    nothing, and a day that has no others shows 0.
     """
     prepare(spark)
     b = _buyers(read_table(spark, root, "order_lines"))
     return b.groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("buyer", lg_k)).alias("approx_buyers"))
 
 
-SUMMARY_SCHEMA = StructType([StructField("buyer", StringType()), StructField("count", LongType()),
-                             StructField("seen", LongType())])
-
-
-def misra_gries_summary(k: int):
-    """A per-partition Misra-Gries summarizer with at most ``k`` counters.
-
-    Each Arrow batch is counted with a vectorized ``value_counts`` and merged
-    into the summary; after a merge, the (k+1)-th largest count is taken off
-    every counter and non-positive counters are dropped.  A value's count is
-    under-estimated by at most ``rows / (k+1)`` of the partition.  The row
-    total comes out as one extra row with a null value.  The function is
-    self-contained so that it ships to the executors by value.
-    """
-    def summarize(batches):
-        import pandas as pd
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            summary = summary.add(pdf["buyer"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"buyer": summary.index.astype(str), "count": summary.values.astype("int64"),
-                            "seen": 0})
-        yield pd.concat([out, pd.DataFrame({"buyer": [None], "count": [0], "seen": [seen]})], ignore_index=True)
-    return summarize
+#: Values that the frequent-items sketch tracks; it errs by less than 0.05% of the rows.
+TRACKED = 20_000
 
 
 def heavy_hitters(values: DataFrame, share: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Values holding at least ``share`` of the rows, with counts within ``error`` x rows.
+    """Values of the column ``buyer`` that hold at least ``share`` of the rows, nulls aside, with estimated counts.
 
-    ``values`` has one column ``buyer``.  Summaries of ``1/error`` counters
-    per partition are merged by a grouped sum; the total under-count of any
-    value is at most ``error`` x rows, so keeping values whose estimate
-    reaches ``share - error`` returns every value at ``share`` or more and
-    none below ``share - 2 x error``.
+    No more than ``1 / share`` values can reach that share, so as many leading
+    values are asked of the sketch; those whose estimate is at least
+    ``share - error`` are kept.
     """
-    k = int(1 / error)
-    summaries = values.mapInPandas(misra_gries_summary(k), SUMMARY_SCHEMA).checkpoint()
-    total = summaries.agg(F.sum("seen")).first()[0] or 0
-    merged = summaries.where(F.col("buyer").isNotNull()).groupBy("buyer").agg(F.sum("count").alias("approx_lines"))
-    return merged.where(F.col("approx_lines") >= F.lit((share - error) * total))
+    known = values.where("buyer is not null")
+    found = known.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(buyer, {int(1 / share) + 1}, {TRACKED})").alias("top"))
+    return (found.select("n", F.inline("top").alias("buyer", "approx_lines"))
+            .where(F.col("approx_lines") >= F.lit(share - error) * F.col("n")).select("buyer", "approx_lines"))
 
 
 def approx_heavy_buyers(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,7 @@ def _lineage(df: DataFrame, source: str) -> DataFrame:
 
 def mapped_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Raw tables fed straight from a landed input, in contract columns."""
-    pos = read_table(spark, root, "pos_receipts").dropDuplicates(["receipt_id"]).select(
+    pos = read_table(spark, root, "pos_receipts").select(
         F.col("receipt_id").cast("string").alias("receipt_id"), "business_date", "store_id", "transaction_ts",
         "subtotal", "tax_amount", "total_amount")
     ws = read_table(spark, root, "wholesale_orders").select(
@@ -86,7 +86,7 @@ def materialize(spark: SparkSession, root: str, base: str, first_day: str, last_
     for name, df in mapped_sources(spark, root).items():
         t = contract(name)
         rows = _conform(df, t).where(_day(t).between(lo, hi) | F.col(t.day_field).isNull())
-        rows.withColumn("dt", _day(t)).repartition("dt").write.mode("overwrite") \
+        rows.withColumn("dt", _day(t)).hint("rebalance", "dt").write.mode("overwrite") \
             .partitionBy("dt").parquet(paths[name])
     for t in TABLES:
         ensure_table(spark, paths[t.name], t.nullable_schema())
@@ -164,7 +164,7 @@ def annotate_raw_tables(spark: SparkSession, root: str, database: str = "tillgat
     loaded = {}
     for name, df in mapped_sources(spark, root).items():
         t = contract(name)
-        _conform(df, t).withColumn("dt", _day(t)).repartition("dt").write.mode("overwrite") \
+        _conform(df, t).withColumn("dt", _day(t)).hint("rebalance", "dt").write.mode("overwrite") \
             .partitionBy("dt").parquet(f"{base}/{name}")
         loaded[name] = True
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}/_db'")

@@ -25,7 +25,7 @@ from ..operators.dedupe import latest_per_key_by_max
 from ..operators.rollup import ORDER_KEYS, rollup_order_lines as _rollup
 from ..operators.topk import top_k_per_group
 from ..session import prepare, work_path
-from ..sinks.tables import (append_partitions, assert_loaded, ensure_table, read_table_at,
+from ..sinks.tables import (append_partitions, assert_loaded, clear_loads, ensure_table, read_table_at,
                             require_rows, rows_per_load)
 from ..sources.tables import read_table
 
@@ -89,8 +89,9 @@ def load_webshop_orders(spark: SparkSession, lines: DataFrame, target: str) -> D
 
     Creates the table when absent, replaces earlier loads of the same drops
     (partition ``(dt, load_id)``), and fails when a drop with loadable lines
-    wrote nothing.  Drops whose every line has a null key write nothing; they
-    show up with 0 rows in :func:`daily_load_counts`.
+    wrote nothing.  Drops whose every line has a null key write nothing, and
+    lose the rows of an earlier load; they show up with 0 rows in
+    :func:`daily_load_counts`.
     """
     require_columns(lines, REQUIRED_LINE_COLUMNS)
     require_rows(lines, "order-line input")
@@ -99,9 +100,14 @@ def load_webshop_orders(spark: SparkSession, lines: DataFrame, target: str) -> D
     staged = order_headers(lines).withColumn("dt", F.to_date("ingested_at"))
     append_partitions(staged, target, TABLE_PARTITIONS, sort_by=["id"])
     table = read_table_at(spark, target, schema)
-    expected = (lines.dropna(subset=list(ORDER_KEYS))
-                .select(load_id("drop_file").alias("load_id")).distinct())
-    assert_loaded(table, expected)
+    drops = lines.groupBy("drop_file").agg(F.count_if(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in ORDER_KEYS])).alias("n"))
+    loads = drops.select(load_id("drop_file").alias("load_id"), path_day("drop_file").alias("day"), "n").checkpoint()
+    first, last = loads.agg(F.min("day"), F.max("day")).first()
+    # Only the days just loaded are read.
+    recent = table.where(F.col("dt").between(F.lit(first), F.lit(last)))
+    clear_loads(recent, target, loads.where("n = 0"))
+    assert_loaded(recent, loads.where("n > 0"))
+    table = read_table_at(spark, target, schema)
     return table.select(*RAW_ORDER.columns)
 
 

@@ -14,12 +14,15 @@ def prepare(spark: SparkSession) -> SparkSession:
     Times are UTC instants, so the session zone is UTC.  Dynamic partition
     overwrite is the default for table writes, so a reload replaces only the
     partitions it touches.  Adaptive execution re-plans joins and splits skewed
-    partitions at run time.
+    partitions at run time, also where the next join needs another shuffle for
+    it.  Of a repeated key in a JSON object the last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

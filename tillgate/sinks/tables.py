@@ -59,6 +59,14 @@ def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
         .partitionBy(*partition_by).parquet(path))
 
 
+def clear_loads(table: DataFrame, path: str, loads: DataFrame) -> None:
+    """Empty the ``(dt, load_id)`` partitions of loads that were loaded again and now have no rows."""
+    stale = table.join(loads.select("load_id").distinct(), "load_id", "left_semi").select("dt", "load_id").distinct()
+    for r in stale.toLocalIterator():
+        (table.sparkSession.createDataFrame([], table.drop("dt", "load_id").schema)
+         .write.mode("overwrite").parquet(f"{path}/dt={r.dt}/load_id={r.load_id}"))
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table at ``path`` with ``df``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "static")

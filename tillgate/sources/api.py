@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType)
 
+from ..functions.json import parse_json
 from ..functions.money import try_amount
 from ..functions.time import parse_instant
 
@@ -31,7 +32,7 @@ def _text_struct(fields) -> str:
 
 def with_parsed_body(responses: DataFrame) -> DataFrame:
     """Add ``_body`` (VARIANT, null for invalid JSON) and ``_data`` (the ``data`` field)."""
-    return (responses.withColumn("_body", F.try_parse_json("body"))
+    return (responses.withColumn("_body", parse_json("body"))
             .withColumn("_data", F.expr("try_variant_get(_body, '$.data', 'variant')")))
 
 
@@ -60,13 +61,13 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 def _elements(responses: DataFrame, endpoint: str, fields, keep) -> DataFrame:
     """Elements of the usable responses of ``endpoint``, every field as text.
 
-    One VARIANT parse per body: the ``data`` path cast to an array of structs
+    The ``data`` path of the parsed body cast to an array of structs
     is null for invalid JSON, a non-object body, a missing ``data`` or a
     non-list, and ``explode`` yields nothing for null or empty arrays, so only
     the ``ok`` responses of :func:`outcome` contribute rows.
     """
     r = responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") < 400))
-    arr = F.expr(f"try_variant_get(try_parse_json(body), '$.data', '{_text_struct(fields)}')")
+    arr = F.try_variant_get(parse_json("body"), "$.data", _text_struct(fields))
     return r.select(*keep, F.explode(arr).alias("_e")).select(*keep, "_e.*")
 
 

@@ -24,14 +24,20 @@ from ..sinks.tables import path_exists
 from ..sources.tables import read_table
 
 
-def land_drop_files(df: DataFrame, landing: str, files: int = 64) -> StructType:
-    """Write rows as drop files: each drop lands whole in exactly one file.
+def land_drop_files(df: DataFrame, landing: str) -> StructType:
+    """Write the drops that ``landing`` does not hold yet as drop files, each drop whole in one file.
 
-    Rows are hash-partitioned by drop path into ``files`` files, so a file
-    holds whole drops only and a micro-batch never sees part of a drop.
-    Returns the schema the stream reads back.
+    Rows are hash-partitioned by drop path, so a micro-batch never sees part of
+    a drop, and landing the same drops again adds nothing.  There are as many
+    files as shuffle partitions, which a cluster sizes by its volume.  Returns
+    the schema the stream reads back.
     """
-    df.repartition(files, "drop_file").write.mode("append").parquet(landing)
+    files = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    new = df
+    if path_exists(df.sparkSession, landing):
+        landed = df.sparkSession.read.schema(df.schema).parquet(landing).select("drop_file").distinct().checkpoint()
+        new = df.join(landed, "drop_file", "left_anti").select(*df.columns)
+    new.repartition(files, "drop_file").sortWithinPartitions("drop_modified_at").write.mode("append").parquet(landing)
     return df.schema
 
 
@@ -50,10 +56,6 @@ def run_stream(spark: SparkSession, landing: str, schema: StructType, checkpoint
         raise RuntimeError(str(q.exception()))
 
 
-def _drop_data(batch: DataFrame) -> DataFrame:
-    return batch
-
-
 # ------------------------------------------------------------ order drops
 
 
@@ -65,7 +67,7 @@ def stream_order_drops(spark: SparkSession, lines: DataFrame, target: str, work:
     schema = land_drop_files(lines, landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        data = _drop_data(batch)
+        data = batch
         if not data.isEmpty():
             load_webshop_orders(batch.sparkSession, data, target)
 
@@ -75,10 +77,10 @@ def stream_order_drops(spark: SparkSession, lines: DataFrame, target: str, work:
     return read_table_at(spark, target, raw_order_schema()).select(*RAW_ORDER.columns)
 
 
-def stream_webshop_orders(spark: SparkSession, root: str, files_per_batch: int = 8) -> DataFrame:
-    """The web-shop order load run incrementally over landed drops."""
+def stream_webshop_orders(spark: SparkSession, root: str, files_per_batch: int = 8, work: str | None = None) -> DataFrame:
+    """The web-shop order load run incrementally over landed drops.  A run on an earlier ``work`` folder goes on from it."""
     prepare(spark)
-    work = work_path(spark, "stream_orders")
+    work = work or work_path(spark, "stream_orders")
     return stream_order_drops(spark, read_table(spark, root, "order_lines"), f"{work}/raw_shopify_order", work,
                               files_per_batch)
 
@@ -95,7 +97,7 @@ def stream_customer_drops(spark: SparkSession, feed: DataFrame, target: str, wor
     schema = land_drop_files(feed, landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        data = _drop_data(batch)
+        data = batch
         if not data.isEmpty():
             load_webshop_customers(batch.sparkSession, data, target, allow_all_rejected=True)
 
@@ -105,10 +107,10 @@ def stream_customer_drops(spark: SparkSession, feed: DataFrame, target: str, wor
     return read_table_at(spark, target, raw_customer_schema()).select(*RAW_CUSTOMER.columns)
 
 
-def stream_webshop_customers(spark: SparkSession, root: str, files_per_batch: int = 8) -> DataFrame:
-    """The web-shop customer load run incrementally over landed drops."""
+def stream_webshop_customers(spark: SparkSession, root: str, files_per_batch: int = 8, work: str | None = None) -> DataFrame:
+    """The web-shop customer load run incrementally over landed drops.  A run on an earlier ``work`` folder goes on from it."""
     prepare(spark)
-    work = work_path(spark, "stream_customers")
+    work = work or work_path(spark, "stream_customers")
     return stream_customer_drops(spark, read_table(spark, root, "customer_feed"), f"{work}/raw_shopify_customer",
                                  work, files_per_batch)
 
@@ -153,7 +155,7 @@ def stream_current_customers(spark: SparkSession, feed: DataFrame, work: str, fi
         s = batch.sparkSession
         done, state = _state_for_batch(s, state_root, batch_id)
         if not done:
-            _write_state(s, merge_current_customers(state, _drop_data(batch)), state_root, batch_id)
+            _write_state(s, merge_current_customers(state, batch), state_root, batch_id)
 
     run_stream(spark, landing, schema, f"{work}/checkpoint", handle, files_per_batch)
     final = latest_snapshot(spark, state_root)
@@ -161,11 +163,11 @@ def stream_current_customers(spark: SparkSession, feed: DataFrame, work: str, fi
                         "row.ingested_at", "versions")
 
 
-def stream_latest_customers(spark: SparkSession, root: str, files_per_batch: int = 8) -> DataFrame:
-    """The current row per customer id, maintained as customer drops stream in."""
+def stream_latest_customers(spark: SparkSession, root: str, files_per_batch: int = 8, work: str | None = None) -> DataFrame:
+    """The current row per customer id, maintained as customer drops stream in.  A run on an earlier ``work`` folder goes on from it."""
     prepare(spark)
     return stream_current_customers(spark, read_table(spark, root, "customer_feed"),
-                                    work_path(spark, "stream_latest_customers"), files_per_batch)
+                                    work or work_path(spark, "stream_latest_customers"), files_per_batch)
 
 
 def merge_hourly_orders(state: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -192,7 +194,7 @@ def stream_hourly_counts(spark: SparkSession, lines: DataFrame, work: str, files
         s = batch.sparkSession
         done, state = _state_for_batch(s, state_root, batch_id)
         if not done:
-            _write_state(s, merge_hourly_orders(state, _drop_data(batch)), state_root, batch_id)
+            _write_state(s, merge_hourly_orders(state, batch), state_root, batch_id)
 
     run_stream(spark, landing, schema, f"{work}/checkpoint", handle, files_per_batch)
     final = latest_snapshot(spark, state_root)
@@ -200,11 +202,11 @@ def stream_hourly_counts(spark: SparkSession, lines: DataFrame, work: str, files
                                      F.sum("revenue").cast(TOTAL).alias("revenue"))
 
 
-def stream_hourly_order_counts(spark: SparkSession, root: str, files_per_batch: int = 8) -> DataFrame:
-    """Per-hour web-shop order counts and revenue, kept up to date as drops stream in."""
+def stream_hourly_order_counts(spark: SparkSession, root: str, files_per_batch: int = 8, work: str | None = None) -> DataFrame:
+    """Per-hour web-shop order counts and revenue, kept up to date as drops stream in.  A run on an earlier ``work`` folder goes on from it."""
     prepare(spark)
     return stream_hourly_counts(spark, read_table(spark, root, "order_lines"),
-                                work_path(spark, "stream_hourly_orders"), files_per_batch)
+                                work or work_path(spark, "stream_hourly_orders"), files_per_batch)
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)
