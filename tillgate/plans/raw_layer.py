@@ -1,8 +1,8 @@
 """The raw layer: lookup seeds, every contract table materialized for a day
 range, the declared checks run on them, and table metadata.
 
-Four raw tables have loaders (web-shop orders and customers, marketplace
-orders and catalog).  Store receipts, wholesale orders, aged inventory and
+Six raw tables have loaders (web-shop orders, customers and products,
+marketplace orders and catalog, wholesale accounts).  Store receipts, wholesale orders, aged inventory and
 exchange rates map straight onto their raw tables.  The other contract tables
 have no feed here and are created empty, so that every declared table and
 check exists.
@@ -63,8 +63,15 @@ def _day(t: RawTable) -> F.Column:
     return F.to_date(F.col(t.day_field))
 
 
+def _write(rows: DataFrame, t: RawTable, path: str) -> None:
+    """Write rows in contract columns, partitioned by their day."""
+    (_conform(rows, t).withColumn("dt", _day(t)).hint("rebalance", "dt")
+     .write.mode("overwrite").partitionBy("dt").parquet(path))
+
+
 def materialize(spark: SparkSession, root: str, base: str, first_day: str, last_day: str) -> dict[str, str]:
     """Write every contract table for ``[first_day, last_day]`` under ``base``; returns paths."""
+    from .masters import ingest_webshop_products, ingest_wholesale_accounts
     from .marketplace import load_catalog_day, load_marketplace_orders
     from .webshop_customers import load_webshop_customers
     from .webshop_orders import load_webshop_orders
@@ -76,8 +83,11 @@ def materialize(spark: SparkSession, root: str, base: str, first_day: str, last_
     feed = read_table(spark, root, "customer_feed").where(path_day("drop_file").between(lo, hi))
     load_webshop_customers(spark, feed, paths["raw_shopify_customer"])
     api = read_table(spark, root, "api_responses").where(F.to_date("requested_at").between(lo, hi))
-    load_marketplace_orders(spark, api, read_table(spark, root, "customer_master"),
-                            read_table(spark, root, "account_master"), paths["raw_amazon_order"])
+    orders = load_marketplace_orders(spark, api, read_table(spark, root, "customer_master"),
+                                     read_table(spark, root, "account_master"), f"{base}/loads/raw_amazon_order")
+    _write(orders.withColumnRenamed("order_id", "amazon_order_id"), contract("raw_amazon_order"), paths["raw_amazon_order"])
+    ingest_webshop_products(spark, root, last_day, paths["raw_shopify_product"])
+    ingest_wholesale_accounts(spark, root, last_day, paths["raw_wholesale_account"])
     from .marketplace import catalog_days
     cat = catalog_days(api)
     latest = cat.agg(F.max("day")).first()[0]
@@ -86,8 +96,7 @@ def materialize(spark: SparkSession, root: str, base: str, first_day: str, last_
     for name, df in mapped_sources(spark, root).items():
         t = contract(name)
         rows = _conform(df, t).where(_day(t).between(lo, hi) | F.col(t.day_field).isNull())
-        rows.withColumn("dt", _day(t)).hint("rebalance", "dt").write.mode("overwrite") \
-            .partitionBy("dt").parquet(paths[name])
+        _write(rows, t, paths[name])
     for t in TABLES:
         ensure_table(spark, paths[t.name], t.nullable_schema())
     return paths
