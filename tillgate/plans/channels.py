@@ -18,7 +18,7 @@ from ..functions.time import hours_between, month_start, parse_instant, path_hou
 from ..operators.history import change_versions
 from ..operators.lookups import (age_bucket, clean_rates, decode_lookup, standard_status, to_eur,
                                  with_eur_rate)
-from ..session import prepare
+from ..session import prepare, stored
 from ..sources.api import order_elements
 from ..sources.tables import read_table
 from .marketplace import LATEST_ORDER_VERSIONS_SQL as _LATEST_SQL
@@ -384,20 +384,23 @@ def sales_star(spark: SparkSession, root: str) -> DataFrame:
         F.col("order_amount").alias("amount"), upper_code("currency").alias("currency"))
     fact = reduce(lambda a, b: a.unionByName(b), [d.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
                                                   for d in (web, mkt, store, whole)])
-    buyers = (_t(spark, root, "customer_master").select(F.col("customer_id").alias("_b"))
-              .unionByName(_t(spark, root, "account_master").select(F.col("account_id").alias("_b"))).distinct())
-    products = _t(spark, root, "product_master").select(F.col("product_id").alias("_p"))
+    # Stored, so that adaptive execution can split a buyer with very many sales in the join.
+    buyers = stored(_t(spark, root, "customer_master").select(F.col("customer_id").alias("_b"))
+                    .unionByName(_t(spark, root, "account_master").select(F.col("account_id").alias("_b"))).distinct(), "buyers")
+    products = _t(spark, root, "product_master").select(F.col("product_id").cast("string").alias("_p"))
+    # Sales without a buyer or product get a key of their own that matches nothing, which spreads them over all tasks.
+    own = F.concat(F.lit("\0"), "order_id")
     channels = {"webshop": "DTC", "marketplace": "AMZ", "store": "POS", "wholesale": "WS"}
     channel_key = F.create_map(*[F.lit(x) for kv in channels.items() for x in kv])[F.col("source_system")]
-    out = (fact.join(buyers, fact["buyer_id"] == buyers["_b"], "left")
-           .join(products, F.col("product_id") == products["_p"], "left"))
+    out = (fact.join(buyers, F.coalesce("buyer_id", own) == buyers["_b"], "left")
+           .join(products, F.coalesce(F.col("product_id").cast("string"), own) == products["_p"], "left"))
     return out.select(
         F.sha2(F.concat_ws(":", "source_system", "order_id", F.coalesce("line_id", F.lit(""))), 256).alias("sale_key"),
         "source_system", "order_id", "line_id",
-        F.date_format("order_ts", "yyyyMMdd").cast("int").alias("date_key"),
+        F.coalesce(F.date_format("order_ts", "yyyyMMdd").cast("int"), F.lit(-1)).alias("date_key"),
         channel_key.alias("channel_key"),
         F.when(F.col("_b").isNotNull(), F.sha2(F.col("_b"), 256)).otherwise(F.lit("-1")).alias("buyer_key"),
-        F.when(F.col("_p").isNotNull(), F.col("_p").cast("string")).otherwise(F.lit("-1")).alias("product_key"),
+        F.coalesce("_p", F.lit("-1")).alias("product_key"),
         "quantity", "amount", "currency")
 
 

@@ -7,18 +7,18 @@ drops, all batches run in one job with the response id in every grouping key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ..contracts import contract
-from ..functions.lineage import ingestion_uuid, load_id
+from ..functions.lineage import ingestion_uuid, load_id, stamp_lineage
 from ..functions.money import RAW_NUMERIC, TOTAL
 from ..functions.time import landing_key, purchase_date
 from ..operators.buyers import buyer_name_by_flag as _name_by_flag, resolve_buyer
 from ..operators.history import change_versions
 from ..session import prepare, work_path
-from ..sinks.exports import write_ndjson_export
+from ..sinks.exports import land_ndjson
 from ..sinks.tables import (append_partitions, assert_loaded, ensure_table, path_exists,
                             read_table_at, replace_table)
 from ..sources.api import catalog_elements, classify_responses, order_elements
@@ -31,6 +31,7 @@ RAW_ORDER_COLUMNS = ("ingested_at", "order_id", "purchase_date", "last_update_da
                      "shipping_address_json", "currency", "order_total", "is_b2b",
                      "load_at", "load_id", "source_file", "source_ts", "ingestion_uuid")
 RAW_CATALOG = contract("raw_amazon_catalog")
+RAW_ITEM = contract("raw_amazon_order_item")
 
 
 def responses(spark: SparkSession, root: str) -> DataFrame:
@@ -81,11 +82,21 @@ def order_batches(elements: DataFrame, grain: str = "line_amount") -> DataFrame:
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def batch_key() -> Column:
+    """Landing key of an order response, from its request hour and id."""
+    return F.concat(landing_key("marketplace_orders", F.col("requested_at"), "orders_"),
+                    F.col("response_id").cast("string"), F.lit(".json"))
+
+
+def report_rejects(rejects: DataFrame, path: str) -> None:
+    """Add rejected responses to the report at ``path``; one that is rejected again replaces its earlier entry."""
+    append_partitions(rejects.withColumn("dt", F.to_date("requested_at")), path, ["dt", "response_id"])
+
+
 def marketplace_order_rows(batches: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Batch rows enriched with buyers and mapped to the raw marketplace order columns."""
     enriched = resolve_buyer(batches, customers, accounts, key="customer_id")
-    source_file = F.concat(landing_key("marketplace_orders", F.col("requested_at"), "orders_"),
-                           F.col("response_id").cast("string"), F.lit(".json"))
+    source_file = batch_key()
     now = F.current_timestamp()
     return enriched.select(
         F.col("requested_at").alias("ingested_at"), "order_id",
@@ -110,25 +121,66 @@ def load_marketplace_orders(spark: SparkSession, api: DataFrame, customers: Data
     """Land and append the usable order responses of ``api`` to the table at ``target``.
 
     Rejected responses (error status, bad JSON, missing, empty or non-list
-    data) load nothing; they are written with their outcome to
+    data) load nothing; they are added with their outcome to the report at
     ``<target>_rejected``.
-    Each batch is landed as NDJSON with explicit nulls under its landing key,
-    then appended with replace-by-``load_id``.
+    Each batch is landed as NDJSON with explicit nulls in a folder of its own,
+    ``<target>_landing/marketplace_orders/dt=<day>/hr=<hour>/load_id=<load>``,
+    which a later run replaces only for the batches that it loads again.  The
+    batch is then appended with replace-by-``load_id``.
     """
     rejected = classify_responses(api.where(F.col("endpoint") == "orders")).where(F.col("outcome") != "ok")
-    rejected.select("response_id", "endpoint", "requested_at", "status_code", "outcome") \
-        .write.mode("overwrite").parquet(f"{target}_rejected")
+    report_rejects(rejected.select("response_id", "endpoint", "requested_at", "status_code", "outcome"), f"{target}_rejected")
     rows = marketplace_order_rows(order_batches(order_elements(api), grain), customers, accounts).checkpoint()
-    write_ndjson_export(rows.repartition("load_id"), f"{target}_landing")
+    land_ndjson(rows.withColumns({"dt": F.to_date("ingested_at"), "hr": F.date_format("ingested_at", "HH")}),
+                f"{target}_landing/marketplace_orders", ["dt", "hr", "load_id"])
     schema = raw_marketplace_schema(rows)
     ensure_table(spark, target, schema, ["dt", "load_id"])
     append_partitions(rows.withColumn("dt", F.to_date("ingested_at")), target, ["dt", "load_id"],
                       sort_by=["order_id"])
     table = read_table_at(spark, target, schema)
-    assert_loaded(table, rows.select("load_id").distinct())
+    first, last = rows.agg(F.min(F.to_date("ingested_at")), F.max(F.to_date("ingested_at"))).first()
+    assert_loaded(table.where(F.col("dt").between(F.lit(first), F.lit(last))), rows.select("load_id").distinct())
     return table.select(*RAW_ORDER_COLUMNS)
 
 
+def load_order_items(spark: SparkSession, api: DataFrame, target: str) -> DataFrame:
+    """Append the items of the usable order responses of ``api`` to the raw order-item table at ``target``.
+
+    Items are kept one to one.  A response with an item that lacks its order id
+    or item id loads nothing, and is added to the report at
+    ``<target>_rejected`` with the reason, as are the unusable responses.
+    Loading a response again replaces its items.
+    """
+    schema = StructType(RAW_ITEM.nullable_schema().fields + [StructField("dt", DateType(), True)])
+    ensure_table(spark, target, schema, ["dt", "load_id"])
+    elements = order_elements(api)
+    batches = elements.groupBy("response_id", "requested_at").agg(
+        F.count_if(F.col("order_id").isNull()).alias("no_order"), F.count_if(F.col("order_item_id").isNull()).alias("no_item")
+    ).select("response_id", "requested_at", F.when(F.col("no_order") > 0, "item without order id")
+             .when(F.col("no_item") > 0, "item without item id").alias("reason")).checkpoint()
+    unusable = classify_responses(api.where(F.col("endpoint") == "orders")).where(F.col("outcome") != "ok")
+    report_rejects(batches.where("reason is not null").unionByName(
+        unusable.select("response_id", "requested_at", F.col("outcome").alias("reason"))), f"{target}_rejected")
+    accepted = batches.where("reason is null")
+    rows = stamp_lineage(elements.join(accepted.select("response_id"), "response_id", "left_semi").select(
+        "response_id", "requested_at", purchase_date("created_at").alias("order_date"), "order_item_id",
+        F.col("order_id").alias("amazon_order_id"), F.lit(None).cast("string").alias("asin"), F.col("sku").alias("seller_sku"),
+        F.col("quantity").alias("quantity_ordered"), F.col("price").cast(RAW_NUMERIC).alias("item_price_amount"),
+        F.lit(None).cast(RAW_NUMERIC).alias("tax_amount")), ingested_at=F.col("requested_at"), source_file=batch_key())
+    append_partitions(rows.select(*RAW_ITEM.columns).withColumn("dt", F.to_date("ingested_at")), target,
+                      ["dt", "load_id"], sort_by=["amazon_order_id"])
+    table = read_table_at(spark, target, schema)
+    first, last = accepted.agg(F.min(F.to_date("requested_at")), F.max(F.to_date("requested_at"))).first()
+    assert_loaded(table.where(F.col("dt").between(F.lit(first), F.lit(last))), accepted.select(load_id(batch_key()).alias("load_id")))
+    return table.select(*RAW_ITEM.columns)
+
+
+def ingest_marketplace_order_items(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the items of all marketplace order responses into the raw order-item table."""
+    prepare(spark)
+    return load_order_items(spark, responses(spark, root), target or work_path(spark, "raw_amazon_order_item"))
+
+
 def ingest_marketplace_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Marketplace order responses to the raw marketplace order table (line-amount grain)."""
     prepare(spark)

@@ -19,9 +19,9 @@ from ..functions.time import parse_instant, path_hour
 from ..operators.columns import require_columns
 from ..operators.history import change_versions
 from ..operators.identity import connected_components
-from ..session import prepare, work_path
-from ..sinks.tables import (append_partitions, assert_loaded, ensure_table, read_table_at,
-                            require_rows)
+from ..session import prepare, stored, work_path
+from ..sinks.tables import (append_partitions, assert_loaded, ensure_table, path_exists, read_table_at,
+                            replace_table, require_rows)
 from ..sources.tables import read_table
 
 RAW_CUSTOMER = contract("raw_shopify_customer")
@@ -230,12 +230,22 @@ def merge_customer_dimension(dimension: DataFrame, updates: DataFrame) -> DataFr
 
 
 def upsert_customer_dimension(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Latest cleaned customer rows merged into the customer master."""
+    """Latest cleaned customer rows merged into the customer dimension at ``target``.
+
+    The dimension starts as the customer master.  Later runs merge into the
+    stored table, so customers inserted earlier stay when their drops have left
+    the feed; master rows that are new since then are added.
+    """
     prepare(spark)
     target = target or work_path(spark, "customer_dimension")
     master = read_table(spark, root, "customer_master")
     updates = current_customers(customer_feed(spark, root))
-    merge_customer_dimension(master, updates).write.mode("overwrite").parquet(target)
+    dimension = master.withColumn("source", F.lit("master"))
+    if path_exists(spark, target):
+        known = spark.read.parquet(target)
+        dimension = known.unionByName(dimension.join(known, "customer_id", "left_anti").select(known.columns))
+    # Stored first, as the table cannot be replaced while it is read.
+    replace_table(stored(merge_customer_dimension(dimension, updates), "customer-dimension"), target)
     return spark.read.parquet(target)
 
 

@@ -30,6 +30,7 @@ from ..sinks.tables import (append_partitions, assert_loaded, clear_loads, ensur
 from ..sources.tables import read_table
 
 RAW_ORDER = contract("raw_shopify_order")
+RAW_LINE = contract("raw_shopify_order_line")
 REQUIRED_LINE_COLUMNS = (*ORDER_KEYS, "product_id", "quantity", "total_price", "drop_file")
 TABLE_PARTITIONS = ("dt", "load_id")
 
@@ -136,6 +137,37 @@ def backfill_webshop_orders(spark: SparkSession, root: str, first_day: str = "20
     return load_webshop_orders(spark, window, target)
 
 
+def load_order_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Append every line of the drops in ``lines`` to the raw order-line table at ``target``.
+
+    Lines are kept one to one, repeats, resent drops and nulls included.  A
+    drop's lines share the ``load_id`` of its order headers, and loading the
+    drop again replaces them.
+    """
+    require_rows(lines, "order-line input")
+    schema = StructType(RAW_LINE.nullable_schema().fields + [StructField("dt", DateType(), True)])
+    ensure_table(spark, target, schema, TABLE_PARTITIONS)
+    rows = stamp_lineage(lines.select(
+        F.col("order_item_id").cast("string").alias("id"), F.col("order_id").cast("string").alias("order_id"),
+        F.col("product_id").cast("string").alias("product_id"), F.lit(None).cast("string").alias("variant_id"),
+        "sku", "quantity", F.col("price").cast(RAW_NUMERIC).alias("price"), "drop_file"),
+        ingested_at=path_hour("drop_file"), source_file=F.col("drop_file"))
+    append_partitions(rows.select(*RAW_LINE.columns).withColumn("dt", F.to_date("ingested_at")), target,
+                      TABLE_PARTITIONS, sort_by=["order_id"])
+    table = read_table_at(spark, target, schema)
+    drops = lines.groupBy("drop_file").count()
+    loads = drops.select(load_id("drop_file").alias("load_id"), path_day("drop_file").alias("day")).checkpoint()
+    first, last = loads.agg(F.min("day"), F.max("day")).first()
+    assert_loaded(table.where(F.col("dt").between(F.lit(first), F.lit(last))), loads)
+    return table.select(*RAW_LINE.columns)
+
+
+def ingest_webshop_order_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load every web-shop order line into the raw order-line table and return the table."""
+    prepare(spark)
+    return load_order_lines(spark, order_lines(spark, root), target or work_path(spark, "raw_shopify_order_line"))
+
+
 def load_counts(table: DataFrame, drops: DataFrame) -> DataFrame:
     """Rows per load and per ingestion day for a set of drops.
 
@@ -365,10 +397,10 @@ def evolve_order_schema(spark: SparkSession, root: str, target: str | None = Non
 
 
 def write_clustered_table(spark: SparkSession, headers: DataFrame, target: str) -> DataFrame:
-    """Write raw order headers by ingestion day then load, sorted by id in each file."""
+    """Write raw order headers by ingestion day then load, each file holding a range of ids in order."""
     schema = raw_order_schema()
     staged = headers.withColumn("dt", F.to_date("ingested_at"))
-    append_partitions(staged, target, TABLE_PARTITIONS, sort_by=["id"])
+    append_partitions(staged, target, TABLE_PARTITIONS, sort_by=["id"], clustered=True)
     return read_table_at(spark, target, schema)
 
 

@@ -27,6 +27,14 @@ def write_ndjson_export(df: DataFrame, path: str) -> None:
         .json(path))
 
 
+def land_ndjson(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """NDJSON as in :func:`write_ndjson_export`, in one folder per batch; folders of other batches stay."""
+    (_decimals_as_text(df).hint("rebalance", *partition_by).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("ignoreNullFields", "false").option("timestampFormat", ISO_MICROS)
+        .partitionBy(*partition_by).json(path))
+
+
 def read_ndjson_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an NDJSON export back with a contract schema (decimals read from text)."""
     text = StructType([StructField(f.name, StringType() if isinstance(f.dataType, DecimalType) else f.dataType)

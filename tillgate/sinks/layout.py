@@ -34,11 +34,11 @@ def recluster_partitions(spark: SparkSession, path: str, schema: StructType, day
     recent = [r[0] for r in table.select(day_col).distinct().orderBy(F.col(day_col).desc()).limit(days).collect()]
     part = table.where(F.col(day_col).isin(recent))
     before = part.groupBy(day_col).agg(F.count(F.lit(1)).alias("rows_before")).collect()
-    append_partitions(part, staging, partition_by, sort_by=sort_by)
+    append_partitions(part, staging, partition_by, sort_by=sort_by, clustered=True)
     staged = read_table_at(spark, staging, schema)
     if not (staged.exceptAll(part).isEmpty() and part.exceptAll(staged).isEmpty()):
         raise RuntimeError("staged partitions differ from the originals; table left unchanged")
-    append_partitions(staged, path, partition_by, sort_by=sort_by)
+    append_partitions(staged, path, partition_by, sort_by=sort_by, clustered=True)
     after = read_table_at(spark, path, schema).where(F.col(day_col).isin(recent))
     counts = after.groupBy(day_col).agg(F.count(F.lit(1)).alias("rows_after"))
     sorted_ = (files_sorted(after.withColumn("_d", F.col(day_col)), sort_by[0])

@@ -45,14 +45,16 @@ def read_table_at(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                      sort_by: Sequence[str] = ()) -> None:
+                      sort_by: Sequence[str] = (), clustered: bool = False) -> None:
     """Write ``df`` into ``path``, replacing only the partitions it holds.
 
     Rows are rebalanced on the partition columns, so a partition value is
     written by one task (one file) unless it is large, in which case
-    adaptive execution splits it over several tasks and files.
+    adaptive execution splits it over several tasks and files.  With
+    ``clustered`` the files of one partition hold separate ranges of
+    ``sort_by``, so that a filter on it skips files.
     """
-    out = df.hint("rebalance", *partition_by)
+    out = df.repartitionByRange(*partition_by, *sort_by) if clustered else df.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
