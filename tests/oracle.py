@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("order_lines", "api_responses", "customer_feed", "customer_master", "account_master", "product_master",
-          "pos_receipts", "wholesale_orders", "inventory_aged", "fx_rates", "status_map", "country_region")
+          "pos_receipts", "wholesale_orders", "inventory_aged", "fx_rates", "status_map", "country_region", "product_tax", "tax_rules")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

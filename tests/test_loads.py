@@ -184,3 +184,75 @@ def test_sales_star_reconciles_with_harmonized_orders(spark, small_root):
     assert fact.where(F.col("buyer_key").isNull() | F.col("product_key").isNull() | F.col("date_key").isNull()).isEmpty()
     assert not fact.where(F.col("product_key") == "-1").isEmpty()
     assert fact.select("sale_key").distinct().count() == fact.count()
+
+
+def test_marketplace_batches_land_apart_and_stay(spark, small_root, scratch):
+    api = read_table(spark, small_root, "api_responses").where("endpoint = 'orders'")
+    masters = [read_table(spark, small_root, t) for t in ("customer_master", "account_master")]
+    cut = api.agg(F.expr("percentile_approx(response_id, 0.5)")).first()[0]
+    for grain in ("line_amount", "order"):
+        target = f"{scratch}/{grain}"
+        for half in (F.col("response_id") <= cut, F.col("response_id") > cut):
+            table = marketplace.load_marketplace_orders(spark, api.where(half), *masters, target, grain)
+        landed = spark.read.json(f"{target}_landing/marketplace_orders")
+        per_load = lambda df: {tuple(r) for r in df.groupBy("load_id", "source_file").count().collect()}
+        assert per_load(landed) == per_load(table)
+        unusable = marketplace.classify_responses(api).where("outcome != 'ok'")
+        assert spark.read.schema("outcome string").parquet(f"{target}_rejected").count() == unusable.count()
+
+
+def test_item_without_id_rejects_its_response(spark, scratch):
+    # made-up responses: the second has an item without an id
+    body = '{"data": [{"order_id": "a", "order_item_id": "1"}, {"order_id": "a", "order_item_id": %s}]}'
+    t = dt.datetime(2026, 3, 1)
+    api = spark.createDataFrame([(1, "orders", t, t, 200, body % '"2"'), (2, "orders", t, t, 200, body % "null"), (3, "orders", t, t, 500, "x")],
+                                "response_id long, endpoint string, requested_at timestamp, fetched_at timestamp, status_code int, body string")
+    table = marketplace.load_order_items(spark, api, f"{scratch}/items")
+    assert sorted(r.order_item_id for r in table.collect()) == ["1", "2"]
+    assert {r.response_id for r in spark.read.parquet(f"{scratch}/items_rejected").collect()} == {2, 3}
+
+
+def test_order_lines_load_one_to_one(spark, small_root, scratch):
+    lines = read_table(spark, small_root, "order_lines").where("drop_file like '%dt=2026-03-1%'")
+    fixed = ["id", "order_id", "sku", "quantity", "price", "load_id", "ingested_at"]
+    first = _rows(webshop_orders.load_order_lines(spark, lines, f"{scratch}/lines"), fixed)
+    assert len(first) == lines.count() and first == _rows(webshop_orders.load_order_lines(spark, lines, f"{scratch}/lines"), fixed)
+
+
+def test_dimension_keeps_customers_inserted_earlier(spark, small_root, scratch):
+    feed = read_table(spark, small_root, "customer_feed")
+    master = read_table(spark, small_root, "customer_master")
+    known = master.limit(5).select("customer_id")
+    for name, rows in (("one", feed), ("two", feed.limit(0))):
+        rows.write.parquet(f"{scratch}/{name}/customer_feed.parquet")
+        master.join(known, "customer_id", "left_semi").write.parquet(f"{scratch}/{name}/customer_master.parquet")
+    first = webshop_customers.upsert_customer_dimension(spark, f"{scratch}/one", f"{scratch}/dimension").collect()
+    second = webshop_customers.upsert_customer_dimension(spark, f"{scratch}/two", f"{scratch}/dimension").collect()
+    assert len(first) > 5 and sorted(map(str, first)) == sorted(map(str, second))
+
+
+def test_clustered_files_hold_separate_id_ranges(spark, scratch):
+    from tillgate.sinks.tables import append_partitions
+    rows = spark.range(50_000).select(F.lit(1).alias("dt"), F.lit("a").alias("load_id"), F.xxhash64("id").alias("id"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    append_partitions(rows, f"{scratch}/t", ["dt", "load_id"], sort_by=["id"], clustered=True)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    spans = sorted(map(tuple, spark.read.parquet(f"{scratch}/t").groupBy(F.input_file_name()).agg(F.min("id"), F.max("id")).drop("input_file_name()").collect()))
+    assert len(spans) > 1 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_reconciliation_adds_up(spark, small_root):
+    from tillgate.plans import reports
+    rows = reports.reconcile_order_loads(spark, small_root).collect()
+    assert {r.feed for r in rows} == {"webshop", "marketplace"}
+    assert all(r.missing_orders == r.feed_orders - r.loaded_orders >= 0 and r.missing_amount == r.feed_amount - r.loaded_amount for r in rows)
+
+
+def test_every_sale_finds_its_dimension_members(spark, small_root):
+    from tillgate.plans import channels, dimensions
+    members = dimensions.sales_dimensions(spark, small_root)
+    assert members.groupBy("dimension", "member_key").count().where("count > 1").isEmpty()
+    tables = {d: members.where(F.col("dimension") == d) for d in dimensions.DIMENSIONS}
+    assert dimensions.missing_members(channels.sales_star(spark, small_root), tables) == {}
+    tables["channel"] = tables["channel"].where("member_key != 'DTC'")
+    assert dimensions.missing_members(channels.sales_star(spark, small_root), tables) == {"channel": 1}

@@ -1,14 +1,41 @@
-"""The raw-layer build fills its tables and their keys."""
+"""The raw-layer build fills its tables and their keys, and leaves registered tables in place."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tillgate.plans import raw_layer
+from tillgate.sources.api import order_elements
+from tillgate.sources.tables import read_table
+
+
+def test_build_fills_tables_and_runs_all_checks(spark, small_root, scratch):
+    checks = raw_layer.build_raw_layer(spark, small_root, base=scratch).collect()
+    failures = {(r.table_name, r.check_name, r.column_name): r.failures for r in checks}
+    assert failures["raw_amazon_order", "not_null", "amazon_order_id"] == 0
+    assert failures["status_map", "accepted_values", "standard_status"] == 0
+    assert {r.check_name for r in checks} == {"not_null", "unique", "relationship", "freshness", "accepted_values"}
+    for table, source in (("raw_shopify_product", "product_master"), ("raw_wholesale_account", "account_master"), ("raw_pos_receipt", "pos_receipts"),
+                          ("raw_shopify_order_line", "order_lines"), ("raw_tax_rule", "tax_rules")):
+        assert spark.read.parquet(f"{scratch}/{table}").count() == read_table(spark, small_root, source).count(), table
+    items = order_elements(read_table(spark, small_root, "api_responses"))
+    assert spark.read.parquet(f"{scratch}/raw_amazon_order_item").count() == items.count()
+
+
+def test_summary_counts_every_table(spark, small_root):
+    found = {r.table_name: r for r in raw_layer.raw_layer_summary(spark, small_root).collect()}
+    lines = read_table(spark, small_root, "order_lines").agg(F.count("*").alias("rows"), F.count_distinct("drop_file").alias("drops")).first()
+    assert len(found) == 53
+    assert (found["raw_shopify_order_line"].rows, found["raw_shopify_order_line"].loads) == (lines["rows"], lines["drops"])
+    assert tuple(found["raw_shopify_fulfillment"])[1:] == (0, 0, None, None, 0)
 
 
-def test_build_fills_keys_and_masters(spark, small_root, scratch):
-    checks = raw_layer.build_raw_layer(spark, small_root, base=scratch)
-    assert checks.where("table_name = 'raw_amazon_order' and column_name = 'amazon_order_id' and check_name = 'not_null' and failures > 0").isEmpty()
-    orders = spark.read.parquet(f"{scratch}/raw_amazon_order")
-    assert orders.count() > 0 and orders.where("amazon_order_id is null").isEmpty()
-    for table, source in (("raw_shopify_product", "product_master"), ("raw_wholesale_account", "account_master"), ("raw_pos_receipt", "pos_receipts")):
-        assert spark.read.parquet(f"{scratch}/{table}").count() == spark.read.parquet(f"{small_root}/{source}.parquet").count()
+def test_annotating_keeps_registered_tables(spark, small_root, scratch):
+    spark.sql("CREATE DATABASE annotated_once")
+    spark.sql(f"CREATE TABLE annotated_once.raw_fx_rate (from_currency string, rate decimal(38,9)) USING parquet LOCATION '{scratch}/live'")
+    spark.sql("INSERT INTO annotated_once.raw_fx_rate VALUES ('GBP', 1.17)")
+    for _ in range(2):
+        rows = raw_layer.annotate_raw_tables(spark, small_root, "annotated_once", scratch).collect()
+        rates = [r for r in rows if r.table_name == "raw_fx_rate"]
+        assert [r.table_rows for r in rates] == [1, 1] and all(r.description for r in rates)
+    assert spark.table("annotated_once.raw_fx_rate").first().from_currency == "GBP"

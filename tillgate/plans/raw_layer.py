@@ -1,11 +1,11 @@
 """The raw layer: lookup seeds, every contract table materialized for a day
 range, the declared checks run on them, and table metadata.
 
-Six raw tables have loaders (web-shop orders, customers and products,
-marketplace orders and catalog, wholesale accounts).  Store receipts, wholesale orders, aged inventory and
-exchange rates map straight onto their raw tables.  The other contract tables
-have no feed here and are created empty, so that every declared table and
-check exists.
+Eight raw tables have loaders (web-shop orders, order lines, customers and
+products, marketplace orders, order items and catalog, wholesale accounts).
+Store receipts, wholesale orders, aged inventory, exchange rates and tax rules
+map straight onto their raw tables.  The other contract tables have no feed
+here and are created empty, so that every declared table and check exists.
 """
 
 from __future__ import annotations
@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from ..contracts import LINEAGE, TABLES, RawTable, contract
 from ..functions.lineage import ingestion_uuid, load_id
 from ..operators.lookups import age_bucket
-from ..operators.quality import duplicate_values, null_counts, orphans
+from ..operators.quality import duplicate_combinations, duplicate_values, freshness, null_counts, orphans, unaccepted_values
 from ..session import prepare, work_path
 from ..sinks.tables import ensure_table, read_table_at
 from ..sources.tables import read_table
 
 # Lookup seeds loaded as tables.
 SEEDS = ("status_map", "country_region", "fx_rates")
+STANDARD_STATUSES = ("Pending", "Completed", "Cancelled", "Refunded")
 
 
 def _lineage(df: DataFrame, source: str) -> DataFrame:
@@ -46,7 +47,10 @@ def mapped_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "snapshot_date", "sku", "quantity", age_bucket(F.col("age_days")).alias("age_category"), "storage_fee")
     fx = read_table(spark, root, "fx_rates").select(
         "ingested_at", "from_currency", "to_currency", "rate", "valid_from", "valid_to")
-    return {"raw_pos_receipt": _lineage(pos, "pos_receipts"),
+    tax = read_table(spark, root, "tax_rules").select(
+        "ingested_at", "jurisdiction", "tax_category", "rate", "valid_from", "valid_to")
+    return {"raw_tax_rule": _lineage(tax, "tax_rules"),
+            "raw_pos_receipt": _lineage(pos, "pos_receipts"),
             "raw_wholesale_order": _lineage(ws, "wholesale_orders"),
             "raw_amazon_inventory_aged": _lineage(inv, "inventory_aged"),
             "raw_fx_rate": _lineage(fx, "fx_rates")}
@@ -69,25 +73,32 @@ def _write(rows: DataFrame, t: RawTable, path: str) -> None:
      .write.mode("overwrite").partitionBy("dt").parquet(path))
 
 
-def materialize(spark: SparkSession, root: str, base: str, first_day: str, last_day: str) -> dict[str, str]:
-    """Write every contract table for ``[first_day, last_day]`` under ``base``; returns paths."""
+def materialize(spark: SparkSession, root: str, base: str, first_day: str | None = None,
+                last_day: str | None = None) -> dict[str, str]:
+    """Write every contract table under ``base``, for all days or for ``[first_day, last_day]``; returns paths."""
     from .masters import ingest_webshop_products, ingest_wholesale_accounts
-    from .marketplace import load_catalog_day, load_marketplace_orders
+    from .marketplace import load_catalog_day, load_marketplace_orders, load_order_items
     from .webshop_customers import load_webshop_customers
-    from .webshop_orders import load_webshop_orders
+    from .webshop_orders import load_order_lines, load_webshop_orders
     from ..functions.time import path_day
-    lo, hi = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
+
+    def wanted(day: F.Column) -> F.Column:
+        return day.between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))) if first_day and last_day else F.lit(True)
+
+    load_day = {"day": last_day} if last_day else {}
     paths = {t.name: f"{base}/{t.name}" for t in TABLES}
-    lines = read_table(spark, root, "order_lines").where(path_day("drop_file").between(lo, hi))
+    lines = read_table(spark, root, "order_lines").where(wanted(path_day("drop_file")))
     load_webshop_orders(spark, lines, paths["raw_shopify_order"])
-    feed = read_table(spark, root, "customer_feed").where(path_day("drop_file").between(lo, hi))
+    load_order_lines(spark, lines, paths["raw_shopify_order_line"])
+    feed = read_table(spark, root, "customer_feed").where(wanted(path_day("drop_file")))
     load_webshop_customers(spark, feed, paths["raw_shopify_customer"])
-    api = read_table(spark, root, "api_responses").where(F.to_date("requested_at").between(lo, hi))
+    api = read_table(spark, root, "api_responses").where(wanted(F.to_date("requested_at")))
+    load_order_items(spark, api, paths["raw_amazon_order_item"])
     orders = load_marketplace_orders(spark, api, read_table(spark, root, "customer_master"),
                                      read_table(spark, root, "account_master"), f"{base}/loads/raw_amazon_order")
     _write(orders.withColumnRenamed("order_id", "amazon_order_id"), contract("raw_amazon_order"), paths["raw_amazon_order"])
-    ingest_webshop_products(spark, root, last_day, paths["raw_shopify_product"])
-    ingest_wholesale_accounts(spark, root, last_day, paths["raw_wholesale_account"])
+    ingest_webshop_products(spark, root, target=paths["raw_shopify_product"], **load_day)
+    ingest_wholesale_accounts(spark, root, target=paths["raw_wholesale_account"], **load_day)
     from .marketplace import catalog_days
     cat = catalog_days(api)
     latest = cat.agg(F.max("day")).first()[0]
@@ -95,7 +106,7 @@ def materialize(spark: SparkSession, root: str, base: str, first_day: str, last_
         load_catalog_day(spark, cat, latest.isoformat(), paths["raw_amazon_catalog"])
     for name, df in mapped_sources(spark, root).items():
         t = contract(name)
-        rows = _conform(df, t).where(_day(t).between(lo, hi) | F.col(t.day_field).isNull())
+        rows = _conform(df, t).where(wanted(_day(t)) | F.col(t.day_field).isNull())
         _write(rows, t, paths[name])
     for t in TABLES:
         ensure_table(spark, paths[t.name], t.nullable_schema())
@@ -106,38 +117,75 @@ def _read(spark: SparkSession, path: str, t: RawTable) -> DataFrame:
     return read_table_at(spark, path, t.nullable_schema())
 
 
-def raw_layer_checks(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Declared checks on the raw tables: not-null on required and lineage
-    columns, unique primary keys and sound foreign keys."""
+def _failures(found: DataFrame, count: str, table: str, check: str, column: str) -> DataFrame:
+    """One row that sums the offending rows of a check."""
+    return found.agg(F.coalesce(F.sum(count), F.lit(0)).cast("bigint").alias("failures")).select(
+        F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), "failures")
+
+
+def seed_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Declared checks on the lookup seeds loaded under ``base``."""
+    statuses, countries = (spark.read.parquet(f"{base}/seeds/{s}") for s in ("status_map", "country_region"))
+    pair = ("source_system", "raw_status")
+    nulls = null_counts(statuses, "status_map", [*pair, "standard_status"]).unionByName(null_counts(countries, "country_region", ["country_code"]))
+    return reduce(DataFrame.unionByName, [
+        nulls.select("table_name", F.lit("not_null").alias("check_name"), "column_name", "failures"),
+        _failures(duplicate_combinations(statuses, "status_map", pair), "occurrences", "status_map", "unique", "|".join(pair)),
+        _failures(unaccepted_values(statuses, "status_map", "standard_status", STANDARD_STATUSES), "rows", "status_map", "accepted_values", "standard_status"),
+        _failures(duplicate_values(countries, "country_region", "country_code"), "occurrences", "country_region", "unique", "country_code")])
+
+
+def raw_layer_checks(spark: SparkSession, paths: dict[str, str], now: F.Column | None = None) -> DataFrame:
+    """Declared checks on the raw tables: not-null on keys, session and lineage
+    columns, unique primary keys, sound foreign keys and, at the time ``now``,
+    fresh loads."""
     results = []
     for t in TABLES:
         df = _read(spark, paths[t.name], t)
-        cols = [c for c in t.columns if c in set(t.required) | set(LINEAGE) | {"ingested_at"}]
+        cols = [c for c in t.columns if c in set(t.required) | set(LINEAGE) | {"ingested_at", "session_id"}]
         results.append(null_counts(df, t.name, cols).select(
             "table_name", F.lit("not_null").alias("check_name"), "column_name", "failures"))
         if t.primary_key:
-            d = duplicate_values(df, t.name, t.primary_key)
-            results.append(d.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("failures"))
-                           .select(F.lit(t.name).alias("table_name"), F.lit("unique").alias("check_name"),
-                                   F.lit(t.primary_key).alias("column_name"), "failures"))
+            results.append(_failures(duplicate_values(df, t.name, t.primary_key), "occurrences", t.name, "unique", t.primary_key))
         for fk, parent, pk in t.foreign_keys:
             d = orphans(df, f"{t.name}.{fk}", fk, [(_read(spark, paths[parent], contract(parent)), pk)])
-            results.append(d.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("failures"))
-                           .select(F.lit(t.name).alias("table_name"), F.lit("relationship").alias("check_name"),
-                                   F.lit(fk).alias("column_name"), "failures"))
+            results.append(_failures(d, "rows", t.name, "relationship", fk))
+        if t.freshness_hours and now is not None:
+            field = "ingested_at" if "ingested_at" in t.columns else "load_at"
+            stale = freshness(df, t.name, field, t.freshness_hours, now)
+            results.append(stale.select("table_name", F.lit("freshness").alias("check_name"), F.lit(field).alias("column_name"),
+                                        (F.col("status") != "pass").cast("bigint").alias("failures")))
     out = reduce(lambda a, b: a.unionByName(b), results)
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
 def build_raw_layer(spark: SparkSession, root: str, first_day: str = "2026-03-01",
                     last_day: str = "2026-04-30", base: str | None = None) -> DataFrame:
-    """Load the seeds, materialize every raw table for the day range and run its checks."""
+    """Load the seeds, materialize every raw table for the day range and run all declared checks.
+
+    Freshness is judged at the end of ``last_day``.
+    """
     prepare(spark)
     base = base or work_path(spark, "raw_layer")
     for s in SEEDS:
         read_table(spark, root, s).write.mode("overwrite").parquet(f"{base}/seeds/{s}")
     paths = materialize(spark, root, base, first_day, last_day)
-    return raw_layer_checks(spark, paths)
+    seeds = seed_checks(spark, base)
+    return raw_layer_checks(spark, paths, F.to_timestamp(F.date_add(F.to_date(F.lit(last_day)), 1))).unionByName(
+        seeds.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))
+
+
+def raw_layer_summary(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Load all days into the raw layer and report per table its rows, loads, days and failing checks."""
+    prepare(spark)
+    paths = materialize(spark, root, base or work_path(spark, "raw_layer"))
+    loaded = reduce(DataFrame.unionByName, [
+        _read(spark, paths[t.name], t).agg(F.count("*").alias("rows"), F.count_distinct("load_id").alias("loads"),
+                                           F.min(_day(t)).alias("first_day"), F.max(_day(t)).alias("last_day"))
+        .select(F.lit(t.name).alias("table_name"), "*") for t in TABLES])
+    failing = (raw_layer_checks(spark, paths).where("check_name in ('not_null', 'unique')")
+               .groupBy("table_name").agg(F.count_if(F.col("status") == "fail").alias("failing_checks")))
+    return loaded.join(failing, "table_name")
 
 
 def column_description(t: RawTable, column: str) -> str:
@@ -162,25 +210,26 @@ def annotate_raw_tables(spark: SparkSession, root: str, database: str = "tillgat
                         base: str | None = None) -> DataFrame:
     """Register every raw table in the catalog with column comments and key properties.
 
-    The raw tables fed straight from an input (store receipts, wholesale
-    orders, aged inventory, exchange rates) are loaded first, partitioned by
-    their day field; the other tables are registered over empty contract
-    folders.  Returns the metadata as read back from the catalog, with each
-    table's row count.
+    A table that the catalog has already keeps its data and place; only its
+    comments and properties change.  Missing tables are created under ``base``:
+    those fed straight from an input (store receipts, wholesale orders, aged
+    inventory, exchange rates, tax rules) are loaded, partitioned by their day
+    field, the others are empty.  Returns the metadata as read back from the
+    catalog, with each table's row count.
     """
     prepare(spark)
     base = base or work_path(spark, "annotated_raw")
     loaded = {}
-    for name, df in mapped_sources(spark, root).items():
-        t = contract(name)
-        _conform(df, t).withColumn("dt", _day(t)).hint("rebalance", "dt").write.mode("overwrite") \
-            .partitionBy("dt").parquet(f"{base}/{name}")
-        loaded[name] = True
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}/_db'")
+    present = {t.name for t in TABLES if spark.catalog.tableExists(f"{database}.{t.name}")}
+    for name, df in mapped_sources(spark, root).items():
+        if name not in present:
+            _write(df, contract(name), f"{base}/{name}")
+            loaded[name] = True
     rows = []
     for t in TABLES:
         path = f"{base}/{t.name}"
-        if t.name not in loaded:
+        if t.name not in loaded and t.name not in present:
             ensure_table(spark, path, t.nullable_schema())
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()} COMMENT '{column_description(t, f.name)}'"
                          for f in t.nullable_schema().fields)
@@ -190,9 +239,15 @@ def annotate_raw_tables(spark: SparkSession, root: str, database: str = "tillgat
                  "foreign_keys": ";".join(f"{a}->{p}.{c}" for a, p, c in t.foreign_keys),
                  "freshness_hours": str(t.freshness_hours or "")}
         tbl = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{t.name}")
-        spark.sql(f"CREATE TABLE {database}.{t.name} ({cols}{part}) USING parquet "
-                  f"{'PARTITIONED BY (dt)' if part else ''} LOCATION '{path}' TBLPROPERTIES ({tbl})")
+        if t.name in present:
+            stored_columns = {c.name for c in spark.catalog.listColumns(f"{database}.{t.name}")}
+            for c in t.columns:
+                if c in stored_columns:
+                    spark.sql(f"ALTER TABLE {database}.{t.name} ALTER COLUMN `{c}` COMMENT '{column_description(t, c)}'")
+            spark.sql(f"ALTER TABLE {database}.{t.name} SET TBLPROPERTIES ({tbl})")
+        else:
+            spark.sql(f"CREATE TABLE {database}.{t.name} ({cols}{part}) USING parquet "
+                      f"{'PARTITIONED BY (dt)' if part else ''} LOCATION '{path}' TBLPROPERTIES ({tbl})")
         if part:
             spark.catalog.recoverPartitions(f"{database}.{t.name}")
         fks = {fk: f"{p}.{c}" for fk, p, c in t.foreign_keys}
