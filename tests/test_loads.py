@@ -128,7 +128,7 @@ def test_upsert_is_idempotent(spark, small_root):
 
 
 def test_wholesale_merge_any_split(spark, small_root, scratch):
-    from tillgate.sinks.snapshots import merge_versions
+    from tillgate.sinks.versions import merge_versions
     versions = read_table(spark, small_root, "wholesale_orders")
     whole = sorted(map(tuple, merge_versions(spark, versions, f"{scratch}/a").collect()))
     cut = versions.agg(F.expr("percentile_approx(ingested_at, 0.5)")).first()[0]
@@ -136,6 +136,8 @@ def test_wholesale_merge_any_split(spark, small_root, scratch):
     split = merge_versions(spark, versions.where(F.col("ingested_at") > cut), f"{scratch}/b")
     again = merge_versions(spark, versions, f"{scratch}/b")
     assert sorted(map(tuple, split.collect())) == whole == sorted(map(tuple, again.collect()))
+    repeated = merge_versions(spark, versions.unionByName(versions), f"{scratch}/c")
+    assert sorted(map(tuple, repeated.collect())) == whole
 
 
 def test_csv_feed_round_trip_keeps_quoted_newlines(spark, small_root, scratch):

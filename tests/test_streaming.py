@@ -32,7 +32,9 @@ def test_latest_customer_stream_equals_batch(spark, small_root, scratch):
     work = f"{scratch}/work"
     days = F.regexp_extract("drop_file", r"dt=(\d{4}-\d{2}-\d{2})", 1)
     incremental.stream_current_customers(spark, feed.where(days < "2026-04-01"), work, files_per_batch=8)
-    out = incremental.stream_current_customers(spark, feed.where(days >= "2026-04-01"), work, files_per_batch=8)
+    incremental.stream_current_customers(spark, feed.where(days >= "2026-04-01"), work, files_per_batch=8)
+    # the same drops once more: nothing is landed or counted again
+    out = incremental.stream_current_customers(spark, feed, work, files_per_batch=8)
     want = webshop_customers.current_customers(feed)
     cols = want.columns
     assert _rows(out, cols) == _rows(want, cols)

@@ -192,11 +192,12 @@ def reconcile_pos_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def wholesale_current_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Wholesale order versions merged into a current-state table keyed by order id."""
-    from ..sinks.snapshots import merge_versions
+    from ..sinks.versions import merge_versions
     from ..session import work_path
     prepare(spark)
     target = target or work_path(spark, "wholesale_current")
-    return merge_versions(spark, _t(spark, root, "wholesale_orders"), target)
+    return merge_versions(spark, _t(spark, root, "wholesale_orders"), target).select(
+        "order_id", "order_number", "org_account_id", "order_ts", "status", "currency", "order_amount", "ingested_at", "versions")
 
 
 def wholesale_status_history(spark: SparkSession, root: str) -> DataFrame:
@@ -531,7 +532,7 @@ CURRENT_WHOLESALE_SQL = r"""
 SELECT order_id, order_number, org_account_id, order_ts AT TIME ZONE 'UTC' AS order_ts, status, currency, order_amount,
        ingested_at AT TIME ZONE 'UTC' AS ingested_at, versions
 FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn,
-             count(*) OVER (PARTITION BY order_id) AS versions FROM wholesale_orders)
+             count(DISTINCT ingested_at) OVER (PARTITION BY order_id) AS versions FROM wholesale_orders)
 WHERE rn = 1
 """
 

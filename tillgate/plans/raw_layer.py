@@ -140,15 +140,16 @@ def raw_layer_checks(spark: SparkSession, paths: dict[str, str], now: F.Column |
     columns, unique primary keys, sound foreign keys and, at the time ``now``,
     fresh loads."""
     results = []
+    tables = {t.name: _read(spark, paths[t.name], t) for t in TABLES}
     for t in TABLES:
-        df = _read(spark, paths[t.name], t)
+        df = tables[t.name]
         cols = [c for c in t.columns if c in set(t.required) | set(LINEAGE) | {"ingested_at", "session_id"}]
         results.append(null_counts(df, t.name, cols).select(
             "table_name", F.lit("not_null").alias("check_name"), "column_name", "failures"))
         if t.primary_key:
             results.append(_failures(duplicate_values(df, t.name, t.primary_key), "occurrences", t.name, "unique", t.primary_key))
         for fk, parent, pk in t.foreign_keys:
-            d = orphans(df, f"{t.name}.{fk}", fk, [(_read(spark, paths[parent], contract(parent)), pk)])
+            d = orphans(df, f"{t.name}.{fk}", fk, [(tables[parent], pk)])
             results.append(_failures(d, "rows", t.name, "relationship", fk))
         if t.freshness_hours and now is not None:
             field = "ingested_at" if "ingested_at" in t.columns else "load_at"

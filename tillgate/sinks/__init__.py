@@ -1 +1 @@
-"""Writers: landing folders, partitioned raw tables, exports and snapshots."""
+"""Writers: landing folders, partitioned raw tables, exports and current-state tables."""

@@ -4,8 +4,8 @@ job exactly once, across stops and restarts.
 Drops are landed as files (one drop never spans two files), read with a file
 stream source, and every micro-batch is handed to ``foreachBatch``.  Progress
 lives in the stream checkpoint; the sinks are idempotent per micro-batch
-(replace-by-``load_id`` partitions, or state snapshots named by batch id), so
-a micro-batch replayed after a failure changes nothing.  No watermark is used:
+(replace-by-``load_id`` partitions, or one partition of partial results per
+micro-batch), so a micro-batch replayed after a failure changes nothing.  No watermark is used:
 late lines are never dropped.
 """
 
@@ -19,8 +19,7 @@ from pyspark.sql.types import StructType
 
 from ..functions.money import TOTAL
 from ..session import prepare, work_path
-from ..sinks.snapshots import latest_snapshot
-from ..sinks.tables import path_exists
+from ..sinks.tables import ensure_table, path_exists, read_table_at
 from ..sources.tables import read_table
 
 
@@ -73,7 +72,6 @@ def stream_order_drops(spark: SparkSession, lines: DataFrame, target: str, work:
 
     run_stream(spark, landing, schema, f"{work}/checkpoint", handle, files_per_batch)
     from ..plans.webshop_orders import RAW_ORDER, raw_order_schema
-    from ..sinks.tables import read_table_at
     return read_table_at(spark, target, raw_order_schema()).select(*RAW_ORDER.columns)
 
 
@@ -92,7 +90,6 @@ def stream_customer_drops(spark: SparkSession, feed: DataFrame, target: str, wor
                           files_per_batch: int = 8) -> DataFrame:
     """Land customer drops and load them incrementally into the raw customer table."""
     from ..plans.webshop_customers import RAW_CUSTOMER, load_webshop_customers, raw_customer_schema
-    from ..sinks.tables import read_table_at
     landing = f"{work}/landing"
     schema = land_drop_files(feed, landing)
 
@@ -115,52 +112,49 @@ def stream_webshop_customers(spark: SparkSession, root: str, files_per_batch: in
                                  work, files_per_batch)
 
 
-# ------------------------------------------------------------ keyed state
+# -------------------------------------------------------- partial results
 
 
-def _state_for_batch(spark: SparkSession, state_root: str, batch_id: int) -> tuple[bool, DataFrame | None]:
-    """Whether ``batch_id`` is already applied, and the state it builds on."""
-    done = path_exists(spark, f"{state_root}/v={batch_id:06d}/_SUCCESS")
-    return done, latest_snapshot(spark, state_root)
+def partial_results(spark: SparkSession, drops: DataFrame, work: str, files_per_batch: int,
+                    summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Land ``drops`` and summarize each micro-batch into a partition of its own.
 
+    A batch writes only what it adds, however much was processed before it, and
+    a replayed batch replaces its own partition.  Returns the partial results of
+    all batches, for the caller to combine.
+    """
+    landing, target = f"{work}/landing", f"{work}/partial"
+    schema = land_drop_files(drops, landing)
+    shape = summarize(drops).withColumn("batch", F.lit(0).cast("bigint")).schema
+    ensure_table(spark, target, shape, ["batch"])
 
-def _write_state(spark: SparkSession, df: DataFrame, state_root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{state_root}/v={batch_id:06d}")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        (summarize(batch).withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
 
+    run_stream(spark, landing, schema, f"{work}/checkpoint", handle, files_per_batch)
+    return read_table_at(spark, target, shape).drop("batch")
 
-def merge_current_customers(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of customer rows into the keyed current-row state.
 
-    A stored row is replaced only by a greater one in the current-row order;
-    ``versions`` adds up the rows seen per id.
-    """
-    from ..plans.webshop_customers import cleaned_feed
-    c = cleaned_feed(batch).where(F.col("id").isNotNull())
-    rows = c.select("id", F.struct("ingested_at", "source_ts", "drop_modified_at", "email", "addresses_json")
-                    .alias("ord"),
-                    F.struct("email", "verified_email", "addresses_json", "source_ts", "ingested_at").alias("row"),
-                    F.lit(1).cast("bigint").alias("versions"))
-    if state is not None:
-        rows = state.unionByName(rows)
+def _newest_customers(rows: DataFrame) -> DataFrame:
+    """The greatest row per id in the current-row order, and the versions seen."""
     return rows.groupBy("id").agg(F.max_by("row", "ord").alias("row"), F.max("ord").alias("ord"),
-                                  F.sum("versions").alias("versions")).select("id", "ord", "row", "versions")
+                                  F.sum("versions").alias("versions"))
 
 
-def stream_current_customers(spark: SparkSession, feed: DataFrame, work: str, files_per_batch: int = 8) -> DataFrame:
-    """Maintain the current row per customer id as customer drops stream in."""
-    landing, state_root = f"{work}/landing", f"{work}/state"
-    schema = land_drop_files(feed, landing)
+def summarize_customers(batch: DataFrame) -> DataFrame:
+    """The current row per customer id within a batch of drops."""
+    from ..plans.webshop_customers import cleaned_feed
+    return _newest_customers(cleaned_feed(batch).where(F.col("id").isNotNull()).select(
+        "id", F.struct("ingested_at", "source_ts", "drop_modified_at", "email", "addresses_json").alias("ord"),
+        F.struct("email", "verified_email", "addresses_json", "source_ts", "ingested_at").alias("row"),
+        F.lit(1).cast("bigint").alias("versions")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        done, state = _state_for_batch(s, state_root, batch_id)
-        if not done:
-            _write_state(s, merge_current_customers(state, batch), state_root, batch_id)
 
-    run_stream(spark, landing, schema, f"{work}/checkpoint", handle, files_per_batch)
-    final = latest_snapshot(spark, state_root)
-    return final.select("id", "row.email", "row.verified_email", "row.addresses_json", "row.source_ts",
-                        "row.ingested_at", "versions")
+def stream_current_customers(spark: SparkSession, feed: DataFrame, work: str, files_per_batch: int = 8) -> DataFrame:
+    """Maintain the current row per customer id as customer drops stream in."""
+    return _newest_customers(partial_results(spark, feed, work, files_per_batch, summarize_customers)).select(
+        "id", "row.email", "row.verified_email", "row.addresses_json", "row.source_ts", "row.ingested_at", "versions")
 
 
 def stream_latest_customers(spark: SparkSession, root: str, files_per_batch: int = 8, work: str | None = None) -> DataFrame:
@@ -170,36 +164,22 @@ def stream_latest_customers(spark: SparkSession, root: str, files_per_batch: int
                                     work or work_path(spark, "stream_latest_customers"), files_per_batch)
 
 
-def merge_hourly_orders(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of order lines into per-(hour, order) line and revenue state.
+def summarize_hours(batch: DataFrame) -> DataFrame:
+    """Lines and revenue per hour and order within a batch of drops.
 
     Lines count once per (line id, drop); a drop is whole within one batch,
     so the de-duplication needs no state across batches.
     """
-    lines = batch.dropDuplicates(["order_item_id", "drop_file"])
-    rows = lines.groupBy(F.date_trunc("hour", "created_at").alias("hour"), "order_id").agg(
+    return batch.dropDuplicates(["order_item_id", "drop_file"]).groupBy(F.date_trunc("hour", "created_at").alias("hour"), "order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("total_price").cast(TOTAL).alias("revenue"))
-    if state is not None:
-        rows = state.unionByName(rows)
-    return rows.groupBy("hour", "order_id").agg(F.sum("lines").alias("lines"),
-                                                F.sum("revenue").cast(TOTAL).alias("revenue"))
 
 
 def stream_hourly_counts(spark: SparkSession, lines: DataFrame, work: str, files_per_batch: int = 8) -> DataFrame:
     """Running per-hour order counts and revenue by event time as drops stream in."""
-    landing, state_root = f"{work}/landing", f"{work}/state"
-    schema = land_drop_files(lines, landing)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        done, state = _state_for_batch(s, state_root, batch_id)
-        if not done:
-            _write_state(s, merge_hourly_orders(state, batch), state_root, batch_id)
-
-    run_stream(spark, landing, schema, f"{work}/checkpoint", handle, files_per_batch)
-    final = latest_snapshot(spark, state_root)
-    return final.groupBy("hour").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"),
-                                     F.sum("revenue").cast(TOTAL).alias("revenue"))
+    orders = partial_results(spark, lines, work, files_per_batch, summarize_hours).groupBy("hour", "order_id").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+    return orders.groupBy("hour").agg(F.sum("lines").alias("lines"), F.count("order_id").alias("orders"),
+                                      F.sum("revenue").cast(TOTAL).alias("revenue"))
 
 
 def stream_hourly_order_counts(spark: SparkSession, root: str, files_per_batch: int = 8, work: str | None = None) -> DataFrame:
