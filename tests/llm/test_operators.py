@@ -126,6 +126,12 @@ def test_repeated_paragraphs(spark, empty):
     assert paragraph_dedup.repeated_paragraphs(empty).count() == 0
 
 
+def test_short_paragraphs_are_judged(spark):
+    rows = [(1, "All rights are reserved here\nfour words are few"), (2, "four words are few\nall  rights are reserved here"), (3, "All rights are reserved now")]
+    got = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert [tuple(r) for r in got.collect()] == [(2, 1, 5, 1, 0)]
+
+
 def test_leaks_with_changed_values(spark, empty):
     items = spark.createDataFrame([(1, "A train with Maria covers 120 km in 2 hours and then 120 km more while Maria sleeps, how fast is it?"), (2, "too short"), (3, None)],
                                   "item_id int, text string")

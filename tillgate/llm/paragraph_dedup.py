@@ -15,8 +15,8 @@ from tillgate.llm.words import words_of
 from tillgate.operators.components import component_labels
 from tillgate.session import stored
 
-#: Words in a shingle, the Jaccard similarity of near copies, and words in the shortest paragraph that is judged.
-SHINGLE, SIMILARITY, LEAST_WORDS = 5, 0.8, 20
+#: Words in a shingle, which is also the shortest paragraph that is judged, and the Jaccard similarity of near copies.
+SHINGLE, SIMILARITY = 5, 0.8
 #: Hashes in a band, and the share of pairs at the very threshold that some band must catch.
 BAND_ROWS, RECALL = 4, 0.99
 #: Shingles hashed at once.
@@ -66,7 +66,7 @@ def _similar(items: np.ndarray):
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for every paragraph to remove: ``doc_id``, ``paragraph`` (its line, from 0), ``n_words`` and where its first copy stands.
 
-    Paragraphs are lines of at least ``LEAST_WORDS`` words, compared in lower
+    Paragraphs are lines of at least ``SHINGLE`` words, compared in lower
     case with white space evened out.  Equal ones are one text; different texts
     that share a band of their signatures are compared exactly, and chains of
     similar ones form a class.  The first of each class, by document and line,
@@ -78,7 +78,7 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     lines = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("paragraph", "line"))
-    words = lines.select("doc_id", "paragraph", words_of(F.lower("line")).alias("words")).where(F.size("words") >= LEAST_WORDS)
+    words = lines.select("doc_id", "paragraph", words_of(F.lower("line")).alias("words")).where(F.size("words") >= SHINGLE)
     texts = words.select("doc_id", "paragraph", F.size("words").alias("n_words"), F.array_join("words", " ").alias("text"))
     texts = texts.withColumn("content", F.xxhash64("text"))
 
