@@ -162,6 +162,15 @@ def test_url_verdicts(spark):
     assert got == dict(enumerate(cases.values()))
 
 
+def test_host_words_of_advertising_adult_and_numbered_hosts(spark):
+    cases = {"http://m.adult-x.net/a": "block", "http://ads-track.com/": "block", "http://casino24.com/": "block", "http://24casino.com/": "block",
+             "http://roads.com/": "allow", "http://soundtrack.com/": "allow", "http://a.com/casino24": "allow", "http://b2b.org/x9/": "block",
+             "http://b2b.org/x": "allow", "http://c.org/v12/": "block"}
+    rules = (*url_rules.UNWANTED, url_rules.place_rule("b2b.org/x9", "block"), url_rules.place_rule("c.org/v1", "block"))
+    rows = spark.createDataFrame(list(enumerate(cases)), "page_id int, url string")
+    assert {r.page_id: r.verdict for r in url_rules.judge_urls(rows, rules).collect()} == dict(enumerate(cases.values()))
+
+
 def test_toxicity_on_held_out_rows(spark, empty):
     rnd = random.Random(2)
     plain = lambda: prose(rnd, 40)

@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: A word of an address: letters or digits, each of which end the other.
+WORD = "[A-Za-z]+|[0-9]+"
+
+
 @dataclass(frozen=True)
 class Rule:
     """A pattern (Java regular expression) over host and path, and words that any address it fits must hold."""
@@ -23,22 +27,24 @@ class Rule:
 def place_rule(place: str, verdict: str) -> Rule:
     """A rule for a host with its subdomains and for paths that start alike, such as ``example.org/en/``."""
     host, slash, path = place.partition("/")
-    whole = place if re.search(r"[^A-Za-z0-9]$", place) else re.sub(r"[A-Za-z0-9]+$", "", place)
-    return Rule(place, verdict, rf"^(?:[^/]*\.)?\Q{host}{slash}{path}\E", tuple(re.findall("[A-Za-z0-9]+", whole)), rank=1)
+    whole = re.sub(r"(?:[A-Za-z]+|[0-9]+)$", "", place)
+    return Rule(place, verdict, rf"^(?:[^/]*\.)?\Q{host}{slash}{path}\E", tuple(re.findall(WORD, whole)), rank=1)
 
 
 def host_word_rule(word: str, verdict: str) -> Rule:
     """A rule for hosts that hold ``word`` between dots, hyphens and digits."""
-    return Rule(word, verdict, rf"^[^/]*(?<![a-z0-9])\Q{word}\E(?![a-z0-9])", (word,))
+    return Rule(word, verdict, rf"^[^/]*(?<![a-z])\Q{word}\E(?![a-z])", (word,))
 
 
 #: Places with a fixed verdict.
 PLACES = (place_rule("org/", "allow"), place_rule("example.org/es/", "block"), place_rule("example.org/en/1", "block"),
           place_rule("com/fr/", "allow"), place_rule("com/de/", "block"))
-#: Words in host names of spam, gambling, pharmacy and adult sites.
+#: Words in host names of spam, gambling, pharmacy and adult sites, and of hosts that serve advertisements or track readers.
 UNWANTED = tuple(host_word_rule(w, "block") for w in (
-    "bets", "betting", "casino", "casinos", "cams", "escort", "loans", "lottery", "pharma", "pills", "poker", "porn", "replica",
-    "sex", "slots", "spam", "viagra", "warez", "xxx"))
+    "adserver", "adservers", "adservice", "ads", "adult", "adults", "advert", "advertising", "adverts", "bets", "betting", "casino", "casinos",
+    "cams", "doubleclick", "erotic", "erotica", "escort", "escorts", "hentai", "loans", "lottery", "nude", "nudes", "nsfw", "pharma", "pills",
+    "poker", "popunder", "porn", "porno", "replica", "retargeting", "sex", "sexy", "slots", "spam", "telemetry", "track", "tracker", "trackers",
+    "tracking", "viagra", "warez", "webcams", "xxx"))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -67,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], id_col: str = "page_id
     host, path = host_and_path(F.coalesce(F.col(url_col), F.lit("")))
     rows = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     places = rows.select("host", "path").distinct().withColumn("address", F.concat("host", "path"))
-    words = places.select("host", "path", "address", F.explode(F.array_distinct(F.split("address", "[^A-Za-z0-9]+"))).alias("word"))
+    words = places.select("host", "path", "address", F.explode(F.array_distinct(F.regexp_extract_all("address", F.lit(WORD), F.lit(0)))).alias("word"))
 
     table = spark.createDataFrame([(r.name, r.verdict, r.pattern, list(r.literals), r.rank) for r in rules],
                                   "rule string, verdict string, pattern string, literals array<string>, rank int")
