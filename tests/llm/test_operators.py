@@ -153,6 +153,17 @@ def test_main_text_of_pages(spark):
     assert sorted(len(r.text) for r in main_text.extract_main_text(rows).collect()) == [0, 0, 0, 57]
 
 
+def test_marked_wrappers_keep_the_article():
+    story = "<h1>On and on</h1><p>First line, still first.</p><p>Second line, with words.</p>"
+    want = "On and on\nFirst line, still first.\nSecond line, with words."
+    beside = '<div class="sidebar"><p>Buy this, now.</p></div><div id="comments"><article class="comment"><p>Nice, really.</p></article></div>'
+    for page in (f'<div class="content-sidebar-wrap"><main>{story}</main>{beside}</div>', f'<div class="site has-sidebar"><article>{story}</article>{beside}</div>',
+                 f'<div class="share-page"><div>{story}</div>{beside}</div>'):
+        assert main_text.main_text(f"<body>{page}</body>") == want
+    thread = "".join(f"<p>Comment {i}, which is long, and longer than the story.</p>" for i in range(9))
+    assert main_text.main_text(f'<article>{story}</article><div id="comments">{thread}</div>') == want
+
+
 def test_url_verdicts(spark):
     cases = {"https://WWW.Example.org/es/x?q": ("example.org/es/", "block"), "http://example.org/en/12": ("example.org/en/1", "block"),
              "http://a.com/de/": ("com/de/", "block"), "http://a.com/DE/": (None, "allow"), "http://org": (None, "allow"), "http://xorg/": (None, "allow"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,43 +35,77 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "login", "menu", "modal", "nav",
                "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "replies", "search",
                "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Elements made to hold an article.
+HOMES = {"article", "main"}
 PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 #: A path is kept if its score reaches this share of the page's best.
 SHARE = 0.5
 
 
-def _beside(tag: str, attributes: str, path: list[str]) -> bool:
-    if tag in ASIDE or tag == "header" and not {"article", "main"} & set(path):
-        return True
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
+class Block(NamedTuple):
+    """A block of text: its tag path, the characters in links, and the numbers of the elements around it and of the marked ones."""
+
+    path: tuple[str, ...]
+    text: str
+    links: int
+    inside: tuple[int, ...]
+    marks: tuple[int, ...]
+
+
+class Element(NamedTuple):
+    """An open element, whether its text is dropped, and the marked elements it stands in."""
+
+    tag: str
+    number: int
+    dropped: bool
+    marks: tuple[int, ...]
+
+
+def _marked(attributes: str) -> bool:
+    if "=" not in attributes:
         return False
     named = " ".join("".join(m) for m in ATTRIBUTE.findall(attributes)).lower()
     return not ASIDE_WORDS.isdisjoint(re.findall("[a-z]+", named))
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """(tag path, text, characters in links) of the blocks of a page in order, without elements beside the article."""
-    blocks, stack, parts = [], [], []   # stack: (tag, whether it or one around it stands beside the article)
+def _opened(tag: str, number: int, attributes: str, stack: list[Element]) -> Element:
+    """The element that a start tag opens.  A mark around it does not reach a main element, nor an article that has none itself."""
+    dropped, marks = (stack[-1].dropped, stack[-1].marks) if stack else (False, ())
+    if dropped or tag in ASIDE or tag == "header" and HOMES.isdisjoint(e.tag for e in stack):
+        return Element(tag, number, True, marks)
+    if tag == "main" or tag == "article" and marks and not _marked(attributes):
+        return Element(tag, number, False, ())
+    if tag in ("html", "body", "article") or not _marked(attributes):
+        return Element(tag, number, False, marks)
+    return Element(tag, number, tag in INLINE, (*marks, number))
+
+
+def text_blocks(page: str) -> list[Block]:
+    """The blocks of a page in order, without elements that never hold main text."""
+    blocks: list[Block] = []
+    stack: list[Element] = []
+    parts: list[str] = []
     links = at = linked = 0
 
     def flush() -> None:
         nonlocal links
         if text := " ".join(html.unescape("".join(parts)).split()):
-            blocks.append((tuple(t for t, _ in stack if t not in INLINE), text, links))
+            around = [e for e in stack if e.tag not in INLINE]
+            blocks.append(Block(tuple(e.tag for e in around), text, links, tuple(e.number for e in around), around[-1].marks if around else ()))
         parts.clear()
         links = 0
 
     def add(text: str) -> None:
         nonlocal links
-        if text and not (stack and stack[-1][1]):
+        if text and not (stack and stack[-1].dropped):
             parts.append(text)
             links += len(text) * (linked > 0)
 
     def close(position: int) -> None:
         nonlocal linked
-        if any(t not in INLINE for t, _ in stack[position:]):
+        if any(e.tag not in INLINE for e in stack[position:]):
             flush()
-        linked -= sum(t == "a" for t, _ in stack[position:])
+        linked -= sum(e.tag == "a" for e in stack[position:])
         del stack[position:]
 
     while tag_at := MARKUP.search(page, at):
@@ -79,7 +114,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if not tag_at[2]:
             continue
         tag = tag_at[2].lower()
-        open_tags = [t for t, _ in stack]
+        open_tags = [e.tag for e in stack]
         if tag_at[1]:
             if tag in open_tags:
                 close(len(stack) - 1 - open_tags[::-1].index(tag))
@@ -90,11 +125,11 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         ends = SIBLINGS.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
         for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in ends:
+            if stack[i].tag in ends:
                 close(i)
                 if tag != "tr":
                     break
-            elif stack[i][0] in ("ul", "ol", "dl", "table", "article", "div", "section", "body"):
+            elif stack[i].tag in ("ul", "ol", "dl", "table", "article", "div", "section", "body"):
                 break
         if tag in ("br", "img", "wbr"):
             add(" " * (tag == "br"))
@@ -103,12 +138,29 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             flush()
         if tag not in EMPTY:
             linked += tag == "a"
-            stack.append((tag, bool(stack and stack[-1][1]) or _beside(tag, tag_at[3], [t for t, _ in stack])))
+            stack.append(_opened(tag, at, tag_at[3], stack))
     add(page[at:])
     flush()
     return blocks
 
 
+def _prose(block: Block) -> int:
+    return max(0, len(block.text) - block.links)
+
+
+def _without_marked(blocks: list[Block]) -> list[Block]:
+    """The blocks in no marked element, where a mark on what wraps most of the page's prose does not count.
+
+    If an article or main element without a mark has prose, no marked one wraps the article.
+    """
+    held: Counter[int] = Counter()
+    for block in blocks:
+        held.update({mark: _prose(block) for mark in block.marks})
+    home = any(_prose(b) and not b.marks and not HOMES.isdisjoint(b.path) for b in blocks)
+    wrappers = set() if home else {mark for mark, size in held.items() if 2 * size > sum(map(_prose, blocks))}
+    return [b for b in blocks if wrappers.issuperset(b.marks)]
+
+
 def main_text(page: str | None) -> str:
     """The blocks of the article, one per line.
 
@@ -117,16 +169,16 @@ def main_text(page: str | None) -> str:
     two ratios are fused on a logarithmic scale, smoothed with those of all
     paths under the same parent, and held against the page's best path.
     """
-    blocks = text_blocks(page or "")
+    blocks = _without_marked(text_blocks(page or ""))
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, links in blocks:
+    for path, text, links, *_ in blocks:
         own = (1, max(0, len(text) - links), len(PUNCTUATION.findall(text)) if links < len(text) else 0)
         for key in (path, (*path[:-1], "*")):
             sums[key] = [a + b for a, b in zip(sums[key], own)]
     ratio = lambda key: math.log1p(sums[key][1] / sums[key][0]) + math.log1p(sums[key][2] / sums[key][0])
-    score = {path: ratio(path) + ratio((*path[:-1], "*")) for path, _, _ in blocks}
+    score = {path: ratio(path) + ratio((*path[:-1], "*")) for path, *_ in blocks}
     best = max(score.values(), default=0)
-    return "\n".join(text for path, text, _ in blocks if score[path] > 0 and score[path] >= SHARE * best)
+    return "\n".join(text for path, text, *_ in blocks if score[path] > 0 and score[path] >= SHARE * best)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
