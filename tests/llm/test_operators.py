@@ -164,6 +164,16 @@ def test_marked_wrappers_keep_the_article():
     assert main_text.main_text(f'<article>{story}</article><div id="comments">{thread}</div>') == want
 
 
+def test_short_lists_and_tables_of_the_article_are_kept():
+    long = "<p>" + "This sentence is here to be long, as prose is. " * 7 + "</p>"
+    items = "<ul><li>two cups of flour</li><li>salt</li><li><a href=/egg>an egg</a></li></ul><table><tr><td>Energy<td>90 kJ</table>"
+    menu = "<div><ul><li><a href=/>Home</a></li><li><a href=/all>All pages</a></li></ul></div>"
+    for page in (f"{menu}<article><h1>Cake</h1>{long * 3}{items}</article>", f"{menu}<div><h1>Cake</h1>{long * 3}{items}</div>",
+                 f"{menu}<main><section>{long * 3}</section><section><h1>Cake</h1>{items}</section></main>"):
+        lines = main_text.main_text(f"<html><body>{page}</body></html>").split("\n")
+        assert len(lines) == 9 and {"Cake", "two cups of flour", "salt", "an egg", "Energy", "90 kJ"} < set(lines)
+
+
 def test_url_verdicts(spark):
     cases = {"https://WWW.Example.org/es/x?q": ("example.org/es/", "block"), "http://example.org/en/12": ("example.org/en/1", "block"),
              "http://a.com/de/": ("com/de/", "block"), "http://a.com/DE/": (None, "allow"), "http://org": (None, "allow"), "http://xorg/": (None, "allow"),

@@ -38,7 +38,9 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
 #: Elements made to hold an article.
 HOMES = {"article", "main"}
 PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
-#: A path is kept if its score reaches this share of the page's best.
+#: Elements that can hold an article, and the share of the prose that its container has.
+HOLDERS, WHOLE = HOMES | {"body", "div", "section", "td"}, 0.9
+#: A path is prose if its score reaches this share of the page's best.
 SHARE = 0.5
 
 
@@ -161,13 +163,33 @@ def _without_marked(blocks: list[Block]) -> list[Block]:
     return [b for b in blocks if wrappers.issuperset(b.marks)]
 
 
+def _container(prose: list[Block]) -> tuple[int, str] | None:
+    """Number and tag of the element that holds the article, given its blocks of prose.
+
+    It is the article or main element around the smallest holder of nearly all prose, or else that holder.
+    """
+    held: Counter[int] = Counter()
+    for block in prose:
+        held.update({n: _prose(block) for tag, n in zip(block.path, block.inside) if tag in HOLDERS})
+    whole = WHOLE * sum(map(_prose, prose))
+    inner = max((n for n, size in held.items() if size >= whole), default=None)
+    if inner is None:
+        return None
+    block = next(b for b in prose if inner in b.inside)
+    around = list(zip(block.inside, block.path))[:block.inside.index(inner) + 1]
+    return next((e for e in reversed(around) if e[1] in HOMES), around[-1])
+
+
 def main_text(page: str | None) -> str:
     """The blocks of the article, one per line.
 
     Per root-to-leaf tag path, the characters outside links and the punctuation
     marks are added up over the page and divided by the number of blocks.  The
     two ratios are fused on a logarithmic scale, smoothed with those of all
-    paths under the same parent, and held against the page's best path.
+    paths under the same parent, and held against the page's best path.  This
+    finds the prose, and the prose finds the element that holds the article, of
+    which every block is kept, short list items and table cells included.  If
+    that is only the body, blocks of nothing but links are taken for menus.
     """
     blocks = _without_marked(text_blocks(page or ""))
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
@@ -178,7 +200,10 @@ def main_text(page: str | None) -> str:
     ratio = lambda key: math.log1p(sums[key][1] / sums[key][0]) + math.log1p(sums[key][2] / sums[key][0])
     score = {path: ratio(path) + ratio((*path[:-1], "*")) for path, *_ in blocks}
     best = max(score.values(), default=0)
-    return "\n".join(text for path, text, *_ in blocks if score[path] > 0 and score[path] >= SHARE * best)
+    prose = [b for b in blocks if score[b.path] > 0 and score[b.path] >= SHARE * best]
+    number, tag = _container(prose) or (None, "")
+    chosen = {id(b) for b in prose}
+    return "\n".join(b.text for b in blocks if id(b) in chosen or number in b.inside and (tag != "body" or _prose(b)))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
