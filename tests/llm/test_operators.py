@@ -133,14 +133,16 @@ def test_short_paragraphs_are_judged(spark):
 
 
 def test_leaks_with_changed_values(spark, empty):
-    items = spark.createDataFrame([(1, "A train with Maria covers 120 km in 2 hours and then 120 km more while Maria sleeps, how fast is it?"), (2, "too short"), (3, None)],
+    items = spark.createDataFrame([(1, "A train with Maria covers 120 km in 2 hours and then 120 km more while Maria sleeps, how fast is it?"), (2, "too short"), (3, None),
+                                   (4, "the scores were 9 and 9 or 9 and 9 or 9 and 9 or 9 and 9 at last")],
                                   "item_id int, text string")
     same = "Before it. A train with Maria covers 120 km in 2 hours and then 120 km more while Maria sleeps, how fast is it? After it."
     other = same.replace("120", "90").replace("Maria", "Peter")
     mixed = same.replace("120", "90", 1)
-    rows = spark.createDataFrame([(1, same), (2, other), (3, mixed), (4, "A train is late."), (5, None), (6, "")], "doc_id bigint, text string")
+    scores = "the scores were 1 and 2 or 3 and 4 or 5 and 6 or 7 and 8 at last"
+    rows = spark.createDataFrame([(1, same), (2, other), (3, mixed), (4, "A train is late."), (5, None), (6, ""), (7, scores)], "doc_id bigint, text string")
     got = {(r.doc_id, r.item_id): r.changed for r in decontamination.find_leaks(rows, items).collect()}
-    assert got == {(1, 1): False, (2, 1): True}
+    assert got == {(1, 1): False, (2, 1): True, (3, 1): True}
     assert decontamination.find_leaks(empty, items).count() == 0 and decontamination.find_leaks(rows, items.limit(0)).count() == 0
 
 

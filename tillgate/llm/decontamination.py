@@ -3,7 +3,7 @@
 Texts become templates, in which numbers, names and units are typed
 placeholders.  Windows of a template are hashed and joined to those of the
 benchmark.  Where they match, the values behind the placeholders are compared:
-in a re-parameterised question each value was replaced by one other throughout.
+in a re-parameterised question most values were replaced by one other throughout.
 Everything here is a Spark SQL expression.
 """
 
@@ -53,13 +53,28 @@ def windows(texts: DataFrame, key: str) -> DataFrame:
     return words.select(key, F.inline(F.transform(F.slice("template", 1, count), window)))
 
 
+def changed_values(hits: str) -> Column:
+    """The (item, document) values behind the first and last words of matching windows, where they differ."""
+    return F.filter(F.flatten(F.transform(hits, lambda h: F.array(h["first"], h["last"]))), lambda v: v["item"] != v["doc"])
+
+
+def odd_values(values: str) -> Column:
+    """The changed values that are not what their item value became most often."""
+    counted = F.transform(F.array_distinct(values), lambda v: F.struct(
+        F.size(F.filter(values, lambda x: x == v)).alias("n"), v.alias("value")))
+    odd = F.filter(counted, lambda c: F.exists(counted, lambda d: (d["value"]["item"] == c["value"]["item"]) & (d > c)))
+    one_each = F.size(F.array_distinct(F.transform(values, lambda v: v["item"]))) == F.size(F.array_distinct(values))
+    return F.when(one_each, F.slice(values, 1, 0)).otherwise(F.transform(odd, lambda c: c["value"]))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item that it holds, with the share of the item's windows found.
 
     ``changed`` tells whether numbers, names or units differ from the item's.
     An item is held if ``SHARE`` of its windows of ``WINDOW`` words stand in the
-    document, in places where each of its values always became the same one.
+    document.  Windows do not count where a value became another one than it did
+    most often in that copy; values left as they were always count.
     Documents without a leak have no row.
 
     Null texts and items, and items shorter than a window, match nothing.  Rows
@@ -74,14 +89,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     hits = windows(texts, "doc_id").join(F.broadcast(items) if total <= BROADCAST_WINDOWS else items, "window")
 
     # A copy keeps the distance between positions, so its hits share a group of at most the item's own size.
-    pairs = F.array(F.struct(F.col("item_first").alias("item"), F.col("first").alias("doc")),
-                    F.struct(F.col("item_last").alias("item"), F.col("last").alias("doc")))
-    copies = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"))
-    values = F.filter("values", lambda v: v["item"].isNotNull())
-    copies = copies.withColumn("values", values).where(
-        F.size(F.array_distinct(F.transform("values", lambda v: v["item"]))) == F.size("values"))
-    found = copies.select("doc_id", "item_id", F.exists("values", lambda v: v["item"] != v["doc"]).alias("changed"), F.explode("found").alias("item_at"))
+    hit = F.struct("item_at", F.struct(F.col("item_first").alias("item"), F.col("first").alias("doc")).alias("first"),
+                   F.struct(F.col("item_last").alias("item"), F.col("last").alias("doc")).alias("last"))
+    copies = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(hit).alias("hits"))
+    copies = copies.withColumn("values", changed_values("hits")).withColumn("odd", odd_values("values"))
+    agreeing = F.filter("hits", lambda h: ~F.array_contains("odd", h["first"]) & ~F.array_contains("odd", h["last"]))
+    copies = copies.withColumn("hits", F.when(F.size("odd") == 0, F.col("hits")).otherwise(agreeing))
+    found = copies.select("doc_id", "item_id", (F.size(changed_values("hits")) > 0).alias("changed"), F.explode("hits.item_at").alias("item_at"))
     return (found.groupBy("doc_id", "item_id", "item_at").agg(F.min("changed").alias("changed"))
             .groupBy("doc_id", "item_id").agg(F.count("*").alias("n_found"), F.max("changed").alias("changed"))
             .join(F.broadcast(sizes) if total <= BROADCAST_WINDOWS else sizes, "item_id")
