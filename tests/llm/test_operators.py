@@ -146,6 +146,14 @@ def test_leaks_with_changed_values(spark, empty):
     assert decontamination.find_leaks(empty, items).count() == 0 and decontamination.find_leaks(rows, items.limit(0)).count() == 0
 
 
+def test_leaks_with_changed_names_at_sentence_starts(spark):
+    text = "Tom has 5 apples. Tom gives 2 to Ann. How many apples does Tom have left?"
+    rows = [(1, text.replace("Tom", "Sam")), (2, text), (3, "Sam has 5 apples. He gives them to Ann.")]
+    docs, items = spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame([(1, text)], "item_id int, text string")
+    got = {r.doc_id: (r.n_found, r.changed) for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {1: (12, True), 2: (12, False)}
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title><script>if (a<b) "</p>"</script></head><body><header>Site</header><ul class="menu"><li><a href=/>Home</a></ul>
       <div class="post"><h1>On &amp; on</h1><p>First  line,<br>still <b>first</b>.<p>Second line, with words.</div>

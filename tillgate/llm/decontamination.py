@@ -23,34 +23,45 @@ UNITS = ("%", "°c", "°f", "km", "m", "cm", "mm", "mi", "ft", "kg", "g", "mg",
          "pounds", "liters", "litres", "dollars", "euros", "cents", "percent", "degrees", "usd", "eur", "€", "$", "£")
 
 
-def slots_and_words(text: Column) -> tuple[Column, Column]:
-    """The words of a text as a template and as written, word for word.
+def slots_and_words(text: Column) -> tuple[Column, Column, Column]:
+    """The words of a text as two templates and as written, word for word.
 
-    A name is a capitalised word after a word that ends no sentence; a number
-    starts with a digit after any signs; a unit follows a number.
+    A name is a capitalised word; a number starts with a digit after any signs;
+    a unit follows a number.  Where a sentence or line starts, a capitalised word
+    may be a name or not: it is a word in the first template and a name in the second.
     """
     named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:][\x20\x09])(?=\p{Lu}\p{Ll})", "\u0001")
+    named = F.regexp_replace(named, r"(?<![^\x20\x09-\x0D\"'(\[])(?=\p{Lu}\p{Ll})", "\u0004")
     plain = F.regexp_replace(F.lower(named), r"(?<=[^\x20\x09-\x0D])[.,;:!?\"')\]]+(?=[\x20\x09-\x0D]|$)|(?<=[\x20\x09-\x0D]|^)[\"'(\[]+(?=[^\x20\x09-\x0D])", "")
     numbers = F.regexp_replace(plain, r"(?<![^\x20\x09-\x0D])[+\-$€£]?\d[^\x20\x09-\x0D\p{L}]*(?![^\x20\x09-\x0D])", "\u0002")
     units = "|".join(rf"\Q{u}\E" for u in sorted(UNITS, key=len, reverse=True))
     units = F.regexp_replace(numbers, rf"(?<=\u0002[\x20\x09])(?:{units})(?![^\x20\x09-\x0D])", "\u0003")
-    return words_of(F.regexp_replace(units, r"\u0001[^\x20\x09-\x0D]+", "\u0001")), words_of(plain)
+    template = F.regexp_replace(units, r"\u0001[^\x20\x09-\x0D]+", "\u0001")
+    return (words_of(F.translate(template, "\u0004", "")), words_of(F.regexp_replace(template, r"\u0004[^\x20\x09-\x0D]+", "\u0001")),
+            words_of(F.translate(plain, "\u0001\u0004", "")))
 
 
 def windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, ``at`` (position), ``window`` (hash), and the values of its first and last word if they are slots."""
-    template, plain = slots_and_words(F.coalesce("text", F.lit("")))
-    words = texts.select(key, template.alias("template"), plain.alias("plain"))
+    """``key``, ``at`` (position), ``window`` (hash), and the values of its first and last word if they are slots.
 
-    def value(i: Column) -> Column:
-        return F.when(F.get("template", i) <= "\u0003", F.get("plain", i))
+    A window with a capitalised word at the start of a sentence has two rows, one for each template.
+    """
+    template, names, plain = slots_and_words(F.coalesce("text", F.lit("")))
+    words = texts.select(key, template.alias("template"), names.alias("names"), plain.alias("plain"))
+
+    def of(words: str):
+        def value(i: Column) -> Column:
+            return F.when(F.get(words, i) <= "\u0003", F.get("plain", i))
+
+        def window(word: Column, i: Column) -> Column:
+            return F.struct(i.alias("at"), F.xxhash64(word, *(F.get(words, i + k) for k in range(1, WINDOW))).alias("window"),
+                            value(i).alias("first"), value(i + WINDOW - 1).alias("last"))
 
-    def window(word: Column, i: Column) -> Column:
-        return F.struct(i.alias("at"), F.xxhash64(word, *(F.get("template", i + k) for k in range(1, WINDOW))).alias("window"),
-                        value(i).alias("first"), value(i + WINDOW - 1).alias("last"))
+        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0))), window)
 
-    count = F.greatest(F.size("template") - (WINDOW - 1), F.lit(0))
-    return words.select(key, F.inline(F.transform(F.slice("template", 1, count), window)))
+    both = words.select(key, of("template").alias("template"), of("names").alias("names"))
+    more = F.filter("names", lambda w, i: w["window"] != F.get("template", i)["window"])
+    return both.select(key, F.inline(F.concat("template", more)))
 
 
 def changed_values(hits: str) -> Column:
