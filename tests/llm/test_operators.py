@@ -132,6 +132,17 @@ def test_short_paragraphs_are_judged(spark):
     assert [tuple(r) for r in got.collect()] == [(2, 1, 5, 1, 0)]
 
 
+def test_passages_inside_other_paragraphs(spark, empty):
+    rnd = random.Random(4)
+    for shift in range(3):
+        run = prose(rnd, 50).split()
+        rows = [(1, f"{prose(rnd, 70 + shift)} {' '.join(run)} {prose(rnd, 90)}"), (2, f"{prose(rnd, 40)} {' '.join(run[:20])}\n{' '.join(run[20:])} {prose(rnd, 80)}"),
+                (3, prose(rnd, 200)), (4, None), (None, " ".join(run))]
+        got = paragraph_dedup.repeated_passages(spark.createDataFrame(rows + rows[2:3], "doc_id bigint, text string")).collect()
+        assert got and all((r.doc_id, r.kept_doc_id) == (2, 1) and r.first_word - 40 == r.kept_first_word - 70 - shift for r in got)
+    assert paragraph_dedup.repeated_passages(empty).count() == 0
+
+
 def test_leaks_with_changed_values(spark, empty):
     items = spark.createDataFrame([(1, "A train with Maria covers 120 km in 2 hours and then 120 km more while Maria sleeps, how fast is it?"), (2, "too short"), (3, None),
                                    (4, "the scores were 9 and 9 or 9 and 9 or 9 and 9 or 9 and 9 at last")],

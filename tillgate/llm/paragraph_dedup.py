@@ -1,7 +1,8 @@
-"""Paragraphs that repeat across or within documents, exactly or nearly, found by MinHash bands."""
+"""Paragraphs that repeat across or within documents, exactly or nearly, found by MinHash bands, and passages that repeat inside others."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,9 @@ from tillgate.session import stored
 SHINGLE, SIMILARITY = 5, 0.8
 #: Hashes in a band, and the share of pairs at the very threshold that some band must catch.
 BAND_ROWS, RECALL = 4, 0.99
+#: Words in a passage, and in the shortest run of repeated words that surely holds one that is found.
+PASSAGE, RUN = 25, 50
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Shingles hashed at once.
 BLOCK = 1 << 15
 
@@ -105,3 +109,49 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return (places.join(repeated, "content").where(F.struct("doc_id", "paragraph") != F.col("kept"))
             .select("doc_id", "paragraph", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph"))
             .distinct())
+
+
+def chosen_passages(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the passages by which a text is compared.
+
+    Of the passages that start in any ``RUN - PASSAGE + 1`` words in a row, the one of
+    least hash is chosen, so two texts that share ``RUN`` words in a row share a choice.
+    """
+    if len(words) < RUN:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], dtype=np.uint64)
+    count, mixed = len(words) - PASSAGE + 1, np.zeros(len(words) - PASSAGE + 1, dtype=np.uint64)
+    for k in range(PASSAGE):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * FACTORS[0] + hashes[k:k + count]
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * FACTORS[1]
+    reach = np.lib.stride_tricks.sliding_window_view(mixed, RUN - PASSAGE + 1)
+    at = np.unique(reach.argmin(axis=1) + np.arange(len(reach)))
+    return at, mixed[at].view(np.int64)
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Passages of ``PASSAGE`` words that stand earlier too, wherever lines break, in lower case.
+
+    ``paragraph`` and ``last_paragraph`` are the lines of the first and last word,
+    ``first_word`` its number in the document, from 0; ``kept_...`` name the first copy.
+    Every run of ``RUN`` words that stands earlier has a row at least.  Null texts
+    and null ids have none.
+    """
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.empty((0, 5), dtype=np.int64)]
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                lines = [WORD.findall(line) for line in text.lower().split("\n")]
+                at, hashes = chosen_passages([w for line in lines for w in line])
+                line_of = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
+                found.append(np.column_stack([np.full(len(at), doc_id), line_of[at], line_of[at + PASSAGE - 1], at, hashes]))
+            yield pd.DataFrame(np.concatenate(found), columns=["doc_id", "paragraph", "last_paragraph", "first_word", "passage"])
+
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
+    passages = stored(texts.mapInPandas(choose, "doc_id bigint, paragraph int, last_paragraph int, first_word int, passage bigint"), "passages")
+    place = F.struct("doc_id", "first_word", "paragraph")
+    firsts = stored(passages.groupBy("passage").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last").select("passage", "kept"), "passages-kept")
+    return (passages.join(firsts, "passage").where(place != F.col("kept"))
+            .select("doc_id", "paragraph", "last_paragraph", "first_word", F.lit(PASSAGE).alias("n_words"), F.col("kept.doc_id").alias("kept_doc_id"),
+                    F.col("kept.paragraph").alias("kept_paragraph"), F.col("kept.first_word").alias("kept_first_word"))
+            .distinct())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillgate.llm import (byte_bpe, decontamination, main_text, paragraph_dedup, quality_ledger, simhash, suffix_dedup, token_counts,
                           toxicity, url_rules)
-from tillgate.session import work_path
+from tillgate.session import stored, work_path
 
 #: Tokens that fit the context a model is trained with.
 CONTEXT_TOKENS = 512
@@ -61,8 +61,15 @@ def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_document_paragraphs(spark: SparkSession, root: str) -> DataFrame:
-    """Every paragraph of the documents that repeats an earlier one, and where the first copy stands."""
-    return paragraph_dedup.repeated_paragraphs(table(spark, root, "documents"))
+    """Every paragraph of the documents that repeats an earlier one, and where the first copy stands.
+
+    Repeated passages outside these paragraphs follow, with the number of their ``first_word``, which is null for whole paragraphs.
+    """
+    docs = table(spark, root, "documents")
+    whole = stored(paragraph_dedup.repeated_paragraphs(docs), "repeated-paragraphs")
+    covered = whole.select("doc_id", "paragraph", F.col("paragraph").alias("last_paragraph"))
+    parts = paragraph_dedup.repeated_passages(docs).join(covered, ["doc_id", "paragraph", "last_paragraph"], "left_anti")
+    return whole.unionByName(parts.drop("last_paragraph"), allowMissingColumns=True)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
