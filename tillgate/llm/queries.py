@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.llm import (byte_bpe, decontamination, main_text, paragraph_dedup, quality_ledger, simhash, suffix_dedup, token_counts,
-                          toxicity, url_rules)
+from tillgate.llm import (byte_bpe, decontamination, main_text, paragraph_dedup, personal_data, quality_ledger, simhash, suffix_dedup,
+                          token_counts, toxicity, url_rules, whitening)
 from tillgate.session import stored, work_path
 
 #: Tokens that fit the context a model is trained with.
@@ -101,3 +101,22 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     scored = toxicity.score(docs, toxicity.learn(docs, table(spark, root, "labels").where(~held_out())))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+#: Kinds of personal data that every release must be free of.
+BASE_KINDS = ("email", "ip", "card", "phone")
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: how much of each base kind, a digest of those spans to compare runs by, and all spans."""
+    found = personal_data.find_personal_data(table(spark, root, "documents"))
+    count = lambda kind: F.size(personal_data.of_kinds(F.col("spans"), (kind,))).cast("bigint").alias(f"n_{kind}")
+    base = personal_data.as_text(personal_data.of_kinds(F.col("spans"), BASE_KINDS))
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(base, 256).alias("base_sha256"),
+                        personal_data.as_text(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four strongest whitened components.  A deviation beyond a long is null."""
+    return whitening.whiten_embeddings(table(spark, root, "embeddings"), components=4).withColumn(
+        "deviation", F.col("deviation").try_cast("bigint"))
