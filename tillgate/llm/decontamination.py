@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.llm.words import words_of
-
 #: Words in a window, and the share of a question's windows that a document must hold.
 WINDOW, SHARE = 5, 0.8
 #: Windows of a benchmark that are broadcast; a larger one is joined by a shuffle.
@@ -23,22 +21,32 @@ UNITS = ("%", "°c", "°f", "km", "m", "cm", "mm", "mi", "ft", "kg", "g", "mg",
          "pounds", "liters", "litres", "dollars", "euros", "cents", "percent", "degrees", "usd", "eur", "€", "$", "£")
 
 
-def slots_and_words(text: Column) -> tuple[Column, Column, Column]:
-    """The words of a text as two templates and as written, word for word.
+def slots_and_words(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its words as two templates, ``template`` and ``names``, and as written (``plain``), word for word.
 
     A name is a capitalised word; a number starts with a digit after any signs;
     a unit follows a number.  Where a sentence or line starts, a capitalised word
     may be a name or not: it is a word in the first template and a name in the second.
+
+    Every step is a column of its own, which Spark works out once for all its
+    uses.  Patterns look ahead for a rare character before they look back.
     """
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:][\x20\x09])(?=\p{Lu}\p{Ll})", "\u0001")
-    named = F.regexp_replace(named, r"(?<![^\x20\x09-\x0D\"'(\[])(?=\p{Lu}\p{Ll})", "\u0004")
-    plain = F.regexp_replace(F.lower(named), r"(?<=[^\x20\x09-\x0D])[.,;:!?\"')\]]+(?=[\x20\x09-\x0D]|$)|(?<=[\x20\x09-\x0D]|^)[\"'(\[]+(?=[^\x20\x09-\x0D])", "")
-    numbers = F.regexp_replace(plain, r"(?<![^\x20\x09-\x0D])[+\-$€£]?\d[^\x20\x09-\x0D\p{L}]*(?![^\x20\x09-\x0D])", "\u0002")
     units = "|".join(rf"\Q{u}\E" for u in sorted(UNITS, key=len, reverse=True))
-    units = F.regexp_replace(numbers, rf"(?<=\u0002[\x20\x09])(?:{units})(?![^\x20\x09-\x0D])", "\u0003")
-    template = F.regexp_replace(units, r"\u0001[^\x20\x09-\x0D]+", "\u0001")
-    return (words_of(F.translate(template, "\u0004", "")), words_of(F.regexp_replace(template, r"\u0004[^\x20\x09-\x0D]+", "\u0001")),
-            words_of(F.translate(plain, "\u0001\u0004", "")))
+    named = F.regexp_replace(F.coalesce("text", F.lit("")), r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;:][\x20\x09])", "\u0001")
+    named = F.regexp_replace(named, r"(?=\p{Lu}\p{Ll})(?<![^\x20\x09-\x0D\"'(\[])", "\u0004")
+    # From here on single blanks part the words, with one at each end of the text.
+    blanks = F.concat(F.lit(" "), F.translate(F.lower(named), "\t\n\x0b\x0c\r", " " * 5), F.lit(" "))
+    steps = {
+        "written": F.regexp_replace(F.regexp_replace(blanks, "  +", " "),
+                                    r"(?=[.,;:!?\"')\]])(?<=[^ ])[.,;:!?\"')\]]+(?= )|(?=[\"'(\[])(?<= )[\"'(\[]+(?=[^ ])", ""),
+        "numbers": F.regexp_replace("written", r"(?=[+\-$€£\d])(?<= )[+\-$€£]?\d[^ \p{L}]*(?= )", "\u0002"),
+        "typed": F.regexp_replace(F.regexp_replace("numbers", rf"(\u0002 )(?:{units})(?= )", "$1\u0003"), r"\u0001[^ ]+", "\u0001"),
+    }
+    for name, step in steps.items():
+        texts = texts.withColumn(name, step)
+    forms = {"template": F.translate("typed", "\u0004", ""), "names": F.regexp_replace("typed", r"\u0004[^ ]+", "\u0001"),
+             "plain": F.translate("written", "\u0001\u0004", "")}
+    return texts.select(*(c for c in texts.columns if c not in {"text", *steps}), *(F.split(form, " ").alias(name) for name, form in forms.items()))
 
 
 def windows(texts: DataFrame, key: str) -> DataFrame:
@@ -46,22 +54,23 @@ def windows(texts: DataFrame, key: str) -> DataFrame:
 
     A window with a capitalised word at the start of a sentence has two rows, one for each template.
     """
-    template, names, plain = slots_and_words(F.coalesce("text", F.lit("")))
-    words = texts.select(key, template.alias("template"), names.alias("names"), plain.alias("plain"))
-
-    def of(words: str):
-        def value(i: Column) -> Column:
-            return F.when(F.get(words, i) <= "\u0003", F.get("plain", i))
-
-        def window(word: Column, i: Column) -> Column:
-            return F.struct(i.alias("at"), F.xxhash64(word, *(F.get(words, i + k) for k in range(1, WINDOW))).alias("window"),
-                            value(i).alias("first"), value(i + WINDOW - 1).alias("last"))
-
-        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0))), window)
-
-    both = words.select(key, of("template").alias("template"), of("names").alias("names"))
-    more = F.filter("names", lambda w, i: w["window"] != F.get("template", i)["window"])
-    return both.select(key, F.inline(F.concat("template", more)))
+    # A text's blank at each end gives an empty word there, which no window takes in.
+    def word(words: str, i: int) -> Column:
+        return F.slice(words, i + 2, F.greatest(F.size(words) - (i + 2), F.lit(0))).alias(f"{words}_{i}")
+
+    # The lists lie side by side, each begun one word later, so that a row of them is a window.
+    lists = F.arrays_zip(*(word(words, i) for words in ("template", "names") for i in range(WINDOW)), word("plain", 0), word("plain", WINDOW - 1))
+    rows = slots_and_words(texts).select(key, F.posexplode(lists).alias("at", "w")).where(F.col(f"w.template_{WINDOW - 1}").isNotNull())
+    hashes = {form: F.xxhash64(*(f"w.{form}_{i}" for i in range(WINDOW))) for form in ("template", "names")}
+    rows = rows.select("*", *(h.alias(form) for form, h in hashes.items()))
+    both = F.when(F.col("template") == F.col("names"), F.array("template")).otherwise(F.array("template", "names"))
+    rows = rows.select("*", F.explode(both).alias("window"))
+
+    def value(i: int) -> Column:
+        form = F.when(F.col("window") == F.col("template"), F.col(f"w.template_{i}")).otherwise(F.col(f"w.names_{i}"))
+        return F.when(form <= "\u0003", F.col(f"w.plain_{i}"))
+
+    return rows.select(key, "at", "window", value(0).alias("first"), value(WINDOW - 1).alias("last"))
 
 
 def changed_values(hits: str) -> Column:
