@@ -94,6 +94,22 @@ def test_marketplace_grains(spark):
     assert [r.total_price for r in marketplace.order_batches(e, "order").collect()] == [70]
 
 
+def test_rejected_reload_removes_earlier_rows(spark, small_root, scratch):
+    api = read_table(spark, small_root, "api_responses").where("endpoint = 'orders'")
+    masters = read_table(spark, small_root, "customer_master"), read_table(spark, small_root, "account_master")
+    orders = marketplace.load_marketplace_orders(spark, api, *masters, f"{scratch}/orders")
+    items = marketplace.load_order_items(spark, api, f"{scratch}/items")
+    loads = [r.load_id for r in items.select("load_id").distinct().orderBy("load_id").limit(2).collect()]
+    chosen = api.where(marketplace.load_id(marketplace.batch_key()).isin(loads))
+    keep = api.where(~marketplace.load_id(marketplace.batch_key()).isin(loads)).limit(40)
+    again = chosen.withColumn("status_code", F.lit(503)).unionByName(keep)
+    before = orders.where(~F.col("load_id").isin(loads)).count(), items.where(~F.col("load_id").isin(loads)).count()
+    orders = marketplace.load_marketplace_orders(spark, again, *masters, f"{scratch}/orders")
+    items = marketplace.load_order_items(spark, again, f"{scratch}/items")
+    assert (orders.count(), items.count()) == before
+    assert orders.where(F.col("load_id").isin(loads)).isEmpty() and items.where(F.col("load_id").isin(loads)).isEmpty()
+
+
 def test_schema_evolution_policy(spark, scratch):
     path = f"{scratch}/t"
     base = spark.createDataFrame([(1, "a", dt.date(2026, 3, 1))], "x long, y string, dt date")

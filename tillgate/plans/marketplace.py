@@ -19,9 +19,9 @@ from ..operators.buyers import buyer_name_by_flag as _name_by_flag, resolve_buye
 from ..operators.history import change_versions
 from ..session import prepare, work_path
 from ..sinks.exports import land_ndjson
-from ..sinks.tables import (append_partitions, assert_loaded, ensure_table, path_exists,
+from ..sinks.tables import (append_partitions, assert_loaded, clear_loads, ensure_table, path_exists,
                             read_table_at, replace_table)
-from ..sources.api import catalog_elements, classify_responses, order_elements
+from ..sources.api import CATALOG_FIELDS, catalog_elements, classify_responses, order_elements
 from ..sources.tables import read_table
 
 LINE_COLUMNS = ("order_id", "customer_id", "created_at", "processed_at", "currency", "total_price", "is_b2b")
@@ -121,20 +121,22 @@ def load_marketplace_orders(spark: SparkSession, api: DataFrame, customers: Data
     """Land and append the usable order responses of ``api`` to the table at ``target``.
 
     Rejected responses (error status, bad JSON, missing, empty or non-list
-    data) load nothing; they are added with their outcome to the report at
-    ``<target>_rejected``.
+    data) load nothing, and lose the rows of an earlier load; they are added
+    with their outcome to the report at ``<target>_rejected``.
     Each batch is landed as NDJSON with explicit nulls in a folder of its own,
     ``<target>_landing/marketplace_orders/dt=<day>/hr=<hour>/load_id=<load>``,
     which a later run replaces only for the batches that it loads again.  The
     batch is then appended with replace-by-``load_id``.
     """
-    rejected = classify_responses(api.where(F.col("endpoint") == "orders")).where(F.col("outcome") != "ok")
-    report_rejects(rejected.select("response_id", "endpoint", "requested_at", "status_code", "outcome"), f"{target}_rejected")
+    rejected = classify_responses(api.where(F.col("endpoint") == "orders")).where(F.col("outcome") != "ok").select(
+        "response_id", "endpoint", "requested_at", "status_code", "outcome").checkpoint()
+    report_rejects(rejected, f"{target}_rejected")
     rows = marketplace_order_rows(order_batches(order_elements(api), grain), customers, accounts).checkpoint()
     land_ndjson(rows.withColumns({"dt": F.to_date("ingested_at"), "hr": F.date_format("ingested_at", "HH")}),
                 f"{target}_landing/marketplace_orders", ["dt", "hr", "load_id"])
     schema = raw_marketplace_schema(rows)
     ensure_table(spark, target, schema, ["dt", "load_id"])
+    drop_stale_loads(spark, target, schema, rejected)
     append_partitions(rows.withColumn("dt", F.to_date("ingested_at")), target, ["dt", "load_id"],
                       sort_by=["order_id"])
     table = read_table_at(spark, target, schema)
@@ -143,31 +145,48 @@ def load_marketplace_orders(spark: SparkSession, api: DataFrame, customers: Data
     return table.select(*RAW_ORDER_COLUMNS)
 
 
+def item_batches(elements: DataFrame) -> DataFrame:
+    """The usable order responses with the ``reason`` to reject them: an item without its order id or item id."""
+    return elements.groupBy("response_id", "requested_at").agg(
+        F.count_if(F.col("order_id").isNull()).alias("no_order"), F.count_if(F.col("order_item_id").isNull()).alias("no_item")
+    ).select("response_id", "requested_at", F.when(F.col("no_order") > 0, "item without order id")
+             .when(F.col("no_item") > 0, "item without item id").alias("reason"))
+
+
+def order_item_rows(elements: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The items of the ``accepted`` responses in the columns of the raw order-item table, one to one."""
+    return stamp_lineage(elements.join(accepted.select("response_id"), "response_id", "left_semi").select(
+        "response_id", "requested_at", purchase_date("created_at").alias("order_date"), "order_item_id",
+        F.col("order_id").alias("amazon_order_id"), F.lit(None).cast("string").alias("asin"), F.col("sku").alias("seller_sku"),
+        F.col("quantity").alias("quantity_ordered"), F.col("price").cast(RAW_NUMERIC).alias("item_price_amount"),
+        F.lit(None).cast(RAW_NUMERIC).alias("tax_amount")), ingested_at=F.col("requested_at"), source_file=batch_key()).select(*RAW_ITEM.columns)
+
+
+def drop_stale_loads(spark: SparkSession, target: str, schema: StructType, rejected: DataFrame) -> None:
+    """Empty what rejected responses left in the table when an earlier load of them was accepted."""
+    days = [r.day for r in rejected.select(F.to_date("requested_at").alias("day")).distinct().collect()]
+    clear_loads(read_table_at(spark, target, schema).where(F.col("dt").isin(days)), target, rejected.select(load_id(batch_key()).alias("load_id")))
+
+
 def load_order_items(spark: SparkSession, api: DataFrame, target: str) -> DataFrame:
     """Append the items of the usable order responses of ``api`` to the raw order-item table at ``target``.
 
     Items are kept one to one.  A response with an item that lacks its order id
     or item id loads nothing, and is added to the report at
     ``<target>_rejected`` with the reason, as are the unusable responses.
-    Loading a response again replaces its items.
+    Loading a response again replaces its items, also by none if it is now rejected.
     """
     schema = StructType(RAW_ITEM.nullable_schema().fields + [StructField("dt", DateType(), True)])
     ensure_table(spark, target, schema, ["dt", "load_id"])
     elements = order_elements(api)
-    batches = elements.groupBy("response_id", "requested_at").agg(
-        F.count_if(F.col("order_id").isNull()).alias("no_order"), F.count_if(F.col("order_item_id").isNull()).alias("no_item")
-    ).select("response_id", "requested_at", F.when(F.col("no_order") > 0, "item without order id")
-             .when(F.col("no_item") > 0, "item without item id").alias("reason")).checkpoint()
+    batches = item_batches(elements).checkpoint()
     unusable = classify_responses(api.where(F.col("endpoint") == "orders")).where(F.col("outcome") != "ok")
-    report_rejects(batches.where("reason is not null").unionByName(
-        unusable.select("response_id", "requested_at", F.col("outcome").alias("reason"))), f"{target}_rejected")
+    rejected = batches.where("reason is not null").unionByName(
+        unusable.select("response_id", "requested_at", F.col("outcome").alias("reason"))).checkpoint()
+    report_rejects(rejected, f"{target}_rejected")
+    drop_stale_loads(spark, target, schema, rejected)
     accepted = batches.where("reason is null")
-    rows = stamp_lineage(elements.join(accepted.select("response_id"), "response_id", "left_semi").select(
-        "response_id", "requested_at", purchase_date("created_at").alias("order_date"), "order_item_id",
-        F.col("order_id").alias("amazon_order_id"), F.lit(None).cast("string").alias("asin"), F.col("sku").alias("seller_sku"),
-        F.col("quantity").alias("quantity_ordered"), F.col("price").cast(RAW_NUMERIC).alias("item_price_amount"),
-        F.lit(None).cast(RAW_NUMERIC).alias("tax_amount")), ingested_at=F.col("requested_at"), source_file=batch_key())
-    append_partitions(rows.select(*RAW_ITEM.columns).withColumn("dt", F.to_date("ingested_at")), target,
+    append_partitions(order_item_rows(elements, accepted).withColumn("dt", F.to_date("ingested_at")), target,
                       ["dt", "load_id"], sort_by=["amazon_order_id"])
     table = read_table_at(spark, target, schema)
     first, last = accepted.agg(F.min(F.to_date("requested_at")), F.max(F.to_date("requested_at"))).first()
@@ -208,7 +227,7 @@ def latest_order_versions(elements: DataFrame) -> DataFrame:
     e = elements.distinct()
     per_resp = e.groupBy("order_id", "response_id").agg(
         F.max("processed_at").alias("_p"),
-        F.min_by(F.struct("created_at", "processed_at", "customer_id", "currency"), "order_item_id").alias("_first"),
+        F.min_by(F.struct("created_at", "processed_at", "customer_id", "currency"), F.struct(F.col("order_item_id").isNull(), "order_item_id")).alias("_first"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("total_price").cast(TOTAL).alias("amount"))
     best = per_resp.groupBy("order_id").agg(
@@ -238,6 +257,15 @@ def catalog_days(api: DataFrame) -> DataFrame:
     return catalog_elements(api).withColumn("day", F.to_date("requested_at"))
 
 
+def catalog_rows(elements: DataFrame, day: str) -> DataFrame:
+    """The distinct products of a day's pull in the columns of the raw catalog table."""
+    batch = elements.where(F.col("day") == F.to_date(F.lit(day))).select(*CATALOG_FIELDS).distinct()
+    midnight = F.to_timestamp(F.lit(day))
+    source_file = F.concat(F.lit(f"marketplace_catalog/dt={day}/catalog_"),
+                           F.date_format(midnight, "yyyyMMdd'T'HHmmss"), F.lit(".json"))
+    return stamp_lineage(batch.withColumn("_file", source_file), ingested_at=midnight, source_file=F.col("_file")).select(*RAW_CATALOG.columns)
+
+
 def load_catalog_day(spark: SparkSession, elements: DataFrame, day: str, target: str) -> DataFrame | None:
     """Replace the raw catalog table with the pull of ``day``; skip a loaded day.
 
@@ -250,17 +278,7 @@ def load_catalog_day(spark: SparkSession, elements: DataFrame, day: str, target:
         current = read_table_at(spark, target, schema)
         if not current.where(F.to_date("ingested_at") == F.to_date(F.lit(day))).isEmpty():
             return None
-    from ..sources.api import CATALOG_FIELDS
-    batch = elements.where(F.col("day") == F.to_date(F.lit(day))).select(*CATALOG_FIELDS).distinct()
-    midnight = F.to_timestamp(F.lit(day))
-    source_file = F.concat(F.lit(f"marketplace_catalog/dt={day}/catalog_"),
-                           F.date_format(midnight, "yyyyMMdd'T'HHmmss"), F.lit(".json"))
-    now = F.current_timestamp()
-    rows = batch.select(midnight.alias("ingested_at"), "asin", "seller_sku", "title", "brand", "model",
-                        "attributes_json", now.alias("load_at"), load_id(source_file).alias("load_id"),
-                        source_file.alias("source_file"), now.alias("source_ts"),
-                        ingestion_uuid().alias("ingestion_uuid"))
-    staged = rows.checkpoint()
+    staged = catalog_rows(elements, day).checkpoint()
     if staged.isEmpty():
         raise ValueError(f"catalog pull of {day} has no rows")
     replace_table(staged, target)

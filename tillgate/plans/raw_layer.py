@@ -20,9 +20,12 @@ from ..functions.lineage import ingestion_uuid, load_id
 from ..operators.lookups import age_bucket
 from ..operators.quality import duplicate_combinations, duplicate_values, freshness, null_counts, orphans, unaccepted_values
 from ..session import prepare, work_path
-from ..sinks.tables import ensure_table, read_table_at
+from ..sinks.tables import ensure_table, read_table_at, replace_table
+from ..sources.api import order_elements
 from ..sources.tables import read_table
 
+# Tables of rules with a validity of their own: rows loaded long ago still apply, so a day range never cuts them.
+REFERENCE = ("raw_fx_rate", "raw_tax_rule")
 # Lookup seeds loaded as tables.
 SEEDS = ("status_map", "country_region", "fx_rates")
 STANDARD_STATUSES = ("Pending", "Completed", "Cancelled", "Refunded")
@@ -68,16 +71,18 @@ def _day(t: RawTable) -> F.Column:
 
 
 def _write(rows: DataFrame, t: RawTable, path: str) -> None:
-    """Write rows in contract columns, partitioned by their day."""
-    (_conform(rows, t).withColumn("dt", _day(t)).hint("rebalance", "dt")
-     .write.mode("overwrite").partitionBy("dt").parquet(path))
+    """Write rows in contract columns, split by their day and in the order of the table's cluster keys within a day."""
+    replace_table(_conform(rows, t).withColumn("dt", _day(t)), path, ["dt"], sort_by=t.cluster_by)
 
 
 def materialize(spark: SparkSession, root: str, base: str, first_day: str | None = None,
                 last_day: str | None = None) -> dict[str, str]:
-    """Write every contract table under ``base``, for all days or for ``[first_day, last_day]``; returns paths."""
+    """Write every contract table under ``base``, for all days or for ``[first_day, last_day]``; returns paths.
+
+    Reference tables are always loaded whole.
+    """
     from .masters import ingest_webshop_products, ingest_wholesale_accounts
-    from .marketplace import load_catalog_day, load_marketplace_orders, load_order_items
+    from .marketplace import catalog_days, load_catalog_day, load_marketplace_orders, load_order_items
     from .webshop_customers import load_webshop_customers
     from .webshop_orders import load_order_lines, load_webshop_orders
     from ..functions.time import path_day
@@ -99,15 +104,14 @@ def materialize(spark: SparkSession, root: str, base: str, first_day: str | None
     _write(orders.withColumnRenamed("order_id", "amazon_order_id"), contract("raw_amazon_order"), paths["raw_amazon_order"])
     ingest_webshop_products(spark, root, target=paths["raw_shopify_product"], **load_day)
     ingest_wholesale_accounts(spark, root, target=paths["raw_wholesale_account"], **load_day)
-    from .marketplace import catalog_days
     cat = catalog_days(api)
     latest = cat.agg(F.max("day")).first()[0]
     if latest is not None:
         load_catalog_day(spark, cat, latest.isoformat(), paths["raw_amazon_catalog"])
     for name, df in mapped_sources(spark, root).items():
         t = contract(name)
-        rows = _conform(df, t).where(wanted(_day(t)) | F.col(t.day_field).isNull())
-        _write(rows, t, paths[name])
+        rows = _conform(df, t)
+        _write(rows if name in REFERENCE else rows.where(wanted(_day(t)) | F.col(t.day_field).isNull()), t, paths[name])
     for t in TABLES:
         ensure_table(spark, paths[t.name], t.nullable_schema())
     return paths
@@ -189,6 +193,42 @@ def raw_layer_summary(spark: SparkSession, root: str, base: str | None = None) -
     return loaded.join(failing, "table_name")
 
 
+def clustered_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The rows of the raw tables that are searched by key."""
+    from .marketplace import catalog_days, catalog_rows, item_batches, order_item_rows
+    from .webshop_orders import order_line_rows
+
+    api = read_table(spark, root, "api_responses")
+    elements, pulls = order_elements(api), catalog_days(api)
+    latest = pulls.agg(F.max("day")).first()[0]
+    mapped = mapped_sources(spark, root)
+    return {"raw_amazon_order_item": order_item_rows(elements, item_batches(elements).where("reason is null")),
+            "raw_amazon_catalog": catalog_rows(pulls, str(latest)) if latest else catalog_rows(pulls, "1970-01-01"),
+            "raw_amazon_inventory_aged": mapped["raw_amazon_inventory_aged"],
+            "raw_shopify_order_line": order_line_rows(read_table(spark, root, "order_lines")),
+            "raw_pos_receipt": mapped["raw_pos_receipt"]}
+
+
+def cluster_raw_tables(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Store the raw tables that are searched by key split by day and ordered by that key, and report what each day holds.
+
+    A search for one key then reads, of each day, only the row groups whose
+    range of keys holds it.
+    """
+    prepare(spark)
+    base = base or work_path(spark, "clustered_raw")
+    days = []
+    for name, rows in clustered_tables(spark, root).items():
+        t = contract(name)
+        _write(rows, t, f"{base}/{name}")
+        stored_rows = _read(spark, f"{base}/{name}", t)
+        first = F.col(t.cluster_by[0]).cast("string")
+        days.append(stored_rows.groupBy(_day(t).alias("day")).agg(
+            F.count("*").alias("rows"), F.count_distinct(F.struct(*t.cluster_by)).alias("keys"),
+            F.min(first).alias("first_key"), F.max(first).alias("last_key")).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, days)
+
+
 def column_description(t: RawTable, column: str) -> str:
     """A column description derived from the contract."""
     lineage = {"load_at": "Wall-clock time of the load", "load_id": "SHA-256 of the landing object key",

@@ -137,6 +137,15 @@ def backfill_webshop_orders(spark: SparkSession, root: str, first_day: str = "20
     return load_webshop_orders(spark, window, target)
 
 
+def order_line_rows(lines: DataFrame) -> DataFrame:
+    """Order lines in the columns of the raw order-line table, one to one, with the lineage of their drop."""
+    return stamp_lineage(lines.select(
+        F.col("order_item_id").cast("string").alias("id"), F.col("order_id").cast("string").alias("order_id"),
+        F.col("product_id").cast("string").alias("product_id"), F.lit(None).cast("string").alias("variant_id"),
+        "sku", "quantity", F.col("price").cast(RAW_NUMERIC).alias("price"), "drop_file"),
+        ingested_at=path_hour("drop_file"), source_file=F.col("drop_file")).select(*RAW_LINE.columns)
+
+
 def load_order_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Append every line of the drops in ``lines`` to the raw order-line table at ``target``.
 
@@ -147,12 +156,7 @@ def load_order_lines(spark: SparkSession, lines: DataFrame, target: str) -> Data
     require_rows(lines, "order-line input")
     schema = StructType(RAW_LINE.nullable_schema().fields + [StructField("dt", DateType(), True)])
     ensure_table(spark, target, schema, TABLE_PARTITIONS)
-    rows = stamp_lineage(lines.select(
-        F.col("order_item_id").cast("string").alias("id"), F.col("order_id").cast("string").alias("order_id"),
-        F.col("product_id").cast("string").alias("product_id"), F.lit(None).cast("string").alias("variant_id"),
-        "sku", "quantity", F.col("price").cast(RAW_NUMERIC).alias("price"), "drop_file"),
-        ingested_at=path_hour("drop_file"), source_file=F.col("drop_file"))
-    append_partitions(rows.select(*RAW_LINE.columns).withColumn("dt", F.to_date("ingested_at")), target,
+    append_partitions(order_line_rows(lines).withColumn("dt", F.to_date("ingested_at")), target,
                       TABLE_PARTITIONS, sort_by=["order_id"])
     table = read_table_at(spark, target, schema)
     drops = lines.groupBy("drop_file").count()

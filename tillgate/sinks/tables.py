@@ -69,8 +69,15 @@ def clear_loads(table: DataFrame, path: str, loads: DataFrame) -> None:
          .write.mode("overwrite").parquet(f"{path}/dt={r.dt}/load_id={r.load_id}"))
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table at ``path`` with ``df``."""
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+    """Replace the whole table at ``path`` with ``df``.
+
+    With ``sort_by`` the files of a partition hold separate, ordered ranges of these columns.
+    """
+    if sort_by:
+        df = df.repartitionByRange(*partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
+    elif partition_by:
+        df = df.hint("rebalance", *partition_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by).parquet(path))
 
