@@ -53,8 +53,12 @@ def distinct_receipts(receipts: DataFrame) -> DataFrame:
     return receipts.dropDuplicates(["receipt_id"])
 
 
-def channel_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Orders of the four channels in shared columns, before status mapping."""
+def channel_orders(spark: SparkSession, root: str, elements: DataFrame | None = None) -> DataFrame:
+    """Orders of the four channels in shared columns, before status mapping.
+
+    ``elements`` are the unwrapped marketplace order elements, if they are stored already.
+    """
+    elements = order_elements(_t(spark, root, "api_responses")) if elements is None else elements
     lines = unique_lines(_t(spark, root, "order_lines").select(
         "order_id", "order_item_id", "drop_modified_at", "created_at", "customer_id", "currency", "total_price"))
     web = lines.groupBy("order_id").agg(
@@ -62,7 +66,7 @@ def channel_orders(spark: SparkSession, root: str) -> DataFrame:
         F.min(upper_code("currency")).alias("currency"), F.sum("total_price").alias("amount"))
     web = web.select(F.lit("webshop").alias("source_system"), F.col("order_id").cast("string").alias("order_id"),
                      "order_ts", "buyer_id", "currency", "amount", F.lit("paid").alias("raw_status"))
-    mkt = latest_order_versions(order_elements(_t(spark, root, "api_responses")).drop("requested_at"))
+    mkt = latest_order_versions(elements.drop("requested_at"))
     mkt = mkt.select(F.lit("marketplace").alias("source_system"), "order_id", F.col("created_at").alias("order_ts"),
                      F.col("customer_id").alias("buyer_id"), upper_code("currency").alias("currency"),
                      "amount", F.lit("dispatched").alias("raw_status"))
@@ -79,9 +83,9 @@ def channel_orders(spark: SparkSession, root: str) -> DataFrame:
         d.withColumn("amount", F.col("amount").cast(TOTAL)) for d in (web, mkt, store, whole)])
 
 
-def harmonized_orders(spark: SparkSession, root: str) -> DataFrame:
+def harmonized_orders(spark: SparkSession, root: str, elements: DataFrame | None = None) -> DataFrame:
     """One order entity over all channels with a surrogate key and a standard status."""
-    orders = channel_orders(spark, root)
+    orders = channel_orders(spark, root, elements)
     mapped = standard_status(orders, _t(spark, root, "status_map"), F.col("source_system"), F.col("raw_status"))
     key = F.sha2(F.concat(F.col("source_system"), F.lit(":"), F.col("order_id")), 256)
     return mapped.withColumn("order_key", key).select(*HARMONIZED)
@@ -93,32 +97,37 @@ def harmonize_orders(spark: SparkSession, root: str) -> DataFrame:
     return harmonized_orders(spark, root)
 
 
-def _not_cancelled(df: DataFrame) -> DataFrame:
+def not_cancelled(df: DataFrame) -> DataFrame:
     return df.where(~F.col("standard_status").eqNullSafe("Cancelled"))
 
 
-def _with_buyer(df: DataFrame) -> DataFrame:
+def with_buyer(df: DataFrame) -> DataFrame:
     return df.where(~is_blank("buyer_id"))
 
 
-def customer_profile(spark: SparkSession, root: str) -> DataFrame:
+def _harmonized(spark: SparkSession, root: str, orders: DataFrame | None) -> DataFrame:
+    """The harmonized orders, from where they are stored if ``orders`` gives them."""
+    return harmonized_orders(spark, root) if orders is None else orders
+
+
+def customer_profile(spark: SparkSession, root: str, orders: DataFrame | None = None) -> DataFrame:
     """Per buyer and currency: first and last order, orders, channels and lifetime value."""
     prepare(spark)
-    h = _not_cancelled(_with_buyer(harmonized_orders(spark, root)))
+    h = not_cancelled(with_buyer(_harmonized(spark, root, orders)))
     return h.groupBy("buyer_id", "currency").agg(
         F.min("order_ts").alias("first_order_ts"), F.max("order_ts").alias("last_order_ts"),
         F.count(F.lit(1)).alias("orders"), F.count_distinct("source_system").alias("channels"),
         F.sum("amount").cast(TOTAL).alias("lifetime_value"))
 
 
-def base_cohorts(spark: SparkSession, root: str) -> DataFrame:
+def base_cohorts(spark: SparkSession, root: str, orders: DataFrame | None = None) -> DataFrame:
     """Active buyers and orders by first-order month and months since.
 
     Orders are first counted per buyer and month, on the map side, so that even
     the most active buyer brings no more than a row a month to the join.
     """
     prepare(spark)
-    h = _with_buyer(harmonized_orders(spark, root)).select("buyer_id", month_start("order_ts").alias("order_month"))
+    h = with_buyer(_harmonized(spark, root, orders)).select("buyer_id", month_start("order_ts").alias("order_month"))
     months = h.groupBy("buyer_id", "order_month").agg(F.count("*").alias("n"))
     cohort = months.groupBy("buyer_id").agg(F.min("order_month").alias("cohort_month"))
     j = months.join(cohort, "buyer_id").withColumn(
@@ -130,10 +139,10 @@ def base_cohorts(spark: SparkSession, root: str) -> DataFrame:
                                                    "cohort_size")
 
 
-def channel_profile(spark: SparkSession, root: str) -> DataFrame:
+def channel_profile(spark: SparkSession, root: str, orders: DataFrame | None = None) -> DataFrame:
     """Orders, buyers, revenue and cancellations per channel, month and currency."""
     prepare(spark)
-    h = harmonized_orders(spark, root)
+    h = _harmonized(spark, root, orders)
     cancelled = F.col("standard_status").eqNullSafe("Cancelled")
     return h.groupBy("source_system", month_start("order_ts").alias("month"), "currency").agg(
         F.count(F.lit(1)).alias("orders"), F.count_distinct("buyer_id").alias("buyers"),
@@ -144,7 +153,7 @@ def channel_profile(spark: SparkSession, root: str) -> DataFrame:
 def daily_revenue_eur(spark: SparkSession, root: str) -> DataFrame:
     """Daily EUR revenue per channel, each order converted at its day's rate."""
     prepare(spark)
-    h = _not_cancelled(harmonized_orders(spark, root)).withColumn("day", F.to_date("order_ts"))
+    h = not_cancelled(harmonized_orders(spark, root)).withColumn("day", F.to_date("order_ts"))
     c = with_eur_rate(h, _t(spark, root, "fx_rates"), F.col("currency"), F.col("day"))
     c = c.withColumn("amount_eur", to_eur(F.col("amount"), F.col("rate")))
     return c.groupBy("day", "source_system").agg(
@@ -351,7 +360,13 @@ def ingestion_health_daily(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- sales star
 
 
-def sales_star(spark: SparkSession, root: str) -> DataFrame:
+def marketplace_lines(elements: DataFrame) -> DataFrame:
+    """The distinct order elements of each marketplace order's latest version."""
+    elements = elements.drop("requested_at").distinct()
+    return elements.join(latest_order_versions(elements).select("order_id", "response_id"), ["order_id", "response_id"])
+
+
+def sales_star(spark: SparkSession, root: str, elements: DataFrame | None = None) -> DataFrame:
     """The sales fact keyed to buyer, product, channel and date dimensions.
 
     Web-shop and marketplace facts are at line grain with a product (each
@@ -366,9 +381,7 @@ def sales_star(spark: SparkSession, root: str) -> DataFrame:
         F.col("order_item_id").cast("string").alias("line_id"), F.col("created_at").alias("order_ts"),
         strip_text("customer_id").alias("buyer_id"), "product_id", "quantity",
         F.col("total_price").alias("amount"), upper_code("currency").alias("currency"))
-    elements = order_elements(_t(spark, root, "api_responses")).drop("requested_at").distinct()
-    latest = latest_order_versions(elements).select("order_id", "response_id")
-    mkt = elements.join(latest, ["order_id", "response_id"]).select(
+    mkt = marketplace_lines(order_elements(_t(spark, root, "api_responses")) if elements is None else elements).select(
         F.lit("marketplace").alias("source_system"), "order_id", F.col("order_item_id").alias("line_id"),
         F.col("created_at").alias("order_ts"), F.col("customer_id").alias("buyer_id"), "product_id", "quantity",
         F.col("total_price").alias("amount"), upper_code("currency").alias("currency"))
