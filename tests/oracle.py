@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("order_lines", "api_responses", "customer_feed", "customer_master", "account_master", "product_master",
-          "pos_receipts", "wholesale_orders", "inventory_aged", "fx_rates", "status_map", "country_region", "product_tax", "tax_rules")
+          "pos_receipts", "wholesale_orders", "inventory_aged", "fx_rates", "status_map", "country_region", "product_tax", "tax_rules",
+          "api_requests", "api_recordings")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

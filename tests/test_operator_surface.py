@@ -14,7 +14,6 @@ from tillgate.operators.columns import MissingColumnsError, fill_missing_columns
 from tillgate.operators.dedupe import latest_per_key
 from tillgate.sinks.exports import write_ndjson_export
 from tillgate.sinks.tables import partition_row_count
-from tillgate.sources.api import fetch_responses
 from tillgate.sources.feeds import load_csv, load_ndjson, load_seed
 
 
@@ -78,18 +77,6 @@ def test_seed_must_exist_and_have_rows(spark, scratch):
         load_seed(spark, f"{scratch}/empty", st)
 
 
-def test_fetch_on_executors_with_injected_transport(spark):
-    def transport(url):
-        return (502, "down") if url.endswith("/bad") else (200, '{"data": [] , "url": "' + url + '"}')
-    reqs = spark.createDataFrame([(i, f"api/orders/{i}") for i in range(20)], "request_id long, url string")
-    got = fetch_responses(reqs.repartition(4), transport).collect()
-    assert len(got) == 20 and {r.status_code for r in got} == {200}
-    bad = spark.createDataFrame([(1, "api/bad")], "request_id long, url string")
-    with pytest.raises(Exception, match="502"):
-        fetch_responses(bad, transport).collect()
-    assert fetch_responses(bad, transport, fail_on_error=False).first().status_code == 502
-
-
 def test_partition_row_count(spark, scratch):
     df = spark.createDataFrame([(1, dt.date(2026, 3, 1)), (2, dt.date(2026, 3, 1)), (3, dt.date(2026, 3, 2))],
                                "x long, dt date")

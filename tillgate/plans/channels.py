@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import TOTAL
@@ -327,36 +327,63 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
         F.max("lag").alias("max_lag_hours"))
 
 
-def ingestion_health_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Per feed and day: batches seen, loaded and rejected, and rows loaded."""
+def feed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Every batch of the hourly feeds: ``feed``, ``start`` of its interval, ``rows`` it loaded, and whether it was rejected."""
     from ..sources.api import classify_responses
     from .marketplace import order_batches
     from .webshop_customers import customer_rows
     from .webshop_orders import order_headers
-    prepare(spark)
     lines = _t(spark, root, "order_lines")
     headers = order_headers(lines).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     drops = lines.select(F.col("drop_file").alias("source_file")).distinct()
     web = (drops.join(headers, "source_file", "left")
-           .select(F.lit("webshop_orders").alias("feed"), F.to_date(path_hour("source_file")).alias("day"),
+           .select(F.lit("webshop_orders").alias("feed"), path_hour("source_file").alias("start"),
                    F.coalesce("rows", F.lit(0)).alias("rows"), F.lit(False).alias("rejected")))
     crow = customer_rows(_t(spark, root, "customer_feed")).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("id").isNull()).alias("bad"))
-    cust = crow.select(F.lit("webshop_customers").alias("feed"), F.to_date(path_hour("source_file")).alias("day"),
+    cust = crow.select(F.lit("webshop_customers").alias("feed"), path_hour("source_file").alias("start"),
                        F.when(F.col("bad") > 0, 0).otherwise(F.col("rows")).alias("rows"),
                        (F.col("bad") > 0).alias("rejected"))
     api = _t(spark, root, "api_responses").where(F.col("endpoint") == "orders")
     outcomes = classify_responses(api).select("response_id", "requested_at", "outcome")
     loaded = order_batches(order_elements(api)).groupBy("response_id").agg(F.count(F.lit(1)).alias("rows"))
     mkt = (outcomes.join(loaded, "response_id", "left")
-           .select(F.lit("marketplace_orders").alias("feed"), F.to_date("requested_at").alias("day"),
+           .select(F.lit("marketplace_orders").alias("feed"), F.col("requested_at").alias("start"),
                    F.coalesce("rows", F.lit(0)).alias("rows"), (F.col("outcome") != "ok").alias("rejected")))
-    b = web.unionByName(cust).unionByName(mkt)
-    return b.groupBy("feed", "day").agg(
+    return web.unionByName(cust).unionByName(mkt)
+
+
+def ingestion_health_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and day: batches seen, loaded and rejected, and rows loaded."""
+    prepare(spark)
+    return feed_batches(spark, root).groupBy("feed", F.to_date("start").alias("day")).agg(
         F.count(F.lit(1)).alias("batches"), F.count_if(F.col("rows") > 0).alias("loaded"),
         F.count_if("rejected").alias("rejected"), F.sum("rows").cast("bigint").alias("rows_loaded"))
 
 
+def missed_load_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken runs of hours in which a feed loaded nothing, between its first and its last batch.
+
+    ``gap_end`` is the hour after the run, and ``empty_batches`` counts the
+    batches that came in it.  Hours are counted from the batches, so that only
+    one row per feed and loaded hour is put in order.
+    """
+    prepare(spark)
+    hours = feed_batches(spark, root).where("start is not null").groupBy("feed", F.date_trunc("hour", "start").alias("hour")).agg(
+        F.max(F.col("rows") > 0).alias("loaded"), F.count("*").alias("batches")).checkpoint()
+    span = hours.groupBy("feed").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    # Every loaded hour ends a run of missed ones, as does the hour after the last batch.
+    one = F.expr("INTERVAL 1 HOUR")
+    ends = hours.where("loaded").select("feed", "hour").unionByName(span.select("feed", (F.col("last") + one).alias("hour")))
+    order = Window.partitionBy("feed").orderBy("hour")
+    runs = ends.join(span, "feed").select(
+        "feed", F.coalesce(F.lag("hour").over(order) + one, F.col("first")).alias("gap_start"), F.col("hour").alias("gap_end")).where("gap_start < gap_end")
+    empty = hours.where("not loaded").alias("e")
+    in_run = (F.col("e.feed") == F.col("r.feed")) & (F.col("e.hour") >= F.col("gap_start")) & (F.col("e.hour") < F.col("gap_end"))
+    return (runs.alias("r").join(empty, in_run, "left").groupBy("r.feed", "gap_start", "gap_end").agg(F.coalesce(F.sum("batches"), F.lit(0)).alias("empty_batches"))
+            .select("feed", "gap_start", "gap_end", hours_between("gap_end", "gap_start").cast("bigint").alias("hours"), "empty_batches"))
+
+
 # ---------------------------------------------------------------- sales star
 
 
@@ -643,27 +670,42 @@ FROM b GROUP BY feed, arrival_day
 """
 
 
-INGESTION_HEALTH_SQL = r"""
+_BATCHES_SQL = r"""
 WITH drops AS (SELECT DISTINCT drop_file FROM order_lines),
 h AS (SELECT drop_file, count(*) AS n FROM (
         SELECT DISTINCT drop_file, order_id, created_at, processed_at, currency, customer_id, is_b2b FROM order_lines
         WHERE order_id IS NOT NULL AND created_at IS NOT NULL AND processed_at IS NOT NULL
           AND currency IS NOT NULL AND customer_id IS NOT NULL AND is_b2b IS NOT NULL) GROUP BY drop_file),
-web AS (SELECT 'webshop_orders' AS feed, CAST(regexp_extract(d.drop_file, 'dt=(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS day,
+web AS (SELECT 'webshop_orders' AS feed, CAST(regexp_extract(d.drop_file, 'dt=(\d{4}-\d{2}-\d{2})', 1) || ' ' || regexp_extract(d.drop_file, 'hr=(\d{2})', 1) || ':00:00' AS TIMESTAMP) AS start,
                coalesce(h.n, 0) AS rows, false AS rejected
         FROM drops d LEFT JOIN h ON h.drop_file = d.drop_file),
 c AS (SELECT drop_file, count(*) AS n, count(*) FILTER (WHERE """ + clean_text_sql("id") + r""" IS NULL) AS bad
       FROM customer_feed GROUP BY drop_file),
-cust AS (SELECT 'webshop_customers' AS feed, CAST(regexp_extract(drop_file, 'dt=(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS day,
+cust AS (SELECT 'webshop_customers' AS feed, CAST(regexp_extract(drop_file, 'dt=(\d{4}-\d{2}-\d{2})', 1) || ' ' || regexp_extract(drop_file, 'hr=(\d{2})', 1) || ':00:00' AS TIMESTAMP) AS start,
                 CASE WHEN bad > 0 THEN 0 ELSE n END AS rows, bad > 0 AS rejected FROM c),
 o AS (SELECT * FROM (""" + _OUTCOMES_SQL + r""") WHERE endpoint = 'orders'),
 l AS (SELECT response_id, count(*) AS n FROM (
         SELECT DISTINCT response_id, order_id, customer_id, created_at, processed_at, currency, total_price, is_b2b
         FROM (""" + _ELEMENTS_SQL + r""")) GROUP BY response_id),
-mkt AS (SELECT 'marketplace_orders' AS feed, CAST(o.requested_at AS DATE) AS day, coalesce(l.n, 0) AS rows,
-               o.outcome <> 'ok' AS rejected FROM o LEFT JOIN l ON l.response_id = o.response_id),
-b AS (SELECT * FROM web UNION ALL SELECT * FROM cust UNION ALL SELECT * FROM mkt)
-SELECT feed, day, count(*) AS batches, count(*) FILTER (WHERE rows > 0) AS loaded,
+mkt AS (SELECT 'marketplace_orders' AS feed, o.requested_at AS start, coalesce(l.n, 0) AS rows,
+               o.outcome <> 'ok' AS rejected FROM o LEFT JOIN l ON l.response_id = o.response_id)
+SELECT * FROM web UNION ALL SELECT * FROM cust UNION ALL SELECT * FROM mkt
+"""
+
+INGESTION_HEALTH_SQL = r"""
+WITH b AS (""" + _BATCHES_SQL + r""")
+SELECT feed, CAST(start AS DATE) AS day, count(*) AS batches, count(*) FILTER (WHERE rows > 0) AS loaded,
        count(*) FILTER (WHERE rejected) AS rejected, CAST(sum(rows) AS BIGINT) AS rows_loaded
-FROM b GROUP BY feed, day
+FROM b GROUP BY ALL
+"""
+
+MISSED_LOAD_HOURS_SQL = r"""
+WITH b AS (""" + _BATCHES_SQL + r"""),
+h AS (SELECT feed, date_trunc('hour', start) AS hour, bool_or(rows > 0) AS loaded, count(*) AS batches FROM b GROUP BY ALL),
+s AS (SELECT feed, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM h GROUP BY feed),
+m AS (SELECT s.feed, s.hour, coalesce(h.batches, 0) AS batches FROM s LEFT JOIN h ON h.feed = s.feed AND h.hour = s.hour
+      WHERE NOT coalesce(h.loaded, false)),
+g AS (SELECT *, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY feed ORDER BY hour) AS island FROM m)
+SELECT feed, min(hour) AS gap_start, max(hour) + INTERVAL 1 HOUR AS gap_end, count(*) AS hours, CAST(sum(batches) AS BIGINT) AS empty_batches
+FROM g GROUP BY feed, island
 """

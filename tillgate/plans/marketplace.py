@@ -7,6 +7,8 @@ drops, all batches run in one job with the response id in every grouping key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -22,6 +24,7 @@ from ..sinks.exports import land_ndjson
 from ..sinks.tables import (append_partitions, assert_loaded, clear_loads, ensure_table, path_exists,
                             read_table_at, replace_table)
 from ..sources.api import CATALOG_FIELDS, catalog_elements, classify_responses, order_elements
+from ..sources.fetch import fetch_pages, from_recordings
 from ..sources.tables import read_table
 
 LINE_COLUMNS = ("order_id", "customer_id", "created_at", "processed_at", "currency", "total_price", "is_b2b")
@@ -45,6 +48,16 @@ def classify_api_responses(spark: SparkSession, root: str) -> DataFrame:
     return c.select("response_id", "endpoint", "requested_at", "status_code", "outcome", "elements")
 
 
+def fetch_api_responses(spark: SparkSession, root: str, ask: Callable[[DataFrame], DataFrame] | None = None, fail_on_error: bool = False) -> DataFrame:
+    """Fetch all requested order and catalog pages and return them as API responses, with the outcome of each.
+
+    ``ask`` gets the answers, such as :func:`over_http` (default: recorded answers).
+    """
+    prepare(spark)
+    pages = fetch_pages(read_table(spark, root, "api_requests"), ask or from_recordings(read_table(spark, root, "api_recordings")), fail_on_error=fail_on_error)
+    return pages.select("request_id", "endpoint", "requested_at", "url", "status_code", "elapsed_ms", "outcome", "elements", "body")
+
+
 def unwrap_order_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per element of every usable order response."""
     prepare(spark)
@@ -356,6 +369,22 @@ SELECT response_id, requested_at AT TIME ZONE 'UTC' AS requested_at, order_id,
 FROM t
 """
 
+FETCHED_PAGES_SQL = r"""
+WITH p AS (
+  SELECT r.*, a.status_code, a.elapsed_ms, a.url IS NOT NULL AS found, a.elapsed_ms > 30000 AS late, a.body
+  FROM api_requests r LEFT JOIN api_recordings a ON a.url = r.url),
+c AS (
+  SELECT *, CASE WHEN NOT found THEN 'no_answer' WHEN late THEN 'timeout' WHEN status_code IS NULL THEN 'broken'
+                 WHEN status_code >= 400 THEN 'http_error' WHEN NOT coalesce(json_valid(body), false) THEN 'invalid_json'
+                 WHEN json_type(body) <> 'OBJECT' OR NOT json_exists(body, '$.data') THEN 'missing_data'
+                 WHEN json_type(body, '$.data') <> 'ARRAY' THEN 'not_a_list'
+                 WHEN json_array_length(body, '$.data') = 0 THEN 'empty' ELSE 'ok' END AS outcome FROM p)
+SELECT request_id, endpoint, requested_at AT TIME ZONE 'UTC' AS requested_at, url, status_code, elapsed_ms, outcome,
+       CASE WHEN outcome IN ('ok', 'empty') THEN CAST(json_array_length(body, '$.data') AS BIGINT) END AS elements,
+       CASE WHEN NOT late AND status_code IS NOT NULL THEN body END AS body
+FROM c
+"""
+
 DISTINCT_LINES_SQL = r"""
 WITH e AS (""" + ORDER_ELEMENTS_SQL + r""")
 SELECT DISTINCT order_id, customer_id, created_at, processed_at, currency, total_price, is_b2b FROM e

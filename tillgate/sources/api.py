@@ -1,4 +1,4 @@
-"""Marketplace API responses: classification, envelope unwrapping and fetching.
+"""Marketplace API responses: classification, envelope unwrapping.
 
 A stored response body is ``{"metadata": {...}, "data": [element, ...]}``.
 Bodies are parsed once into a VARIANT (``try_parse_json``), which tells
@@ -8,11 +8,8 @@ without any Python on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType)
 
 from ..functions.json import parse_json
 from ..functions.money import try_amount
@@ -97,49 +94,3 @@ def order_elements(responses: DataFrame) -> DataFrame:
 def catalog_elements(responses: DataFrame) -> DataFrame:
     """One text row per element of the usable catalog responses."""
     return _elements(responses, "catalog", CATALOG_FIELDS, ["response_id", "requested_at"])
-
-
-# ----------------------------------------------------------------- fetching
-
-FETCH_SCHEMA = StructType([
-    StructField("request_id", LongType()), StructField("url", StringType()),
-    StructField("status_code", IntegerType()), StructField("body", StringType()),
-])
-
-
-def http_transport(timeout: float = 30.0, headers: dict | None = None) -> Callable[[str], tuple[int, str]]:
-    """A transport doing an HTTP GET with a timeout; returns ``(status, body)``."""
-    def get(url: str) -> tuple[int, str]:
-        import urllib.error
-        import urllib.request
-        req = urllib.request.Request(url, headers=headers or {})
-        try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
-    return get
-
-
-def fetch_responses(requests: DataFrame, transport: Callable[[str], tuple[int, str]],
-                    fail_on_error: bool = True) -> DataFrame:
-    """Fetch one page per request row (``request_id``, ``url``) on the executors.
-
-    Requests are spread over the cluster's tasks; each task calls
-    ``transport`` for its rows.  A transport error, or a status of 400 or more
-    when ``fail_on_error`` is set, fails the task and so the job.  Land the
-    result before use: a fetch is not repeatable.
-    """
-    def run(batches: Iterator) -> Iterator:
-        import pandas as pd
-        for pdf in batches:
-            statuses, bodies = [], []
-            for url in pdf["url"]:
-                status, body = transport(url)
-                if fail_on_error and status >= 400:
-                    raise RuntimeError(f"GET {url} returned {status}")
-                statuses.append(status)
-                bodies.append(body)
-            yield pd.DataFrame({"request_id": pdf["request_id"], "url": pdf["url"],
-                                "status_code": pd.Series(statuses, dtype="int32"), "body": bodies})
-    return requests.select("request_id", "url").mapInPandas(run, FETCH_SCHEMA)
