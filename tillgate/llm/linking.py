@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -43,18 +44,21 @@ def bucket_links(rows: DataFrame, similar: Callable[[np.ndarray], Callable[[int,
     ``rows`` has ``bucket`` (bigint), ``node`` (bigint) and ``item`` (what
     ``similar`` compares), each node once per bucket.  Buckets of one node cost
     no more than a count.  A bucket of more than ``PART`` nodes is cut into
-    parts by a hash of the node, and each pair of parts is a group of its own,
-    so no task ever gathers a bucket of unbounded size and no pair is skipped.
+    parts by a hash of the node, and every pair of parts is sent to a task by
+    itself, so no task ever gathers a bucket of unbounded size and no pair is
+    skipped.
     """
     shared = stored(rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "bucket-sizes")
-    parts = F.ceil(F.col("members") / PART).cast("int")
-    part = F.pmod(F.xxhash64("node"), parts).cast("int")
-    dealt = (rows.join(shared, "bucket")
-             .select("bucket", "node", "item", part.alias("part"),
-                     F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-             .groupBy("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-             .agg(F.collect_list("node").alias("nodes"), F.collect_list("item").alias("items"))
-             .where(F.size("nodes") > 1))
+    large = shared.where(F.col("members") > PART)
+    dealt = rows.join(shared.where(F.col("members") <= PART), "bucket").select("bucket", "node", "item", F.lit(0).alias("low"), F.lit(0).alias("high"))
+    groups = [dealt]
+    if not large.isEmpty():
+        parts = F.ceil(F.col("members") / PART).cast("int")
+        part = F.pmod(F.xxhash64("node"), parts).cast("int")
+        split = rows.join(large, "bucket").select("bucket", "node", "item", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+        groups.append(split.select("bucket", "node", "item", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+                      # By all three, as rows that the join left sorted by bucket would else stay in one task.
+                      .repartition("bucket", "low", "high"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -65,4 +69,8 @@ def bucket_links(rows: DataFrame, similar: Callable[[np.ndarray], Callable[[int,
                     b.append(nodes[j])
             yield pd.DataFrame({"a": pd.Series(a, dtype="int64"), "b": pd.Series(b, dtype="int64")})
 
-    return dealt.select("nodes", "items").mapInPandas(compare, "a bigint, b bigint")
+    def links(rows: DataFrame) -> DataFrame:
+        gathered = rows.groupBy("bucket", "low", "high").agg(F.collect_list("node").alias("nodes"), F.collect_list("item").alias("items"))
+        return gathered.where(F.size("nodes") > 1).select("nodes", "items").mapInPandas(compare, "a bigint, b bigint")
+
+    return reduce(DataFrame.unionAll, map(links, groups))
