@@ -77,3 +77,21 @@ def test_failed_micro_batch_is_replayed_without_duplicates(spark, small_root, sc
     from tillgate.sinks.tables import read_table_at
     out = read_table_at(spark, target, webshop_orders.raw_order_schema())
     assert _rows(out, ORDER_FIXED) == _rows(webshop_orders.order_headers(lines), ORDER_FIXED)
+
+
+def test_customer_history_is_the_same_for_every_order_of_drops(spark, scratch):
+    # Made-up drops: (hour of the drop, id, time of the row, email).  The later ones split a version, join two, and replace a row.
+    said = [(1, "c1", 1, "a"), (1, "c1", 5, "a"), (1, "c2", 1, "x"), (2, "c1", 3, "b"), (3, "c1", 3, "a"), (4, "c1", 2, "c"), (4, "c1", 4, None),
+            (5, None, 1, "a"), (5, "c3", None, "a"), (5, "c1", 5, "a")]
+    rows = [(i, email, "true", None, f"2026-04-01T0{at}:00:00Z" if at else "soon", f"dt=2026-04-02/hr=0{hour}/drop.csv", hour) for hour, i, at, email in said]
+    feed = spark.createDataFrame(rows, "id string, email string, verified_email string, addresses_json string, source_ts string, drop_file string, hour int").select(
+        "*", F.lit(None).cast("string").alias("session_id"), F.timestamp_seconds("hour").alias("drop_modified_at")).drop("hour")
+    drop = F.regexp_extract("drop_file", r"hr=(\d+)", 1).cast("int")
+    runs = []
+    for n, order in enumerate([[(1, 2, 3, 4, 5)], [(1,), (2,), (3, 4), (5,), (1, 2)], [(5, 4), (3,), (2, 1)]]):
+        for part in order:
+            out = incremental.stream_customer_versions(spark, feed.where(drop.isin(*part)), f"{scratch}/{n}", files_per_batch=1)
+        runs.append(sorted((r.id, r.valid_from.hour, r.valid_to and r.valid_to.hour, r.is_current, r.email) for r in out.collect()))
+    assert runs[0] == runs[1] == runs[2] == [
+        ("c1", 1, 2, False, "a"), ("c1", 2, 3, False, "c"), ("c1", 3, 4, False, "a"), ("c1", 4, 5, False, None), ("c1", 5, None, True, "a"),
+        ("c2", 1, None, True, "x")]

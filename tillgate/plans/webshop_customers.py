@@ -457,3 +457,16 @@ c AS (SELECT x AS buyer_id, min(y) AS identity_id FROM r GROUP BY x),
 s AS (SELECT identity_id, count(*) AS group_size FROM c GROUP BY identity_id)
 SELECT c.buyer_id, c.identity_id, s.group_size FROM c JOIN s ON s.identity_id = c.identity_id
 """
+
+CUSTOMER_VERSIONS_SQL = r"""
+WITH c AS (""" + _CLEANED_FEED_SQL + r"""),
+r AS (SELECT *, row_number() OVER (PARTITION BY id, source_ts ORDER BY ingested_at DESC, drop_modified_at DESC NULLS LAST,
+             email DESC NULLS LAST, addresses_json DESC NULLS LAST, verified_email DESC) AS n
+      FROM c WHERE id IS NOT NULL AND source_ts IS NOT NULL),
+m AS (SELECT *, {'e': email, 'v': verified_email, 'a': addresses_json} AS said FROM r WHERE n = 1),
+s AS (SELECT *, row_number() OVER w = 1 OR said IS DISTINCT FROM lag(said) OVER w AS starts FROM m
+      WINDOW w AS (PARTITION BY id ORDER BY source_ts))
+SELECT id, source_ts AS valid_from, lead(source_ts) OVER v AS valid_to, lead(source_ts) OVER v IS NULL AS is_current,
+       email, verified_email, addresses_json
+FROM s WHERE starts WINDOW v AS (PARTITION BY id ORDER BY source_ts)
+"""

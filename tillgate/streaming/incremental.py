@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.money import TOTAL
+from ..operators.history import change_versions
 from ..session import prepare, work_path
 from ..sinks.tables import ensure_table, path_exists, read_table_at
 from ..sources.tables import read_table
@@ -189,6 +190,74 @@ def stream_hourly_order_counts(spark: SparkSession, root: str, files_per_batch:
                                 work or work_path(spark, "stream_hourly_orders"), files_per_batch)
 
 
+# -------------------------------------------------------- stored history
+
+
+def newest_per_moment(rows: DataFrame) -> DataFrame:
+    """The row that counts per customer id and source time: the last ingested one, and of those the greatest."""
+    return rows.groupBy("id", "source_ts").agg(F.max("row").alias("row"))
+
+
+def customer_moments(feed: DataFrame) -> DataFrame:
+    """What the feed says of each customer at each source time."""
+    from ..plans.webshop_customers import cleaned_feed
+    rows = cleaned_feed(feed).where("id is not null and source_ts is not null")
+    return newest_per_moment(rows.select("id", "source_ts", F.struct(
+        "ingested_at", "drop_modified_at", "email", "addresses_json", "verified_email").alias("row")))
+
+
+def customer_versions(moments: DataFrame) -> DataFrame:
+    """One row per version of a customer: consecutive moments with equal email, verified flag and address."""
+    fields = ("email", "verified_email", "addresses_json")
+    versions = change_versions(moments, key=["id"], order=[F.col("source_ts")], value=F.struct(*(F.col(f"row.{f}") for f in fields)))
+    return versions.select("id", "valid_from", F.col("next_from").alias("valid_to"), F.col("next_from").isNull().alias("is_current"), "value.*")
+
+
+def stream_customer_versions(spark: SparkSession, feed: DataFrame, work: str, files_per_batch: int = 8) -> DataFrame:
+    """Maintain the history of every customer as drops stream in, in any order.
+
+    A late row can split a version, join two or move a boundary, so the moments
+    behind the versions are stored as well.  A micro-batch adds its moments and
+    writes the history of the customers it names anew, both to partitions of
+    its own; nothing stored earlier is rewritten, and a replayed batch replaces
+    its own partitions.  A customer's history is the one that the last batch
+    naming that customer wrote.
+    """
+    landing, moments_path, history_path = (f"{work}/{part}" for part in ("landing", "moments", "history"))
+    schema = land_drop_files(feed, landing)
+    number = F.lit(0).cast("bigint").alias("batch")
+    moments_shape = customer_moments(feed).select("*", number).schema
+    history_shape = StructType.fromDDL("id string, valid_from timestamp, valid_to timestamp, is_current boolean, email string, "
+                                       "verified_email boolean, addresses_json string, batch bigint")
+    ensure_table(spark, moments_path, moments_shape, ["batch"])
+    ensure_table(spark, history_path, history_shape, ["batch"])
+
+    def write(rows: DataFrame, path: str, batch_id: int) -> None:
+        (rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write(customer_moments(batch), moments_path, batch_id)
+        moments = read_table_at(batch.sparkSession, moments_path, moments_shape)
+        named = moments.where(F.col("batch") == batch_id).select("id").distinct()
+        write(customer_versions(newest_per_moment(moments.join(named, "id", "left_semi"))), history_path, batch_id)
+
+    run_stream(spark, landing, schema, f"{work}/checkpoint", handle, files_per_batch)
+    history = read_table_at(spark, history_path, history_shape)
+    last = history.groupBy("id").agg(F.max("batch").alias("batch"))
+    return history.join(last, ["id", "batch"], "left_semi").drop("batch")
+
+
+def stream_customer_history(spark: SparkSession, root: str, files_per_batch: int = 8, work: str | None = None) -> DataFrame:
+    """Type-2 history of customers' email, verified flag and address, kept up to date as drops stream in.
+
+    A run on an earlier ``work`` folder goes on from it.
+    """
+    prepare(spark)
+    return stream_customer_versions(spark, read_table(spark, root, "customer_feed"),
+                                    work or work_path(spark, "stream_customer_history"), files_per_batch)
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 HOURLY_ORDER_COUNTS_SQL = r"""
