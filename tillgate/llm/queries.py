@@ -55,6 +55,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
         (~F.col("passes_base")).alias("base_failed"), "kept", "failed")
 
 
+def document_rule_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Per quality rule, the documents that fail it, and those that only this rule rejects."""
+    return quality_ledger.ablation(quality_ledger.measure(table(spark, root, "documents")), "v1")
+
+
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with other numbers, names or units."""
     return decontamination.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
