@@ -20,6 +20,7 @@ from ..functions.time import landing_key, purchase_date
 from ..operators.buyers import buyer_name_by_flag as _name_by_flag, resolve_buyer
 from ..operators.history import change_versions
 from ..session import prepare, work_path
+from ..sinks.erasure import hide_erased
 from ..sinks.exports import land_ndjson
 from ..sinks.tables import (append_partitions, assert_loaded, clear_loads, ensure_table, path_exists,
                             read_table_at, replace_table)
@@ -106,9 +107,14 @@ def report_rejects(rejects: DataFrame, path: str) -> None:
     append_partitions(rejects.withColumn("dt", F.to_date("requested_at")), path, ["dt", "response_id"])
 
 
-def marketplace_order_rows(batches: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Batch rows enriched with buyers and mapped to the raw marketplace order columns."""
+def marketplace_order_rows(batches: DataFrame, customers: DataFrame, accounts: DataFrame, target: str | None = None) -> DataFrame:
+    """Batch rows enriched with buyers and mapped to the raw marketplace order columns.
+
+    Buyers erased from the table at ``target`` stay erased.
+    """
     enriched = resolve_buyer(batches, customers, accounts, key="customer_id")
+    if target is not None:
+        enriched = hide_erased(enriched, target, "customer_id", ["buyer_name", "buyer_email", "shipping_address_json"])
     source_file = batch_key()
     now = F.current_timestamp()
     return enriched.select(
@@ -144,7 +150,7 @@ def load_marketplace_orders(spark: SparkSession, api: DataFrame, customers: Data
     rejected = classify_responses(api.where(F.col("endpoint") == "orders")).where(F.col("outcome") != "ok").select(
         "response_id", "endpoint", "requested_at", "status_code", "outcome").checkpoint()
     report_rejects(rejected, f"{target}_rejected")
-    rows = marketplace_order_rows(order_batches(order_elements(api), grain), customers, accounts).checkpoint()
+    rows = marketplace_order_rows(order_batches(order_elements(api), grain), customers, accounts, target).checkpoint()
     land_ndjson(rows.withColumns({"dt": F.to_date("ingested_at"), "hr": F.date_format("ingested_at", "HH")}),
                 f"{target}_landing/marketplace_orders", ["dt", "hr", "load_id"])
     schema = raw_marketplace_schema(rows)

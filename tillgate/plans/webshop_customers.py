@@ -20,6 +20,7 @@ from ..operators.columns import require_columns
 from ..operators.history import change_versions
 from ..operators.identity import connected_components
 from ..session import prepare, stored, work_path
+from ..sinks.erasure import hide_erased
 from ..sinks.tables import (append_partitions, assert_loaded, ensure_table, path_exists, read_table_at,
                             replace_table, require_rows)
 from ..sources.tables import read_table
@@ -83,7 +84,7 @@ def load_webshop_customers(spark: SparkSession, feed: DataFrame, target: str,
     and load nothing.  Loading a drop again replaces its earlier load.
     """
     require_rows(feed, "customer drop input")
-    rows = customer_rows(feed).checkpoint()
+    rows = hide_erased(customer_rows(feed), target, "id", ["id", "email", "addresses_json"]).checkpoint()
     good, rejected = split_rejected(rows)
     rejected_path = f"{target}_rejected"
     ensure_table(spark, rejected_path, RAW_CUSTOMER.nullable_schema(), ["load_id"])

@@ -25,6 +25,7 @@ from ..operators.dedupe import latest_per_key_by_max
 from ..operators.rollup import ORDER_KEYS, rollup_order_lines as _rollup
 from ..operators.topk import top_k_per_group
 from ..session import prepare, work_path
+from ..sinks.erasure import hide_erased
 from ..sinks.tables import (append_partitions, assert_loaded, clear_loads, ensure_table, read_table_at,
                             require_rows, rows_per_load)
 from ..sources.tables import read_table
@@ -98,7 +99,7 @@ def load_webshop_orders(spark: SparkSession, lines: DataFrame, target: str) -> D
     require_rows(lines, "order-line input")
     schema = raw_order_schema()
     ensure_table(spark, target, schema, TABLE_PARTITIONS)
-    staged = order_headers(lines).withColumn("dt", F.to_date("ingested_at"))
+    staged = hide_erased(order_headers(lines), target, "customer_id", ["customer_id"]).withColumn("dt", F.to_date("ingested_at"))
     append_partitions(staged, target, TABLE_PARTITIONS, sort_by=["id"])
     table = read_table_at(spark, target, schema)
     drops = lines.groupBy("drop_file").agg(F.count_if(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in ORDER_KEYS])).alias("n"))
