@@ -274,3 +274,12 @@ def test_every_sale_finds_its_dimension_members(spark, small_root):
     assert dimensions.missing_members(channels.sales_star(spark, small_root), tables) == {}
     tables["channel"] = tables["channel"].where("member_key != 'DTC'")
     assert dimensions.missing_members(channels.sales_star(spark, small_root), tables) == {"channel": 1}
+
+
+def test_nulls_are_counted_while_a_load_is_written(spark, small_root, scratch):
+    day = F.regexp_extract("drop_file", r"dt=(\d{4}-\d{2}-\d{2})", 1)
+    lines = read_table(spark, small_root, "order_lines").where(day < "2026-03-04").withColumn("sku", F.when(F.col("order_item_id") % 3 != 0, F.col("sku")))
+    counts = webshop_orders.write_order_lines(spark, lines, scratch + "/lines")
+    table = spark.read.parquet(scratch + "/lines")
+    assert 0 < counts["sku"] < counts["*"] == lines.count()
+    assert counts == table.agg(F.count("*").alias("*"), *(F.count_if(F.col(c).isNull()).alias(c) for c in webshop_orders.RAW_LINE.columns)).first().asDict()

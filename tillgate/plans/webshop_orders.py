@@ -154,12 +154,8 @@ def load_order_lines(spark: SparkSession, lines: DataFrame, target: str) -> Data
     drop's lines share the ``load_id`` of its order headers, and loading the
     drop again replaces them.
     """
-    require_rows(lines, "order-line input")
-    schema = StructType(RAW_LINE.nullable_schema().fields + [StructField("dt", DateType(), True)])
-    ensure_table(spark, target, schema, TABLE_PARTITIONS)
-    append_partitions(order_line_rows(lines).withColumn("dt", F.to_date("ingested_at")), target,
-                      TABLE_PARTITIONS, sort_by=["order_id"])
-    table = read_table_at(spark, target, schema)
+    write_order_lines(spark, lines, target)
+    table = read_table_at(spark, target, raw_line_schema())
     drops = lines.groupBy("drop_file").count()
     loads = drops.select(load_id("drop_file").alias("load_id"), path_day("drop_file").alias("day")).checkpoint()
     first, last = loads.agg(F.min("day"), F.max("day")).first()
@@ -167,6 +163,29 @@ def load_order_lines(spark: SparkSession, lines: DataFrame, target: str) -> Data
     return table.select(*RAW_LINE.columns)
 
 
+def raw_line_schema() -> StructType:
+    return StructType(RAW_LINE.nullable_schema().fields + [StructField("dt", DateType(), True)])
+
+
+def write_order_lines(spark: SparkSession, lines: DataFrame, target: str) -> dict[str, int]:
+    """Write the drops in ``lines`` to the raw order-line table; returns its rows (``*``) and the nulls per column, counted meanwhile."""
+    require_rows(lines, "order-line input")
+    ensure_table(spark, target, raw_line_schema(), TABLE_PARTITIONS)
+    return append_partitions(order_line_rows(lines).withColumn("dt", F.to_date("ingested_at")), target,
+                             TABLE_PARTITIONS, sort_by=["order_id"], count_nulls=RAW_LINE.columns)
+
+
+def order_line_load_checks(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load every web-shop order line and report, per column, the rows written and how many of them are null.
+
+    The numbers are taken while the rows are written, so the check costs no
+    scan of the table however large the load.
+    """
+    prepare(spark)
+    counts = write_order_lines(spark, order_lines(spark, root), target or work_path(spark, "raw_shopify_order_line"))
+    return spark.createDataFrame([(c, counts["*"], counts[c]) for c in RAW_LINE.columns], "column_name string, rows bigint, nulls bigint")
+
+
 def ingest_webshop_order_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load every web-shop order line into the raw order-line table and return the table."""
     prepare(spark)

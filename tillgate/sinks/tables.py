@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,7 +45,7 @@ def read_table_at(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                      sort_by: Sequence[str] = (), clustered: bool = False) -> None:
+                      sort_by: Sequence[str] = (), clustered: bool = False, count_nulls: Sequence[str] = ()) -> dict[str, int]:
     """Write ``df`` into ``path``, replacing only the partitions it holds.
 
     Rows are rebalanced on the partition columns, so a partition value is
@@ -53,12 +53,21 @@ def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     adaptive execution splits it over several tasks and files.  With
     ``clustered`` the files of one partition hold separate ranges of
     ``sort_by``, so that a filter on it skips files.
+
+    With ``count_nulls`` the rows (``*``) and the nulls of these columns are
+    counted on their way into the files and returned, so that checking a load
+    needs no scan of the table.
     """
     out = df.repartitionByRange(*partition_by, *sort_by) if clustered else df.hint("rebalance", *partition_by)
+    seen = Observation() if count_nulls else None
+    if seen is not None:
+        # After the shuffle, as tasks before it may run again when an executor is lost.
+        out = out.observe(seen, F.count(F.lit(1)).alias("*"), *(F.count_if(F.col(c).isNull()).alias(c) for c in count_nulls))
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by).parquet(path))
+    return seen.get if seen is not None else {}
 
 
 def clear_loads(table: DataFrame, path: str, loads: DataFrame) -> None:
