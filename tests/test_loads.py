@@ -230,6 +230,36 @@ def test_item_without_id_rejects_its_response(spark, scratch):
     assert {r.response_id for r in spark.read.parquet(f"{scratch}/items_rejected").collect()} == {2, 3}
 
 
+def test_responses_of_a_day_share_files_and_are_replaced_alone(spark, small_root, scratch):
+    # made-up responses: 200 of one item each in one hour, and 40 that failed
+    t = dt.datetime(2026, 3, 1, 5)
+    body = '{"data": [{"order_id": "o%d", "order_item_id": "1", "total_price": "5"}]}'
+    schema = "response_id long, endpoint string, requested_at timestamp, fetched_at timestamp, status_code int, body string"
+    api = spark.createDataFrame([(i, "orders", t, t, 200 if i < 200 else 500, body % i) for i in range(240)], schema)
+    masters = [read_table(spark, small_root, x) for x in ("customer_master", "account_master")]
+
+    def load(some):
+        return marketplace.load_order_items(spark, some, f"{scratch}/items"), marketplace.load_marketplace_orders(spark, some, *masters, f"{scratch}/orders")
+
+    before = [{r.source_file: r.ingestion_uuid for r in table.collect()} for table in load(api)]
+    assert [len(b) for b in before] == [200, 200]
+    files = [f for _, _, names in os.walk(scratch) for f in names if f.startswith("part-")]
+    assert len(files) < 60
+    # The first now fails, the second comes again: all others keep their rows.
+    again = api.where("response_id < 2").withColumn("status_code", F.when(F.col("response_id") == 0, 500).otherwise(200))
+    first, second = (f"marketplace_orders/dt=2026-03-01/hr=05/orders_{i}.json" for i in range(2))
+    for old, table in zip(before, load(again)):
+        new = {r.source_file: r.ingestion_uuid for r in table.collect()}
+        assert new.keys() == old.keys() - {first} and table.count() == 199
+        assert [k for k in new if new[k] != old[k]] == [second]
+    assert spark.read.json(f"{scratch}/orders_landing/marketplace_orders").groupBy("load_id").count().where("count > 1").isEmpty()
+    for name in ("items", "orders"):
+        assert spark.read.parquet(f"{scratch}/{name}_rejected").count() == 41
+    # A day whose only responses now fail is left empty.
+    for table in load(api.withColumn("status_code", F.lit(500))):
+        assert table.isEmpty()
+
+
 def test_order_lines_load_one_to_one(spark, small_root, scratch):
     lines = read_table(spark, small_root, "order_lines").where("drop_file like '%dt=2026-03-1%'")
     fixed = ["id", "order_id", "sku", "quantity", "price", "load_id", "ingested_at"]

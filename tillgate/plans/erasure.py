@@ -110,12 +110,12 @@ def erase_from_tables(spark: SparkSession, base: str, api: DataFrame, customers:
                                    named_in("customer_id", ids), ("customer_id",), parts),
         "raw_shopify_customer": Place(people, lambda: read_table_at(spark, people, webshop_customers.raw_customer_schema()),
                                       named_in("id", ids), person, parts),
-        "raw_amazon_order": Place(market, lambda: read_table_at(spark, market, market_schema), behind, buyer, parts),
+        "raw_amazon_order": Place(market, lambda: read_table_at(spark, market, market_schema), behind, buyer, ("dt",)),
     }
     files = [
         Place(f"{people}_rejected", lambda: read_table_at(spark, f"{people}_rejected", webshop_customers.RAW_CUSTOMER.nullable_schema()),
               named_in("id", ids), person, ("load_id",)),
-        Place(landing, lambda: read_ndjson_export(spark, landing, landed_schema), behind, buyer, ("dt", "hr", "load_id"), land_ndjson),
+        Place(landing, lambda: read_ndjson_export(spark, landing, landed_schema), behind, buyer, ("dt", "hr"), land_ndjson),
     ]
     if landed_lines is not None:
         files.append(Place(landed_lines, lambda: spark.read.option("basePath", landed_lines).schema(
