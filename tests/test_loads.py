@@ -135,6 +135,14 @@ def test_export_round_trip(spark, small_root, scratch):
     assert _rows(out) == _rows(webshop_orders.order_headers(read_table(spark, small_root, "order_lines")))
 
 
+def test_export_that_differs_is_named(spark):
+    from tillgate.sinks.exports import exports_that_differ
+    rows = [("a", None), (None, "a"), ("b", "c"), ("b", "c")]
+    make = lambda some: spark.createDataFrame(some, "x string, y string")
+    others = {"same": rows[::-1], "fewer": rows[:3], "more": [*rows, ("b", "c")], "swapped": [rows[0], rows[0], *rows[2:]]}
+    assert exports_that_differ(make(rows), {name: make(some) for name, some in others.items()}) == ["fewer", "more", "swapped"]
+
+
 def test_upsert_is_idempotent(spark, small_root):
     master = read_table(spark, small_root, "customer_master")
     updates = webshop_customers.current_customers(read_table(spark, small_root, "customer_feed"))
