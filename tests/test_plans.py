@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tillgate.plans import channels, checks, marketplace, webshop_customers, webshop_orders
@@ -34,3 +36,13 @@ def test_core_jobs_run_without_python(spark, small_root, job):
     plan = plan_of(job(spark, small_root))
     for op in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert op not in plan
+
+
+def _group_keys(df) -> str:
+    """What the aggregates of a plan hold in memory for each group."""
+    return " ".join(re.findall(r"Aggregate\(keys=\[(.*?)\], functions", plan_of(df)))
+
+
+def test_duplicate_deliveries_are_grouped_without_drop_paths(spark, small_root):
+    keys = _group_keys(webshop_orders.duplicate_delivery_report(spark, small_root))
+    assert "order_item_id" in keys and "drop_file" not in keys
