@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tillgate.operators.quality import duplicate_values
 from tillgate.plans import channels, checks, marketplace, webshop_customers, webshop_orders
 from tillgate.sources.tables import read_table
 
@@ -46,3 +47,9 @@ def _group_keys(df) -> str:
 def test_duplicate_deliveries_are_grouped_without_drop_paths(spark, small_root):
     keys = _group_keys(webshop_orders.duplicate_delivery_report(spark, small_root))
     assert "order_item_id" in keys and "drop_file" not in keys
+
+
+def test_repeated_keys_are_grouped_as_they_are(spark):
+    found = duplicate_values(spark.createDataFrame([(7,), (7,), (8,), (None,)], "id long"), "t", "id")
+    assert set(re.findall(r"(\w+)#", _group_keys(found))) == {"id"}
+    assert [tuple(r) for r in found.collect()] == [("t", "id", "7", 2)]
