@@ -321,3 +321,13 @@ def test_nulls_are_counted_while_a_load_is_written(spark, small_root, scratch):
     table = spark.read.parquet(scratch + "/lines")
     assert 0 < counts["sku"] < counts["*"] == lines.count()
     assert counts == table.agg(F.count("*").alias("*"), *(F.count_if(F.col(c).isNull()).alias(c) for c in webshop_orders.RAW_LINE.columns)).first().asDict()
+
+
+def test_bodies_are_parsed_before_unusable_responses_are_picked(spark):
+    # Made-up responses.
+    bodies = [(1, 200, '{"data": [{"order_id": "a"}]}'), (2, 500, "{}"), (3, 200, "{"), (4, 200, '{"data": []}')]
+    api = spark.createDataFrame([(i, "orders", dt.datetime(2026, 3, 1), s, b) for i, s, b in bodies],
+                                "response_id bigint, endpoint string, requested_at timestamp, status_code int, body string")
+    unusable = marketplace.unusable_responses(api)
+    assert {r.response_id: r.outcome for r in unusable.collect()} == {2: "http_error", 3: "invalid_json", 4: "empty"}
+    assert "parseJson" not in unusable._jdf.queryExecution().toString()
