@@ -331,3 +331,19 @@ def test_bodies_are_parsed_before_unusable_responses_are_picked(spark):
     unusable = marketplace.unusable_responses(api)
     assert {r.response_id: r.outcome for r in unusable.collect()} == {2: "http_error", 3: "invalid_json", 4: "empty"}
     assert "parseJson" not in unusable._jdf.queryExecution().toString()
+
+
+def test_bodies_are_parsed_once_to_judge_and_to_unwrap_responses(spark):
+    from tillgate.sources.api import order_elements, parse_orders, parsed_elements
+    # Made-up responses.
+    bodies = [(1, 200, '{"data": [{"order_id": "a", "price": 1.5, "is_b2b": true}, 7]}'), (2, 200, '{"data": [{"order_id": "b"}]} x'),
+              (3, 500, '{"data": [{"order_id": "c"}]}'), (4, 200, None), (5, None, '{"data": [{"order_id": "d"}]}')]
+    api = spark.createDataFrame([(i, "orders", dt.datetime(2026, 3, 1), s, b) for i, s, b in bodies],
+                                "response_id bigint, endpoint string, requested_at timestamp, status_code int, body string")
+    parsed = parse_orders(api)
+    elements = parsed_elements(parsed)
+    assert "parseJson" not in elements._jdf.queryExecution().toString()
+    assert sorted((r.response_id, r.order_id or "") for r in elements.collect()) == [(1, ""), (1, "a")]
+    assert sorted(map(repr, elements.collect())) == sorted(map(repr, order_elements(api).collect()))
+    assert {r.response_id: r.outcome for r in marketplace.unusable_responses(api, parsed).collect()} == {2: "invalid_json", 3: "http_error", 4: "invalid_json"}
+    assert order_elements(api, ("order_id",)).columns == ["response_id", "requested_at", "order_id"]

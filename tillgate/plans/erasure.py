@@ -75,7 +75,7 @@ def behind_orders(api: DataFrame, customers: DataFrame, accounts: DataFrame, ids
     An order has one buyer, so the buyer's name and email, which may have
     changed in the masters since, are not compared.
     """
-    elements = order_elements(api).where(strip_text("customer_id").isin(*ids))
+    elements = stored(order_elements(api, marketplace.LINE_COLUMNS).where(strip_text("customer_id").isin(*ids)), "erased-elements")
     # Both grains of the table: single line amounts, and their sum per order.
     rows = [marketplace.marketplace_order_rows(marketplace.order_batches(elements, grain), customers, accounts) for grain in ("line_amount", "order")]
     wanted = stored(rows[0].unionByName(rows[1]).select(F.struct(*ORDER_ROW).alias("wanted")).distinct(), "erased-orders")

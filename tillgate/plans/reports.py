@@ -42,7 +42,7 @@ def reconcile_order_loads(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     lines = read_table(spark, root, "order_lines")
     web = ingest_webshop_orders(spark, root).withColumnRenamed("id", "order_id")
-    items = order_elements(read_table(spark, root, "api_responses"))
+    items = order_elements(read_table(spark, root, "api_responses"), ("order_id", "total_price"))
     market = ingest_marketplace_orders(spark, root)
     loaded_on = F.to_date("ingested_at")
     return compare_loads(_orders_per_day(lines, path_day("drop_file"), "drop_file", "total_price", "feed"),
