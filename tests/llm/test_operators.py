@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -143,6 +144,22 @@ def test_passages_inside_other_paragraphs(spark, empty):
     assert paragraph_dedup.repeated_passages(empty).count() == 0
 
 
+def test_passages_are_chosen_by_least_hash_in_reach():
+    reach = paragraph_dedup.RUN - paragraph_dedup.PASSAGE + 1
+    for n in (0, reach - 1, reach, 300):
+        hashes = np.random.default_rng(n).integers(0, 40, n, dtype=np.uint64)  # few values, so that many are equal
+        wanted = sorted({i + int(hashes[i:i + reach].argmin()) for i in range(n - reach + 1)})
+        assert paragraph_dedup.chosen_passages(hashes).tolist() == wanted
+    assert len(paragraph_dedup.passage_hashes(["w"] * 60)) == 36
+
+
+def test_paragraphs_signed_together_are_signed_as_alone():
+    texts = [f"word {i} of a line {i % 7} that {i % 3} goes on" for i in range(paragraph_dedup.BLOCK + 5)]
+    together = paragraph_dedup.band_hashes(texts)
+    assert together.shape == (len(texts), paragraph_dedup.BANDS)
+    assert all((together[i] == paragraph_dedup.band_hashes([texts[i]])[0]).all() for i in (0, 1, 999, 1000, 1004))
+
+
 def test_leaks_with_changed_values(spark, empty):
     items = spark.createDataFrame([(1, "A train with Maria covers 120 km in 2 hours and then 120 km more while Maria sleeps, how fast is it?"), (2, "too short"), (3, None),
                                    (4, "the scores were 9 and 9 or 9 and 9 or 9 and 9 or 9 and 9 at last")],

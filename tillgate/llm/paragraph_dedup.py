@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,8 +23,8 @@ BAND_ROWS, RECALL = 4, 0.99
 #: Words in a passage, and in the shortest run of repeated words that surely holds one that is found.
 PASSAGE, RUN = 25, 50
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: Shingles hashed at once.
-BLOCK = 1 << 15
+#: Paragraphs signed at once.
+BLOCK = 1000
 
 
 def bands_for(similarity: float, rows: int, recall: float) -> int:
@@ -45,14 +45,22 @@ def shingle_hashes(paragraph: str) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(" ".join(words[i:i + SHINGLE])) for i in range(max(1, len(words) - SHINGLE + 1))], dtype=np.uint64)
 
 
-def band_hashes(paragraph: str) -> list[int]:
-    """One hash per band of the paragraph's MinHash signature."""
-    hashes, lowest = shingle_hashes(paragraph), np.full(len(FACTORS), 2**64 - 1, dtype=np.uint64)
-    for k in range(0, len(hashes), BLOCK):
-        mixed = hashes[k:k + BLOCK, None] * FACTORS
-        np.minimum(lowest, (mixed ^ (mixed >> np.uint64(32))).min(axis=0), out=lowest)
-    raw = lowest.reshape(BANDS, BAND_ROWS)
-    return [xxhash.xxh3_64_intdigest(bytes([i]) + band.tobytes()) - 2**63 for i, band in enumerate(raw)]
+def band_hashes(paragraphs: Sequence[str]) -> np.ndarray:
+    """One row per paragraph with one hash per band of its MinHash signature."""
+    signed = [np.empty((0, BANDS), dtype=np.uint64)]
+    for k in range(0, len(paragraphs), BLOCK):
+        hashes = [shingle_hashes(p) for p in paragraphs[k:k + BLOCK]]
+        starts = np.cumsum([0, *map(len, hashes[:-1])])
+        joined, bands = np.concatenate(hashes), np.empty((len(hashes), BANDS), dtype=np.uint64)
+        for band in range(BANDS):
+            mixed = np.full(len(hashes), band, dtype=np.uint64)
+            for factor in FACTORS[band * BAND_ROWS:(band + 1) * BAND_ROWS]:
+                shuffled = joined * factor
+                shuffled ^= shuffled >> np.uint64(32)
+                mixed = (mixed ^ (mixed >> np.uint64(29))) * FACTORS[0] + np.minimum.reduceat(shuffled, starts)
+            bands[:, band] = (mixed ^ (mixed >> np.uint64(32))) * FACTORS[1]
+        signed.append(bands)
+    return np.concatenate(signed).view(np.int64)
 
 
 def _similar(items: np.ndarray):
@@ -82,20 +90,25 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     lines = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("paragraph", "line"))
-    words = lines.select("doc_id", "paragraph", words_of(F.lower("line")).alias("words")).where(F.size("words") >= SHINGLE)
+    words = lines.select("doc_id", "paragraph", words_of(F.lower("line")).alias("words"))
     texts = words.select("doc_id", "paragraph", F.size("words").alias("n_words"), F.array_join("words", " ").alias("text"))
     texts = texts.withColumn("content", F.xxhash64("text"))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            # Left out here, as Spark would split every line twice for a filter on its words.
+            batch = batch[batch["n_words"] >= SHINGLE]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "paragraph": batch["paragraph"], "n_words": batch["n_words"],
-                                "content": batch["content"], "bands": list(map(band_hashes, batch["text"]))})
+                                "content": batch["content"], "bands": list(band_hashes(batch["text"].tolist()))})
 
     signed = stored(texts.mapInPandas(sign, "doc_id bigint, paragraph int, n_words int, content bigint, bands array<bigint>"), "paragraph-bands")
     places = signed.select("doc_id", "paragraph", "n_words", "content")
     banded = signed.select("content", F.explode("bands").alias("bucket"))
-    shared = stored(banded.groupBy("bucket").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("bucket"), "paragraph-buckets")
-    colliding = stored(banded.join(shared, "bucket", "left_semi").distinct(), "paragraph-candidates")
+    # Nearly all buckets hold one paragraph.  They are told by a mere count, so that little is shuffled for them.
+    repeated = stored(banded.groupBy("bucket").count().where("count > 1").select("bucket"), "paragraph-buckets")
+    held = stored(banded.join(repeated, "bucket", "left_semi").distinct(), "paragraph-held")
+    shared = held.groupBy("bucket").count().where("count > 1").select("bucket")
+    colliding = stored(held.join(shared, "bucket", "left_semi"), "paragraph-candidates")
     wanted = stored(colliding.select("content").distinct(), "paragraph-wanted")
     items = stored(texts.join(wanted, "content", "left_semi").groupBy("content").agg(F.max("text").alias("item")), "paragraph-texts")
     links = bucket_links(colliding.join(items, "content").select("bucket", F.col("content").alias("node"), "item"), _similar)
@@ -111,22 +124,33 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .distinct())
 
 
-def chosen_passages(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of the passages by which a text is compared.
+def passage_hashes(words: list[str]) -> np.ndarray:
+    """The hash of the ``PASSAGE`` words from every word on, as far as there are so many."""
+    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], dtype=np.uint64)
+    count = max(0, len(words) - PASSAGE + 1)
+    mixed = np.zeros(count, dtype=np.uint64)
+    for k in range(PASSAGE if count else 0):
+        mixed ^= mixed >> np.uint64(29)
+        mixed *= FACTORS[0]
+        mixed += hashes[k:k + count]
+    return (mixed ^ (mixed >> np.uint64(32))) * FACTORS[1]
+
+
+def chosen_passages(hashes: np.ndarray) -> np.ndarray:
+    """First words of the passages by which a text is compared, from its :func:`passage_hashes`.
 
     Of the passages that start in any ``RUN - PASSAGE + 1`` words in a row, the one of
     least hash is chosen, so two texts that share ``RUN`` words in a row share a choice.
     """
-    if len(words) < RUN:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], dtype=np.uint64)
-    count, mixed = len(words) - PASSAGE + 1, np.zeros(len(words) - PASSAGE + 1, dtype=np.uint64)
-    for k in range(PASSAGE):
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * FACTORS[0] + hashes[k:k + count]
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * FACTORS[1]
-    reach = np.lib.stride_tricks.sliding_window_view(mixed, RUN - PASSAGE + 1)
-    at = np.unique(reach.argmin(axis=1) + np.arange(len(reach)))
-    return at, mixed[at].view(np.int64)
+    reach, width, at, least = RUN - PASSAGE + 1, 1, np.arange(len(hashes)), hashes
+    if len(hashes) < reach:
+        return at[:0]
+    while width < reach:  # the least of a row of passages, from those of two shorter rows that cover it
+        step = min(width, reach - width)
+        later = least[step:] < least[:-step]
+        at, least = np.where(later, at[step:], at[:-step]), np.where(later, least[step:], least[:-step])
+        width += step
+    return at[np.append(True, at[1:] != at[:-1])]
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,16 +166,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             found = [np.empty((0, 5), dtype=np.int64)]
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 lines = [WORD.findall(line) for line in text.lower().split("\n")]
-                at, hashes = chosen_passages([w for line in lines for w in line])
+                hashes = passage_hashes([w for line in lines for w in line])
+                at = chosen_passages(hashes)
                 line_of = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
-                found.append(np.column_stack([np.full(len(at), doc_id), line_of[at], line_of[at + PASSAGE - 1], at, hashes]))
+                found.append(np.column_stack([np.full(len(at), doc_id), line_of[at], line_of[at + PASSAGE - 1], at, hashes[at].view(np.int64)]))
             yield pd.DataFrame(np.concatenate(found), columns=["doc_id", "paragraph", "last_paragraph", "first_word", "passage"])
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
     passages = stored(texts.mapInPandas(choose, "doc_id bigint, paragraph int, last_paragraph int, first_word int, passage bigint"), "passages")
     place = F.struct("doc_id", "first_word", "paragraph")
-    firsts = stored(passages.groupBy("passage").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last").select("passage", "kept"), "passages-kept")
-    return (passages.join(firsts, "passage").where(place != F.col("kept"))
+    # Most passages stand once.  They are told by a mere count, so that little is shuffled for them.
+    repeated = stored(passages.groupBy("passage").count().where("count > 1").select("passage"), "passages-repeated")
+    again = stored(passages.join(repeated, "passage", "left_semi"), "passages-again")
+    firsts = stored(again.groupBy("passage").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last").select("passage", "kept"), "passages-kept")
+    return (again.join(firsts, "passage").where(place != F.col("kept"))
             .select("doc_id", "paragraph", "last_paragraph", "first_word", F.lit(PASSAGE).alias("n_words"), F.col("kept.doc_id").alias("kept_doc_id"),
                     F.col("kept.paragraph").alias("kept_paragraph"), F.col("kept.first_word").alias("kept_first_word"))
             .distinct())
