@@ -99,7 +99,7 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             # Left out here, as Spark would split every line twice for a filter on its words.
             batch = batch[batch["n_words"] >= SHINGLE]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "paragraph": batch["paragraph"], "n_words": batch["n_words"],
-                                "content": batch["content"], "bands": list(band_hashes(batch["text"].tolist()))})
+                                "content": batch["content"], "bands": pd.Series(list(band_hashes(batch["text"].tolist())), index=batch.index, dtype=object)})
 
     signed = stored(texts.mapInPandas(sign, "doc_id bigint, paragraph int, n_words int, content bigint, bands array<bigint>"), "paragraph-bands")
     places = signed.select("doc_id", "paragraph", "n_words", "content")
